@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fabline.functions.columns import (BOOKKEEPING_COLUMNS, PROCESS_VALUES, day_of, monday_of, nan_to_null,
                                        seconds_between, strip_key)
+from fabline.functions.sqltext import nan_null_sql, secs_sql, strip_sql
 from fabline.operators.relational import broadcast_if_small, bucketed_prefix
 from fabline.plans.process_log import clean_log, with_unit_labels
 from fabline.sources.tables import Tables
@@ -323,3 +324,98 @@ def rework_passes_job(spark, root):
 
 def inter_process_gap_job(spark, root):
     return inter_process_gap(clean_log(Tables(spark, root)))
+
+
+# --- reference SQL (DuckDB, tables as views) -------------------------------------
+
+_DISTINCT_SQL = "(SELECT DISTINCT * FROM process_log)"
+
+PARAMETER_VALUES_SQL_CTE = "\nv AS (" + "\nUNION ALL\n".join(
+    f"SELECT material_id, process_code, eqp_id, unit_name, st_time, '{c}' AS parameter, "
+    f"{nan_null_sql(c)} AS value FROM {_DISTINCT_SQL} d WHERE {nan_null_sql(c)} IS NOT NULL"
+    for c in PROCESS_VALUES) + ")"
+
+PARAMETER_SUMMARY_SQL = "WITH" + PARAMETER_VALUES_SQL_CTE + """
+SELECT process_code, eqp_id, unit_name, parameter, count(*) AS n, avg(value) AS mean,
+       stddev_samp(value) AS stddev, min(value) AS min_value, max(value) AS max_value
+FROM v GROUP BY process_code, eqp_id, unit_name, parameter"""
+
+PARAMETER_DAILY_DRIFT_SQL = "WITH" + PARAMETER_VALUES_SQL_CTE + """,
+d AS (SELECT eqp_id, parameter, CAST(st_time AS DATE) AS day, min(process_code) AS process_code,
+             count(*) AS n, avg(value) AS mean
+      FROM v WHERE st_time IS NOT NULL GROUP BY eqp_id, parameter, CAST(st_time AS DATE))
+SELECT eqp_id, parameter, day, process_code, n, mean,
+       lag(day) OVER (PARTITION BY eqp_id, parameter ORDER BY day) AS prev_day,
+       mean - lag(mean) OVER (PARTITION BY eqp_id, parameter ORDER BY day) AS delta
+FROM d"""
+
+PARAMETER_CONTROL_VIOLATIONS_SQL = "WITH" + PARAMETER_VALUES_SQL_CTE + """,
+b AS (SELECT eqp_id, unit_name, parameter, count(*) AS bn, avg(value) AS bmean, stddev_samp(value) AS bsd
+      FROM v WHERE st_time < TIMESTAMP '2024-01-15 00:00:00' GROUP BY eqp_id, unit_name, parameter
+      HAVING count(*) >= 30 AND stddev_samp(value) > 0)
+SELECT v.material_id, v.eqp_id, v.unit_name, v.parameter, v.st_time, v.value, (v.value - b.bmean) / b.bsd AS z
+FROM v JOIN b ON b.eqp_id = v.eqp_id AND b.unit_name = v.unit_name AND b.parameter = v.parameter
+WHERE v.st_time >= TIMESTAMP '2024-01-15 00:00:00'
+  AND (v.value < b.bmean - 3 * b.bsd OR v.value > b.bmean + 3 * b.bsd)"""
+
+EQUIPMENT_CYCLE_TIME_SQL = f"""
+WITH d AS (SELECT *, {secs_sql('st_time', 'end_time')} AS duration_s FROM {_DISTINCT_SQL} x
+           WHERE st_time IS NOT NULL AND end_time IS NOT NULL AND end_time >= st_time),
+r AS (SELECT *, row_number() OVER (PARTITION BY eqp_id, unit_name ORDER BY duration_s) AS rn,
+             count(*) OVER (PARTITION BY eqp_id, unit_name) AS cnt FROM d)
+SELECT eqp_id, unit_name, min(process_code) AS process_code, count(*) AS passes, avg(duration_s) AS avg_s,
+       min(duration_s) AS min_s, max(duration_s) AS max_s,
+       min(duration_s) FILTER (WHERE rn * 2 >= cnt) AS p50_s
+FROM r GROUP BY eqp_id, unit_name"""
+
+DUPLICATE_LOG_REPORT_SQL = f"""
+WITH a AS (SELECT process_code, count(*) AS rows FROM process_log GROUP BY process_code),
+d AS (SELECT process_code, count(*) AS distinct_rows FROM {_DISTINCT_SQL} x GROUP BY process_code),
+c AS (SELECT process_code, count(*) AS distinct_core FROM (
+        SELECT DISTINCT {strip_sql('material_id')} AS material_id, process_code, unit_name, log_num, measured_dt,
+               st_time, end_time, eqp_id, {", ".join(PROCESS_VALUES)}, aux_1, remark FROM process_log) y
+      GROUP BY process_code)
+SELECT a.process_code, rows, distinct_rows, distinct_core, rows - distinct_rows AS exact_repeats,
+       distinct_rows - distinct_core AS bookkeeping_repeats
+FROM a JOIN d USING (process_code) JOIN c USING (process_code)"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT process_code, CAST(end_time AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE {secs_sql('end_time', 'measured_dt')} > 3600) AS late,
+       max({secs_sql('end_time', 'measured_dt')}) AS max_delay_s
+FROM {_DISTINCT_SQL} x WHERE end_time IS NOT NULL GROUP BY process_code, CAST(end_time AS DATE)"""
+
+MONITOR_PANEL_USAGE_SQL = f"""
+WITH m AS (SELECT p.material_id FROM panels p JOIN lots l ON l.lot_id = p.lot_id WHERE l.product_code = 'DMY001'),
+d AS (SELECT x.eqp_id, CAST(x.st_time AS DATE) AS day,
+             {strip_sql('x.material_id')} IN (SELECT material_id FROM m) AS is_mon
+      FROM {_DISTINCT_SQL} x WHERE x.st_time IS NOT NULL)
+SELECT eqp_id, day, count(*) FILTER (WHERE is_mon) AS monitor_passes,
+       count(*) FILTER (WHERE NOT is_mon) AS product_passes,
+       count(*) FILTER (WHERE is_mon) / count(*) AS monitor_share
+FROM d GROUP BY eqp_id, day"""
+
+RECIPE_USAGE_SQL = f"""
+SELECT process_code, pn, recipe_code, CAST(date_trunc('week', st_time) AS DATE) AS week_start,
+       count(*) AS passes, count(DISTINCT {strip_sql('material_id')}) AS panels
+FROM {_DISTINCT_SQL} x WHERE st_time IS NOT NULL AND recipe_code IS NOT NULL
+GROUP BY process_code, pn, recipe_code, CAST(date_trunc('week', st_time) AS DATE)"""
+
+EXACT_PANELS_PER_EQP_DAY = f"""
+SELECT eqp_id, CAST(st_time AS DATE) AS day, count(*) AS passes, count(DISTINCT {strip_sql('material_id')}) AS panels
+FROM process_log WHERE st_time IS NOT NULL GROUP BY eqp_id, CAST(st_time AS DATE)"""
+
+CONCURRENT_UNIT_PASSES_SQL = f"""
+WITH p AS (SELECT DISTINCT eqp_id, unit_name, {strip_sql('material_id')} AS k, st_time, end_time
+           FROM process_log WHERE st_time IS NOT NULL AND end_time IS NOT NULL AND end_time > st_time),
+q AS (SELECT *, row_number() OVER () AS id FROM p),
+pairs AS (SELECT a.eqp_id, a.unit_name, count(*) AS overlapping_pairs
+          FROM q a JOIN q b ON a.eqp_id = b.eqp_id AND a.unit_name = b.unit_name AND a.id < b.id
+           AND a.k <> b.k AND a.st_time < b.end_time AND b.st_time < a.end_time
+          GROUP BY a.eqp_id, a.unit_name),
+conc AS (SELECT a.eqp_id, a.unit_name, max(c) AS max_concurrency FROM (
+           SELECT a.eqp_id, a.unit_name, a.id, count(*) AS c FROM q a JOIN q b
+             ON a.eqp_id = b.eqp_id AND a.unit_name = b.unit_name AND b.st_time <= a.st_time AND b.end_time > a.st_time
+           GROUP BY a.eqp_id, a.unit_name, a.id) a GROUP BY a.eqp_id, a.unit_name)
+SELECT pairs.eqp_id, pairs.unit_name, overlapping_pairs, max_concurrency
+FROM pairs JOIN conc USING (eqp_id, unit_name)"""

@@ -252,3 +252,111 @@ def op_log_validation_job(spark: SparkSession, root: str) -> DataFrame:
     accepted_entries(t.op_log, t.lots).write.mode("overwrite").parquet(f"{out}/accepted")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/rejected")
+
+
+# --- reference SQL (DuckDB, tables as views) -------------------------------------
+
+# Usable entries: wanted kind exactly, entry time H:mm:ss or HH:mm:ss, timestamp t.
+ENTRIES_SQL_CTE = r"""
+entries AS (
+  SELECT lot_id, op_no, op_name, kind, entry_date,
+         CAST(entry_date AS TIMESTAMP)
+           + to_hours(TRY_CAST(split_part(entry_time, ':', 1) AS BIGINT))
+           + to_minutes(TRY_CAST(split_part(entry_time, ':', 2) AS BIGINT))
+           + to_seconds(TRY_CAST(split_part(entry_time, ':', 3) AS BIGINT)) AS t
+  FROM op_log
+  WHERE regexp_full_match(entry_time, '([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+)"""
+
+OPERATION_WAIT_TIMES_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
+e AS (SELECT * FROM entries WHERE entry_date <= DATE '2024-01-25' AND kind IN ('OPST', 'COMP')),
+s AS (SELECT lot_id, op_no, max(t) AS start_time FROM e WHERE kind = 'OPST' GROUP BY lot_id, op_no),
+m AS (
+  SELECT s.*, (SELECT max(c.t) FROM e c WHERE c.kind = 'COMP' AND c.lot_id = s.lot_id
+                 AND c.t < s.start_time) AS comp_time
+  FROM s)
+SELECT lot_id, op_no, start_time, comp_time,
+       CAST(date_diff('second', comp_time, start_time) AS BIGINT) AS wait_s
+FROM m"""
+
+PRIOR_COMPLETION_FOR_EACH_START_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
+s AS (SELECT DISTINCT lot_id, op_no, t AS start_time FROM entries WHERE kind = 'OPST'),
+c AS (SELECT DISTINCT lot_id, op_no, t FROM entries WHERE kind = 'COMP'),
+m AS (SELECT s.*, (SELECT max(c.t) FROM c WHERE c.lot_id = s.lot_id AND c.t < s.start_time) AS comp_time FROM s)
+SELECT m.lot_id, m.op_no, m.start_time, m.comp_time,
+       (SELECT min(c.op_no) FROM c WHERE c.lot_id = m.lot_id AND c.t = m.comp_time) AS comp_op_no,
+       CAST(date_diff('second', m.comp_time, m.start_time) AS BIGINT) AS wait_s
+FROM m"""
+
+LATEST_START_PER_OPERATION_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
+s AS (SELECT * FROM entries WHERE kind = 'OPST' AND entry_date <= DATE '2024-01-25'),
+a AS (SELECT lot_id, op_no, max(t) AS start_time, count(*) AS starts FROM s GROUP BY lot_id, op_no)
+SELECT DISTINCT a.lot_id, a.op_no, a.start_time, s.op_name, a.starts
+FROM a JOIN s ON s.lot_id = a.lot_id AND s.op_no = a.op_no AND s.t = a.start_time"""
+
+OPERATION_PROCESSING_TIME_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
+s AS (SELECT lot_id, op_no, max(t) AS start_time FROM entries WHERE kind = 'OPST' GROUP BY lot_id, op_no),
+m AS (SELECT s.*, (SELECT min(c.t) FROM entries c WHERE c.kind = 'COMP' AND c.lot_id = s.lot_id
+                     AND c.op_no = s.op_no AND c.t >= s.start_time) AS comp_time FROM s)
+SELECT lot_id, op_no, start_time, comp_time,
+       CAST(date_diff('second', start_time, comp_time) AS BIGINT) AS proc_s FROM m"""
+
+LOT_CYCLE_TIME_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
+e AS (SELECT * FROM entries WHERE kind IN ('OPST', 'COMP')),
+g AS (SELECT lot_id, min(t) FILTER (WHERE kind = 'OPST') AS first_start,
+             max(t) FILTER (WHERE kind = 'COMP') AS last_comp,
+             count(DISTINCT op_no) FILTER (WHERE kind = 'OPST') AS ops_started,
+             count(DISTINCT op_no) FILTER (WHERE kind = 'COMP') AS ops_completed
+      FROM e GROUP BY lot_id)
+SELECT lot_id, first_start, last_comp, CAST(date_diff('second', first_start, last_comp) AS BIGINT) AS cycle_s,
+       ops_started, ops_completed FROM g"""
+
+DAILY_COMPLETIONS_SQL = "WITH" + ENTRIES_SQL_CTE + r"""
+SELECT op_no, CAST(t AS DATE) AS entry_date, count(DISTINCT lot_id) AS lots,
+       count(DISTINCT (lot_id, t)) AS completions
+FROM entries WHERE kind = 'COMP' GROUP BY op_no, CAST(t AS DATE)"""
+
+WIP_SNAPSHOT_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
+g AS (SELECT lot_id, op_no, max(t) FILTER (WHERE kind = 'OPST') AS last_start,
+             max(t) FILTER (WHERE kind = 'COMP') AS last_comp
+      FROM entries WHERE kind IN ('OPST', 'COMP') AND t <= TIMESTAMP '2024-01-20 12:00:00'
+      GROUP BY lot_id, op_no)
+SELECT g.op_no, l.product_code, count(DISTINCT g.lot_id) AS lots, min(g.last_start) AS oldest_start
+FROM g LEFT JOIN lots l ON l.lot_id = g.lot_id
+WHERE g.last_start IS NOT NULL AND (g.last_comp IS NULL OR g.last_start > g.last_comp)
+GROUP BY g.op_no, l.product_code"""
+
+HOLD_DURATIONS_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
+e AS (SELECT DISTINCT lot_id, op_no, kind, t FROM entries WHERE kind IN ('HOLD', 'RLSE')),
+h AS (SELECT h.lot_id, h.op_no, h.t,
+             (SELECT min(r.t) FROM e r WHERE r.kind = 'RLSE' AND r.lot_id = h.lot_id AND r.op_no = h.op_no
+                AND r.t > h.t) AS rel
+      FROM e h WHERE h.kind = 'HOLD')
+SELECT lot_id, op_no, count(*) AS holds, count(*) FILTER (WHERE rel IS NULL) AS open_holds,
+       CAST(coalesce(sum(date_diff('second', t, rel)), 0) AS BIGINT) AS held_s
+FROM h GROUP BY lot_id, op_no"""
+
+WAIT_TIME_PERCENTILES_SQL = "WITH w AS (" + OPERATION_WAIT_TIMES_SQL + r"""),
+v AS (SELECT op_no, wait_s, row_number() OVER (PARTITION BY op_no ORDER BY wait_s) AS rn,
+             count(*) OVER (PARTITION BY op_no) AS n FROM w WHERE wait_s IS NOT NULL)
+SELECT op_no, count(*) AS lots, avg(wait_s) AS avg_s,
+       min(wait_s) FILTER (WHERE rn * 2 >= n) AS p50_s,
+       min(wait_s) FILTER (WHERE rn * 10 >= n * 9) AS p90_s,
+       max(wait_s) AS max_s
+FROM v GROUP BY op_no"""
+
+ROUTE_VARIANTS_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
+f AS (SELECT lot_id, op_no, min(t) AS first FROM entries WHERE kind = 'OPST' GROUP BY lot_id, op_no),
+r AS (SELECT lot_id, list(op_no ORDER BY first, op_no) AS route FROM f GROUP BY lot_id)
+SELECT l.product_code, r.route, count(*) AS lots FROM r LEFT JOIN lots l ON l.lot_id = r.lot_id
+GROUP BY l.product_code, r.route"""
+
+OP_LOG_VALIDATION_SQL = r"""
+SELECT o.lot_id, o.entry_date, o.entry_time, o.kind, o.op_no, o.loaded_at,
+  CASE WHEN o.entry_time IS NULL THEN 'null_time'
+       WHEN NOT regexp_full_match(o.entry_time, '([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN 'bad_time'
+       WHEN o.kind NOT IN ('OPST', 'COMP', 'HOLD', 'RLSE', 'MOVE') THEN 'unknown_kind'
+       WHEN l.lot_id IS NULL THEN 'unknown_lot'
+       WHEN o.op_name IS NULL THEN 'null_op_name' END AS reason
+FROM op_log o LEFT JOIN lots l ON l.lot_id = o.lot_id
+WHERE reason IS NOT NULL"""

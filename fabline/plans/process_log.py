@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabline.functions.columns import (BOOKKEEPING_COLUMNS, LEAD_COLUMNS, PROCESS_VALUES, nan_to_null,
-                                       quote, strip_key, unit_label)
+from fabline.functions.columns import LEAD_COLUMNS, PROCESS_VALUES, nan_to_null, quote, strip_key, unit_label
+from fabline.functions.sqltext import nan_null_sql, strip_sql
 from fabline.operators.relational import (broadcast_if_small, drop_all_null_columns, first_row_per_key,
                                           non_null_counts)
 from fabline.session import storage_dir
@@ -282,3 +282,50 @@ def widen_process_log_job(spark: SparkSession, root: str, process_code: str | No
         process_code = first[0]
     fp = first_pass_per_unit(clean_log(t))
     return widen_process_log(fp, panel_spine(t.measurement_files, t.panels), process_code)
+
+
+# --- reference SQL (DuckDB, tables as views) -------------------------------------
+
+_VALUES_SQL = ", ".join(f"{nan_null_sql(c)} AS {c}" for c in PROCESS_VALUES)
+
+CLEAN_SQL_CTE = f"""
+kept AS (SELECT DISTINCT * FROM process_log
+         WHERE {strip_sql('material_id')} IN (SELECT material_id FROM panels)),
+clean AS (
+  SELECT {strip_sql('material_id')} AS material_id, k.process_code,
+         coalesce(l.label, k.process_code) AS process_label, unit_name, measured_dt, st_time, end_time,
+         eqp_id, log_num, {_VALUES_SQL}, remark
+  FROM kept k LEFT JOIN process_labels l ON l.process_code = k.process_code),
+labelled AS (
+  SELECT *, CASE WHEN count(log_num) OVER (PARTITION BY process_code) > 0
+                 THEN unit_name || '_' || coalesce(CAST(log_num AS VARCHAR), 'nan')
+                 ELSE unit_name END AS unit_label
+  FROM clean)"""
+
+EXTRACT_PROCESS_LOGS_SQL = "WITH" + CLEAN_SQL_CTE + "\nSELECT " + ", ".join(CLEAN_COLUMNS) + " FROM clean"
+
+_ORDER_SQL = ", ".join(f"{c} NULLS LAST" for c in ["st_time"] + [c for c in PASS_VALUES if c != "st_time"])
+
+FIRST_PASS_PER_UNIT_SQL = "WITH" + CLEAN_SQL_CTE + f""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY process_code, material_id, unit_label
+                                        ORDER BY {_ORDER_SQL}) AS rn FROM labelled)
+SELECT process_code, material_id, unit_label, {", ".join(PASS_VALUES)} FROM ranked WHERE rn = 1"""
+
+UNIT_LABELS_PER_PROCESS_SQL = "WITH" + CLEAN_SQL_CTE + """
+SELECT process_code, unit_label, count(*) AS rows, count(DISTINCT material_id) AS panels,
+       min(st_time) AS first_start
+FROM labelled GROUP BY process_code, unit_label"""
+
+_LOG_COLUMNS = ("unit_name", "log_num", "measured_dt", "st_time", "end_time", "eqp_id", "unit_num", "parts_num",
+                "recipe_code", "pn", "jn", "openo", "lotno", "lot_num", *PROCESS_VALUES, "aux_1", "remark")
+_DOUBLES = (*PROCESS_VALUES, "aux_1")
+
+EMPTY_COLUMNS_PER_PROCESS_SQL = "WITH c AS (SELECT process_code, " + ", ".join(
+    f"count({nan_null_sql(c) if c in _DOUBLES else c}) AS {c}" for c in _LOG_COLUMNS
+) + " FROM process_log GROUP BY process_code)\n" + "\nUNION ALL\n".join(
+    f"SELECT process_code, '{c}' AS column_name FROM c WHERE {c} = 0" for c in _LOG_COLUMNS)
+
+PROCESS_LABEL_LOOKUP_SQL = """
+SELECT p.process_code, coalesce(l.label, p.process_code) AS label, l.label IS NOT NULL AS has_label, p.rows
+FROM (SELECT process_code, count(*) AS rows FROM process_log GROUP BY process_code) p
+LEFT JOIN process_labels l ON l.process_code = p.process_code"""

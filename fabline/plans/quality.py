@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabline.functions.columns import PROCESS_VALUES, day_of, strip_key
+from fabline.functions.sqltext import strip_sql
 from fabline.operators.capability import DEFAULT_USL, process_capability
 from fabline.operators.relational import first_row_per_key
 from fabline.plans.capability import distance_values, panel_capability_pooled
 from fabline.plans.operations import usable_entries
-from fabline.plans.process_log import clean_log
+from fabline.plans.process_log import CLEAN_SQL_CTE, clean_log
 from fabline.session import storage_dir
 from fabline.sources import measurement as M
 from fabline.sources.tables import Tables
@@ -237,3 +238,39 @@ def process_log_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     return (spark.read.parquet(f"{out}/quarantine")
             .select("row_hash", "material_id", "process_code", "measured_dt", "reason"))
 
+
+
+# --- reference SQL (DuckDB, tables as views) -------------------------------------
+
+LATEST_VERDICT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY material_id ORDER BY inspected_at DESC, inspection_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY material_id) AS inspections
+           FROM inspection_results),
+c AS (SELECT material_id, count(DISTINCT verdict) > 1 AS changed FROM inspection_results GROUP BY material_id)
+SELECT r.material_id, inspection_id, inspected_at, verdict, defect_code, inspections, c.changed
+FROM r JOIN c USING (material_id) WHERE rn = 1"""
+
+TOP_DEFECT_LOTS_SQL = "WITH v AS (" + LATEST_VERDICT_SQL + """),
+j AS (SELECT p.lot_id, v.verdict = 'NG' AS is_ng FROM v JOIN panels p ON p.material_id = v.material_id
+      WHERE v.verdict IN ('OK', 'NG')),
+g AS (SELECT lot_id, count(*) AS panels, count(*) FILTER (WHERE is_ng) AS ng FROM j GROUP BY lot_id
+      HAVING count(*) >= 10)
+SELECT CAST(row_number() OVER (ORDER BY ng / panels DESC, panels DESC, g.lot_id) AS INTEGER) AS rank,
+       g.lot_id, l.product_code, panels, ng, ng / panels AS ng_rate
+FROM g LEFT JOIN lots l ON l.lot_id = g.lot_id
+ORDER BY rank LIMIT 20"""
+
+ORPHAN_LOG_KEYS_SQL = f"""
+WITH d AS (SELECT {strip_sql('material_id')} AS material_id, process_code, measured_dt FROM process_log)
+SELECT material_id, count(*) AS rows, count(DISTINCT process_code) AS processes,
+       min(measured_dt) AS first_measured, max(measured_dt) AS last_measured
+FROM d WHERE material_id NOT IN (SELECT material_id FROM panels) GROUP BY material_id"""
+
+DEFECT_RATE_BY_EQUIPMENT_SQL = "WITH" + CLEAN_SQL_CTE + """,
+m AS (SELECT process_code, material_id, eqp_id, row_number() OVER (PARTITION BY process_code, material_id
+                                   ORDER BY st_time NULLS LAST, eqp_id NULLS LAST) AS rn FROM clean),
+v AS (""" + LATEST_VERDICT_SQL + """)
+SELECT m.process_code, m.eqp_id, count(*) AS panels, count(*) FILTER (WHERE v.verdict = 'NG') AS ng,
+       count(*) FILTER (WHERE v.verdict = 'NG') / count(*) AS ng_rate
+FROM m JOIN v ON v.material_id = m.material_id
+WHERE m.rn = 1 AND v.verdict IN ('OK', 'NG') GROUP BY m.process_code, m.eqp_id"""

@@ -15,6 +15,33 @@ def oracle_queries() -> dict[str, str]:
     out = {}
     for mod in (capability, equipment, features, operations, process_log, quality):
         for name, value in vars(mod).items():
-            if name.endswith("_SQL") and isinstance(value, str):
+            if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
                 out[name[:-4].lower()] = value
     return out
+
+
+def oracle_cases() -> list[tuple[str, str, object]]:
+    """``(query name, SQL, job)``, the job being ``<name>_job(spark, root)`` of
+    the module that holds the SQL."""
+    out = []
+    for mod in (capability, equipment, features, operations, process_log, quality):
+        for name, value in vars(mod).items():
+            if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
+                q = name[:-4].lower()
+                out.append((q, value, getattr(mod, f"{q}_job")))
+    return sorted(out, key=lambda c: c[0])
+
+
+TABLES = ("process_log", "measurement_files", "op_log", "inspection_results", "panels", "lots",
+          "product_specs", "process_labels")
+
+
+def run_reference(root: str, sql: str):
+    """Run reference SQL in DuckDB over the Parquet tables of ``root`` and return a pandas frame."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root.rstrip('/')}/{t}.parquet')")
+    return con.execute(sql).fetch_df()
