@@ -20,11 +20,9 @@ from fabline.sources.tables import Tables
 def file_distances(files: DataFrame, scale: float = 1000.0) -> DataFrame:
     """One row per distance reading of each accepted file, and one row with a
     NULL reading for an accepted file that has none, so that it keeps its row."""
-    vals = F.expr(
-        f"transform(filter(pairs, p -> startswith(p.name, '{M.DISTANCE_PREFIX}')),"
-        f" p -> TRY_CAST(p.raw_value AS double) * {float(scale)})")
-    return M.accepted_files(files).select(
-        "path", "modification_time", "material_id", F.explode_outer(vals).alias("value_um"))
+    return (M.accepted_files(files)
+            .select("path", "modification_time", "material_id", F.explode_outer("distances").alias("v"))
+            .select("path", "modification_time", "material_id", (F.col("v") * F.lit(float(scale))).alias("value_um")))
 
 
 def panel_capability(files: DataFrame, usl: float = DEFAULT_USL, scale: float = 1000.0) -> DataFrame:
@@ -43,9 +41,7 @@ def panel_capability_pooled(files: DataFrame, usl: float = DEFAULT_USL, scale: f
 
 def measurement_lines(files: DataFrame) -> DataFrame:
     """Accepted files as ragged rows of fields, one row per line."""
-    acc = M.accepted_files(files).select("path", F.posexplode("fields").alias("pos", "fields"))
-    return acc.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "fields",
-                      F.size("fields").cast("int").alias("n_fields"))
+    return M.lines(files).select("path", "line_no", "fields", F.size("fields").cast("int").alias("n_fields"))
 
 
 def measurement_readings(files: DataFrame, scale: float = 1000.0) -> DataFrame:
@@ -131,8 +127,8 @@ def capability_by_reading_kind(files: DataFrame, panels: DataFrame, lots: DataFr
 
 def remeasured_panels(files: DataFrame) -> DataFrame:
     """Panels with two or more accepted files and how far their rounded means differ."""
-    cap = panel_capability(files).join(
-        M.accepted_files(files).select("path", "modification_time"), "path")
+    stats = process_capability(file_distances(files), ["path", "material_id", "modification_time"], "value_um")
+    cap = round_statistics(stats)
     g = cap.groupBy("material_id").agg(
         F.count("*").alias("files"), F.min("mean").alias("min_mean"), F.max("mean").alias("max_mean"),
         F.max(F.struct("modification_time", "path")).getField("path").alias("latest_path"))

@@ -1,19 +1,21 @@
 """Measurement files: UTF-16 text with a byte-order mark, one file per panel.
 
 Files arrive as a binary listing (``path``, ``modification_time``, ``length``,
-``content``), the shape ``spark.read.format("binaryFile")`` gives.  Only the
-strict UTF-16 decode runs in Python (Arrow-batched, one call per batch of
-files); line splitting, separator detection, pairing and numeric checks are
-Spark expressions evaluated row-locally, so a file never needs a shuffle until
-its readings are aggregated.
+``content``), the shape ``spark.read.format("binaryFile")`` gives.  Name,
+length and byte-order mark are tested by Spark expressions at the scan; only
+candidate files reach the per-file parser, which runs on the executors in
+Arrow batches (``mapInPandas``).  Pairs, readings and statistics are then
+plain Spark operators; a file's readings stay in its partition until the
+partial aggregate has reduced them to one buffer per file.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from fabline.functions.columns import DECIMAL_NUMBER, is_measurement_name, key_from_path
 
@@ -24,30 +26,62 @@ DISTANCE_PREFIX = "距離"
 STATUSES = ("ignored_name", "empty", "no_bom", "undecodable", "no_separator", "non_numeric", "accepted")
 
 
-@F.pandas_udf(StringType())
-def decode_utf16(content: pd.Series) -> pd.Series:
-    """Strict UTF-16 decode by byte-order mark; NULL when the bytes are invalid.
+_DECIMAL = re.compile(DECIMAL_NUMBER)
+_LINE_END = re.compile(r"\r\n|\r|\n")
 
-    An unpaired surrogate or an odd byte count is invalid.  The mark itself is
-    not part of the text.
-    """
 
-    def one(raw):
-        if raw is None:
-            return None
-        raw = bytes(raw)
-        if raw[:2] == b"\xff\xfe":
-            codec = "utf-16-le"
-        elif raw[:2] == b"\xfe\xff":
-            codec = "utf-16-be"
-        else:
-            return None
-        try:
-            return raw[2:].decode(codec)
-        except UnicodeDecodeError:
-            return None
+def parse_file(raw: bytes):
+    """Decode and split one measurement file:
+    ``(status, separator, fields, n_readings, distances)``.
 
-    return content.map(one)
+    The bytes must start with a UTF-16 byte-order mark (checked before this
+    is called).  Decoding is strict: an unpaired surrogate or an odd byte
+    count makes the file ``undecodable``.  Lines end at LF, CRLF or CR and a
+    final line end does not start another line.  The separator is a tab when
+    line 1 splits into more than one field by tab, else a blank when it does
+    by blank, else the file has ``no_separator``.  Consecutive separators
+    give empty fields; an empty line gives no fields.  A distance reading
+    that is not a decimal number makes the file ``non_numeric``; the
+    distance values of an accepted file are returned unscaled, in file order.
+    """
+    codec = "utf-16-le" if raw[:2] == b"\xff\xfe" else "utf-16-be"
+    try:
+        text = raw[2:].decode(codec)
+    except UnicodeDecodeError:
+        return "undecodable", None, None, None, None
+    lines = _LINE_END.split(text) if text else []
+    if lines and _LINE_END.match(text[-1]):
+        lines.pop()
+    if not lines:
+        return "no_separator", None, None, None, None
+    if len(lines[0].split("\t")) > 1:
+        sep = "\t"
+    elif len(lines[0].split(" ")) > 1:
+        sep = " "
+    else:
+        return "no_separator", None, None, None, None
+    fields = [line.split(sep) if line else [] for line in lines]
+    values = []
+    for f in fields:
+        if len(f) == 2 or len(f) == 4:
+            for i in range(0, len(f), 2):
+                if f[i].startswith(DISTANCE_PREFIX):
+                    if not _DECIMAL.fullmatch(f[i + 1]):
+                        return "non_numeric", sep, None, None, None
+                    values.append(float(f[i + 1]))
+    return "accepted", sep, fields, len(values), values
+
+
+def _parse_batches(batches):
+    for pdf in batches:
+        parsed = [parse_file(bytes(c)) for c in pdf["content"]]
+        out = pdf.drop(columns=["content"])
+        out["status"] = [p[0] for p in parsed]
+        out["sep"] = [p[1] for p in parsed]
+        out["fields"] = [p[2] for p in parsed]
+        out["n_readings"] = [p[3] for p in parsed]
+        out["distances"] = [p[4] for p in parsed]
+        yield out
 
 
 def read_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv") -> DataFrame:
@@ -76,63 +110,27 @@ def candidate_filter() -> Column:
     return is_measurement_name("path") & (F.col("length") > 0) & has_bom("content")
 
 
-# Lines end at LF, CRLF or CR.  A final line end does not start another line.
-_LINES = (
-    "CASE WHEN text = '' THEN array() "
-    "WHEN text RLIKE '(\\r\\n|\\r|\\n)$' THEN slice(split(text, '\\r\\n|\\r|\\n', -1), 1, "
-    "size(split(text, '\\r\\n|\\r|\\n', -1)) - 1) "
-    "ELSE split(text, '\\r\\n|\\r|\\n', -1) END"
-)
-
-# Separator: tab when line 1 splits into more than one field by tab, else blank if
-# it does by blank, else none (the file is rejected).
-_SEP = (
-    "CASE WHEN size(lines) = 0 THEN NULL "
-    "WHEN size(split(lines[0], '\\t', -1)) > 1 THEN '\\t' "
-    "WHEN size(split(lines[0], ' ', -1)) > 1 THEN ' ' END"
-)
-
-# Fields of every line: split by the separator, empty strings kept, nothing trimmed.
-_FIELDS = "transform(lines, l -> CASE WHEN l = '' THEN CAST(array() AS array<string>) ELSE split(l, sep, -1) END)"
-
-# Name/value pairs of the lines with exactly two or four fields.
-_PAIRS = (
-    "flatten(transform(filter(zip_with(sequence(1, size(fields)), fields, (i, f) -> named_struct('line_no', i, 'f', f)),"
-    " x -> size(x.f) IN (2, 4)),"
-    " x -> CASE WHEN size(x.f) = 2 THEN array(named_struct('line_no', x.line_no, 'pair_no', 1, 'name', x.f[0], 'raw_value', x.f[1]))"
-    " ELSE array(named_struct('line_no', x.line_no, 'pair_no', 1, 'name', x.f[0], 'raw_value', x.f[1]),"
-    " named_struct('line_no', x.line_no, 'pair_no', 2, 'name', x.f[2], 'raw_value', x.f[3])) END))"
-)
-
-
 def decoded_files(files: DataFrame) -> DataFrame:
-    """Decode candidate files into lines, fields and pairs, one row per file.
+    """Parse every candidate file (measurement name, non-empty, with a
+    byte-order mark) once, in a ``mapInPandas`` step on the executors.
 
-    Returns ``path, modification_time, material_id, decodable, lines, sep,
-    fields, pairs, non_numeric, n_readings`` for every candidate (measurement
-    name, non-empty, with a byte-order mark).
+    Returns the listing columns without ``content``, plus ``material_id``,
+    ``status``, ``sep``, ``fields`` (one array of fields per line, accepted
+    files only), ``n_readings`` and ``distances`` (unscaled readings).  Parsing is opaque to the optimizer, so
+    each file is decoded exactly once however many outputs use it.
     """
-    cand = files.where(candidate_filter()).select("path", "modification_time", "content")
-    dist = f"startswith(p.name, '{DISTANCE_PREFIX}')"
-    return (
-        cand.withColumn("text", decode_utf16("content")).drop("content")
-        .withColumn("material_id", key_from_path("path"))
-        .withColumn("decodable", F.col("text").isNotNull())
-        .withColumn("lines", F.expr(_LINES))
-        .withColumn("sep", F.expr(_SEP))
-        .withColumn("fields", F.when(F.col("sep").isNotNull(), F.expr(_FIELDS)))
-        .withColumn("pairs", F.when(F.col("sep").isNotNull(), F.expr(_PAIRS)))
-        .withColumn("non_numeric", F.expr(
-            f"exists(pairs, p -> {dist} AND NOT coalesce(p.raw_value RLIKE '{DECIMAL_NUMBER}', false))"))
-        .withColumn("n_readings", F.expr(f"size(filter(pairs, p -> {dist}))").cast("bigint"))
-        .drop("text")
-    )
+    cand = files.where(candidate_filter())
+    keep = [f for f in cand.schema.fields if f.name != "content"]
+    schema = StructType(keep + [
+        StructField("status", StringType()), StructField("sep", StringType()),
+        StructField("fields", ArrayType(ArrayType(StringType()))), StructField("n_readings", LongType()),
+        StructField("distances", ArrayType(DoubleType()))])
+    return cand.mapInPandas(_parse_batches, schema).withColumn("material_id", key_from_path("path"))
 
 
 def accepted_files(files: DataFrame) -> DataFrame:
-    """Decoded files that pass every rule."""
-    return decoded_files(files).where(
-        F.col("decodable") & F.col("sep").isNotNull() & ~F.col("non_numeric"))
+    """Parsed files that pass every rule."""
+    return decoded_files(files).where(F.col("status") == "accepted")
 
 
 def file_status(files: DataFrame) -> DataFrame:
@@ -140,7 +138,7 @@ def file_status(files: DataFrame) -> DataFrame:
 
     The status is the first rule that applies: ignored_name, empty, no_bom,
     undecodable, no_separator, non_numeric, accepted.  Only candidates reach
-    the decoder; the others are classified from name, length and first bytes.
+    the parser; the others are classified from name, length and first bytes.
     """
     named = is_measurement_name("path")
     rest = files.where(~candidate_filter()).select(
@@ -151,36 +149,40 @@ def file_status(files: DataFrame) -> DataFrame:
          .otherwise(F.lit("no_bom")).alias("status"),
         F.lit(None).cast("bigint").alias("n_readings"),
     )
-    dec = decoded_files(files).select(
-        "path", "material_id",
-        F.when(~F.col("decodable"), F.lit("undecodable"))
-         .when(F.col("sep").isNull(), F.lit("no_separator"))
-         .when(F.col("non_numeric"), F.lit("non_numeric"))
-         .otherwise(F.lit("accepted")).alias("status"),
-        "n_readings",
-    )
-    dec = dec.withColumn("n_readings", F.when(F.col("status") == "accepted", F.col("n_readings")))
-    return rest.unionByName(dec)
+    return rest.unionByName(decoded_files(files).select("path", "material_id", "status", "n_readings"))
+
+
+def lines(files: DataFrame) -> DataFrame:
+    """One row per line of each accepted file: ``path, modification_time,
+    material_id, line_no, fields``."""
+    acc = accepted_files(files).select("path", "modification_time", "material_id",
+                                       F.posexplode("fields").alias("pos", "f"))
+    return acc.select("path", "modification_time", "material_id",
+                      (F.col("pos") + 1).cast("int").alias("line_no"), F.col("f").alias("fields"))
 
 
 def readings(files: DataFrame, scale: float = 1000.0) -> DataFrame:
-    """All name/value pairs of accepted files, one row per pair.
+    """All name/value pairs of accepted files, one row per pair, from lines of
+    exactly two or four fields.
 
     ``value_um`` is the reading times ``scale`` for distance pairs
     (millimetres to micrometres by default), else NULL.
     """
-    acc = accepted_files(files).select("path", "modification_time", "material_id",
-                                       F.explode("pairs").alias("p"))
+    ln = lines(files).where(F.size("fields").isin(2, 4))
+    f = F.col("fields")
+    first = F.struct(F.lit(1).alias("pair_no"), f[0].alias("name"), f[1].alias("raw_value"))
+    second = F.struct(F.lit(2).alias("pair_no"), f[2].alias("name"), f[3].alias("raw_value"))
+    pairs = F.when(F.size(f) == 4, F.array(first, second)).otherwise(F.array(first))
+    p = ln.select("path", "modification_time", "line_no", "material_id", F.explode(pairs).alias("p"))
     is_dist = F.col("p.name").startswith(DISTANCE_PREFIX)
-    return acc.select(
-        "path", "modification_time",
-        F.col("p.line_no").cast("int").alias("line_no"),
+    return p.select(
+        "path", "modification_time", "line_no",
         F.col("p.pair_no").cast("int").alias("pair_no"),
         "material_id",
         F.col("p.name").alias("name"),
         F.col("p.raw_value").alias("raw_value"),
         is_dist.alias("is_distance"),
-        F.when(is_dist, F.col("p.raw_value").cast("double") * F.lit(scale)).alias("value_um"),
+        F.when(is_dist, F.col("p.raw_value").try_cast("double") * F.lit(scale)).alias("value_um"),
     )
 
 
