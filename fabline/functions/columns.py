@@ -123,3 +123,23 @@ def day_of(ts: str | Column) -> Column:
 def drop_if_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     present = set(df.columns)
     return df.drop(*[c for c in cols if c in present])
+
+
+def derive_output_name(path: str | Column, suffix: str = "_processed") -> Column:
+    """Base name of a path with ``suffix`` inserted before the extension."""
+    name = base_name(path)
+    return F.when(F.instr(name, ".") > 0,
+                  F.regexp_replace(name, r"^(.*)(\.[^.]*)$", "$1" + suffix.replace("$", "\\$") + "$2")
+                  ).otherwise(F.concat(name, F.lit(suffix)))
+
+
+def cast_and_scale(c: str | Column, factor: float = 1000.0) -> Column:
+    """Text read as a decimal number times ``factor`` (millimetres to
+    micrometres by default); NULL when it is not a number."""
+    x = col_of(c)
+    return F.when(is_decimal(x), x.try_cast("double") * F.lit(factor))
+
+
+def round_numeric(df: DataFrame) -> DataFrame:
+    """Round every double column half to even at two decimals (see :func:`round2`)."""
+    return df.withColumns({n: round2(n) for n, t in df.dtypes if t in ("double", "float")})

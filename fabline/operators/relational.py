@@ -299,3 +299,13 @@ def bucketed_prefix(df: DataFrame, by: Sequence[str], order: Sequence[str], valu
     else:
         res = F.coalesce(F.col("__local"), F.lit(0)) + F.coalesce(F.col("__carry"), F.lit(0))
     return d.withColumn(out, res).drop("__bk", "__local", "__carry")
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Whole-row duplicates removed (NULL equal to NULL, NaN equal to NaN)."""
+    return df.distinct()
+
+
+def write_consolidated(df: DataFrame, path: str) -> None:
+    """Write one table as one dataset, replacing what was there."""
+    df.write.mode("overwrite").parquet(path)

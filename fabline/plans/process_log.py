@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabline.functions.columns import LEAD_COLUMNS, PROCESS_VALUES, nan_to_null, quote, strip_key, unit_label
 from fabline.functions.sqltext import nan_null_sql, strip_sql
-from fabline.operators.relational import (broadcast_if_small, drop_all_null_columns, first_row_per_key,
-                                          non_null_counts)
+from fabline.operators.relational import broadcast_if_small, first_row_per_key, non_null_counts
 from fabline.session import storage_dir
 from fabline.sources.tables import Tables
 
@@ -113,35 +113,45 @@ def discover(df: DataFrame, col: str) -> list:
     return sorted(r[0] for r in df.select(col).distinct().collect())
 
 
+def present_values(first_pass: DataFrame, by: Sequence[str] = ("process_code", "unit_label"),
+                   values: Sequence[str] = PASS_VALUES) -> dict[tuple, list[str]]:
+    """For every (process, unit label) of ``first_pass``, the value columns that
+    hold at least one value.  One aggregate over the long first passes; only
+    the counts (a few per label) reach the driver.  This fixes the columns of
+    the wide tables before they are built, so no wide table is scanned twice."""
+    rows = non_null_counts(first_pass, list(by), list(values)).collect()
+    return {tuple(r[b] for b in by): [c for c in values if r[c] > 0] for r in rows}
+
+
 def widen(first_pass: DataFrame, spine: DataFrame, label_col: str = "unit_label",
-          labels: Sequence[str] | None = None, prefix: str = "",
-          values: Sequence[str] = PASS_VALUES, prune: bool = True) -> DataFrame:
-    """One row per spine panel with every (label, value) pair as a column
-    ``<prefix><value>_<label>``; panels without passes keep NULLs.
+          present: dict | None = None, prefix: str = "", values: Sequence[str] = PASS_VALUES) -> DataFrame:
+    """One row per spine panel with every (label, value) pair that holds a value
+    as a column ``<prefix><value>_<label>``; panels without passes keep NULLs.
 
-    The pivot values are discovered by one small distinct job unless given,
-    and columns that hold no value are dropped afterwards.
+    ``present`` maps a label to its non-empty value columns (see
+    :func:`present_values`); it is computed here when not given.
     """
     fp = first_pass.join(spine.select("material_id"), "material_id", "left_semi")
-    labels = list(labels) if labels is not None else discover(fp, label_col)
+    if present is None:
+        present = {k[0]: v for k, v in present_values(fp, [label_col], values).items()}
+    labels = sorted(u for u, cols in present.items() if cols)
     keys = spine.select("material_id").distinct()
     if not labels:
         return keys
     payload = F.struct(*[F.col(quote(c)) for c in values])
     piv = fp.groupBy("material_id").pivot(label_col, labels).agg(F.first(payload))
-    names = [f"{prefix}{c}_{u}" for u in labels for c in values]
+    names = [f"{prefix}{c}_{u}" for u in labels for c in present[u]]
     _check_names(["material_id", *names])
     flat = piv.select("material_id", *[F.col(quote(u) + "." + quote(c)).alias(f"{prefix}{c}_{u}")
-                                       for u in labels for c in values])
-    out = keys.join(flat, "material_id", "left")
-    return drop_all_null_columns(out, keep=["material_id"]) if prune else out
+                                       for u in labels for c in present[u]])
+    return keys.join(flat, "material_id", "left")
 
 
 def widen_process_log(first_pass: DataFrame, spine: DataFrame, process_code: str,
-                      labels: Sequence[str] | None = None) -> DataFrame:
+                      present: dict | None = None) -> DataFrame:
     """The wide per-panel table of one process."""
     fp = first_pass.where(F.col("process_code") == process_code)
-    return widen(fp, spine, labels=labels)
+    return widen(fp, spine, present=present)
 
 
 def widen_all_processes(first_pass: DataFrame, spine: DataFrame,
@@ -149,30 +159,28 @@ def widen_all_processes(first_pass: DataFrame, spine: DataFrame,
     """All processes side by side, columns ``<process>__<value>_<unit label>``.
 
     One pivot over (process, unit label) replaces a chain of per-process joins,
-    so the passes are shuffled by panel once.
+    so the passes are shuffled by panel once.  Processes come in the given
+    order (default: sorted by code).
     """
-    fp = first_pass.withColumn("__pl", F.concat_ws("__", "process_code", "unit_label"))
+    fp = first_pass.join(spine.select("material_id"), "material_id", "left_semi")
     if processes is not None:
         fp = fp.where(F.col("process_code").isin(list(processes)))
-    keys = discover(fp.join(spine.select("material_id"), "material_id", "left_semi"), "__pl")
-    if processes is not None:
-        rank = {p: i for i, p in enumerate(processes)}
-        keys.sort(key=lambda k: (rank[k.split("__", 1)[0]], k))
-    fp = fp.join(spine.select("material_id"), "material_id", "left_semi")
+    present = present_values(fp)
+    rank = {p: i for i, p in enumerate(processes)} if processes is not None else {}
+    keys = sorted((k for k, cols in present.items() if cols), key=lambda k: (rank.get(k[0], 0), k))
     k = spine.select("material_id").distinct()
     if not keys:
         return k
+    fp = fp.withColumn("__pl", F.concat_ws("__", "process_code", "unit_label"))
     payload = F.struct(*[F.col(quote(c)) for c in PASS_VALUES])
-    piv = fp.groupBy("material_id").pivot("__pl", keys).agg(F.first(payload))
+    piv = fp.groupBy("material_id").pivot("__pl", [f"{p}__{u}" for p, u in keys]).agg(F.first(payload))
     sel, names = [], []
-    for key in keys:
-        proc, lab = key.split("__", 1)
-        for c in PASS_VALUES:
-            names.append(f"{proc}__{c}_{lab}")
-            sel.append(F.col(quote(key) + "." + quote(c)).alias(names[-1]))
+    for p, u in keys:
+        for c in present[(p, u)]:
+            names.append(f"{p}__{c}_{u}")
+            sel.append(F.col(quote(f"{p}__{u}") + "." + quote(c)).alias(names[-1]))
     _check_names(["material_id", *names])
-    out = k.join(piv.select("material_id", *sel), "material_id", "left")
-    return drop_all_null_columns(out, keep=["material_id"])
+    return k.join(piv.select("material_id", *sel), "material_id", "left")
 
 
 def all_process_values_long(first_pass: DataFrame, spine: DataFrame) -> DataFrame:
@@ -211,15 +219,26 @@ def write_per_process(clean: DataFrame, out_root: str, lead: Sequence[str] = LEA
     for row in sorted(counts, key=lambda r: r["process_code"]):
         keep = [c for c in cols if row[c] > 0 or c in lead]
         order = [c for c in lead if c in keep] + [c for c in keep if c not in lead]
-        part = staged.where(F.col("process_code") == row["process_code"])
-        path = f"{out_root}/{safe_name(row['process_label'])}"
-        part.select(*[F.col(quote(c)) for c in order], "process_code", "process_label") \
-            .write.mode("overwrite").parquet(path)
         manifest.append({"process_code": row["process_code"], "process_label": row["process_label"],
-                         "path": path, "columns": order})
+                         "path": f"{out_root}/{safe_name(row['process_label'])}", "columns": order})
+
+    def write(m: dict) -> None:
+        part = staged.where(F.col("process_code") == m["process_code"])
+        (part.select(*[F.col(quote(c)) for c in m["columns"]], "process_code", "process_label")
+         .write.mode("overwrite").parquet(m["path"]))
+
+    run_concurrently(write, manifest)
     return manifest
 
 
+def run_concurrently(fn, items, threads: int = 8) -> None:
+    """Submit one Spark job per item from several driver threads, so small
+    per-group writes share the cluster instead of running one after another."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(items)))) as pool:
+        for f in [pool.submit(fn, it) for it in items]:
+            f.result()
+
+
 def read_per_process(spark: SparkSession, manifest: list[dict], schema_of: DataFrame) -> DataFrame:
     """Read the per-process datasets back as one table with the given columns."""
     types = dict(schema_of.dtypes)
