@@ -66,10 +66,21 @@ def with_unit_labels(clean: DataFrame) -> DataFrame:
 
 def first_pass_per_unit(clean: DataFrame) -> DataFrame:
     """Earliest cleaned row per (process, panel, unit label); NULL start times
-    last, ties broken by the remaining values in order."""
-    labelled = with_unit_labels(clean)
+    last, ties broken by the remaining values in order.
+
+    Rows are grouped by the full ``<unit>_<pass>`` label, which forms the same
+    groups as the bare unit in a process without pass numbers; whether a
+    process records passes is then read from the first passes themselves, a
+    table far smaller than the log, so the log is scanned once.
+    """
+    full = clean.withColumn("__full", unit_label("unit_name", "log_num"))
     order = ["st_time"] + [c for c in PASS_VALUES if c != "st_time"]
-    return first_row_per_key(labelled, ["process_code", "material_id", "unit_label"], order, PASS_VALUES)
+    fp = first_row_per_key(full, ["process_code", "material_id", "unit_name", "__full"], order,
+                           [*PASS_VALUES, "log_num"])
+    flags = fp.groupBy("process_code").agg((F.count("log_num") > 0).alias("__has_pass"))
+    return (fp.join(flags, "process_code")
+            .withColumn("unit_label", F.when(F.col("__has_pass"), F.col("__full")).otherwise(F.col("unit_name")))
+            .select("process_code", "material_id", "unit_label", *PASS_VALUES))
 
 
 def unit_labels_per_process(clean: DataFrame) -> DataFrame:
@@ -211,10 +222,10 @@ def write_per_process(clean: DataFrame, out_root: str, lead: Sequence[str] = LEA
     """
     spark = clean.sparkSession
     cols = [c for c in clean.columns if c not in ("process_code", "process_label")]
-    counts = non_null_counts(clean, ["process_code", "process_label"], cols).collect()
     stage = f"{out_root}/_staged"
     clean.write.mode("overwrite").partitionBy("process_code").parquet(stage)
     staged = spark.read.parquet(stage)
+    counts = non_null_counts(staged, ["process_code", "process_label"], cols).collect()
     manifest = []
     for row in sorted(counts, key=lambda r: r["process_code"]):
         keep = [c for c in cols if row[c] > 0 or c in lead]
