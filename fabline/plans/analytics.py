@@ -26,6 +26,7 @@ from fabline.plans.equipment import distinct_log, parameter_daily_drift
 from fabline.plans.features import lot_attributes
 from fabline.plans.process_log import all_process_values_long, clean_log, first_pass_per_unit
 from fabline.plans.quality import latest_verdict
+from fabline.session import materialize
 from fabline.sources.tables import Tables
 
 
@@ -235,17 +236,23 @@ def process_anomaly_scores(process_log: DataFrame) -> DataFrame:
 
 
 def _values_long(t: Tables) -> DataFrame:
-    return all_process_values_long(first_pass_per_unit(clean_log(t)), panel_spine(t.measurement_files, t.panels))
+    long = all_process_values_long(first_pass_per_unit(clean_log(t)), panel_spine(t.measurement_files, t.panels))
+    return materialize(long, "values_long")
+
+
+def _pooled(t: Tables) -> DataFrame:
+    return materialize(panel_capability_pooled(t.measurement_files), "pooled")
 
 
 def parameter_cpk_correlation_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return parameter_cpk_correlation(_values_long(t), panel_capability_pooled(t.measurement_files))
+    long = all_process_values_long(first_pass_per_unit(clean_log(t)), panel_spine(t.measurement_files, t.panels))
+    return parameter_cpk_correlation(long, panel_capability_pooled(t.measurement_files))
 
 
 def distance_mean_regression_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return distance_mean_regression(_values_long(t), panel_capability_pooled(t.measurement_files))
+    return distance_mean_regression(_values_long(t), _pooled(t))
 
 
 def verdict_classifier_job(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,3 +62,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def storage_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint root and read it back.
+
+    Jobs that run several actions over the same intermediate table (model
+    fitting, discovery of columns) use this to cut the lineage: each action
+    then reads stored Parquet instead of recomputing the plan, and a lost
+    executor costs a re-read, not a recomputation from the raw tables.
+    """
+    path = storage_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
