@@ -16,7 +16,7 @@ from fabline.functions.columns import (BOOKKEEPING_COLUMNS, PROCESS_VALUES, day_
                                        seconds_between, strip_key)
 from fabline.functions.sqltext import nan_null_sql, secs_sql, strip_sql
 from fabline.operators.relational import broadcast_if_small, bucketed_prefix
-from fabline.plans.process_log import clean_log, with_unit_labels
+from fabline.plans.process_log import CLEAN_SQL_CTE, clean_log, with_unit_labels
 from fabline.sources.tables import Tables
 
 # Product code of the monitor (dummy) panels run through every unit.
@@ -419,3 +419,25 @@ conc AS (SELECT a.eqp_id, a.unit_name, max(c) AS max_concurrency FROM (
            GROUP BY a.eqp_id, a.unit_name, a.id) a GROUP BY a.eqp_id, a.unit_name)
 SELECT pairs.eqp_id, pairs.unit_name, overlapping_pairs, max_concurrency
 FROM pairs JOIN conc USING (eqp_id, unit_name)"""
+
+PANEL_ROUTE_SEQUENCE_SQL = "WITH" + CLEAN_SQL_CTE + """,
+f AS (SELECT material_id, process_code, min(st_time) AS first FROM clean WHERE st_time IS NOT NULL
+      GROUP BY material_id, process_code)
+SELECT material_id, list(process_code ORDER BY first, process_code) AS route, CAST(count(*) AS INTEGER) AS processes,
+       min(first) AS first_start, max(first) AS last_start
+FROM f GROUP BY material_id"""
+
+REWORK_PASSES_SQL = "WITH" + CLEAN_SQL_CTE + f""",
+p AS (SELECT DISTINCT process_code, material_id, unit_label, st_time FROM labelled WHERE st_time IS NOT NULL)
+SELECT process_code, material_id, unit_label, count(*) AS passes, min(st_time) AS first_start,
+       max(st_time) AS last_start, {secs_sql('min(st_time)', 'max(st_time)')} AS span_s
+FROM p GROUP BY process_code, material_id, unit_label HAVING count(*) >= 2"""
+
+INTER_PROCESS_GAP_SQL = "WITH" + CLEAN_SQL_CTE + f""",
+f AS (SELECT material_id, process_code, min(st_time) AS first,
+             coalesce(max(end_time), max(st_time)) AS last_end
+      FROM clean WHERE st_time IS NOT NULL GROUP BY material_id, process_code),
+o AS (SELECT *, lead(process_code) OVER w AS to_process, lead(first) OVER w AS to_first
+      FROM f WINDOW w AS (PARTITION BY material_id ORDER BY first, process_code))
+SELECT material_id, process_code AS from_process, to_process, {secs_sql('last_end', 'to_first')} AS gap_s
+FROM o WHERE to_process IS NOT NULL"""
