@@ -8,7 +8,9 @@ lists files with the binary source and parses each one in ``mapInPandas``,
 so files are read in parallel.
 
 Values supported: text (inline strings on write; shared and inline strings
-on read), numbers, booleans and dates (date-formatted serials).  A missing
+on read), numbers, booleans, dates (date-formatted serials) and timestamps
+(ISO text on write, so microseconds survive; date-formatted serials are also
+read).  A missing
 cell is NULL; an empty text cell is an empty string.  Characters that XML
 cannot hold are escaped as ``_xHHHH_``, as spreadsheet applications do.
 """
@@ -84,9 +86,10 @@ def _cell(ref: str, v) -> str:
     if isinstance(v, (bool, np.bool_)):
         return f'<c r="{ref}" t="b"><v>{int(v)}</v></c>'
     if isinstance(v, (dt.datetime, pd.Timestamp)):
-        d = pd.Timestamp(v)
-        serial = (d - pd.Timestamp(_EPOCH)).total_seconds() / 86400.0
-        return f'<c r="{ref}" s="2"><v>{serial!r}</v></c>'
+        # Timestamps go out as ISO text: a day-fraction serial cannot hold
+        # microseconds exactly, and the text reads back to the same value.
+        text = pd.Timestamp(v).isoformat(sep=" ", timespec="microseconds")
+        return f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
     if isinstance(v, dt.date):
         return f'<c r="{ref}" s="1"><v>{(v - _EPOCH).days}</v></c>'
     if isinstance(v, numbers.Integral):
@@ -251,6 +254,8 @@ def _convert(v, spark_type: str):
         return float(v)
     if spark_type == "date":
         return dt.date.fromisoformat(v)
+    if spark_type.startswith("timestamp"):
+        return dt.datetime.fromisoformat(v)
     return v
 
 

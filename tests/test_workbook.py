@@ -80,3 +80,19 @@ def test_reads_a_hand_made_workbook(spark):
     header, raw = parse_workbook(_hand_made_workbook(), "工程")
     assert raw[0][1] == "08:00:00"
     assert raw[1][1] == dt.datetime(1899, 12, 30, 9, 0)
+
+
+def test_process_workbook_export_reads_back_each_group(spark):
+    from fabline.plans.exports import process_workbook_export
+    from fabline.plans.process_log import clean_log
+    t = Tables(spark, os.path.join(data_root(), "sf0.001"))
+    clean = clean_log(t)
+    out = tempfile.mkdtemp(prefix="wb-")
+    manifest = process_workbook_export(clean, t.panels, t.lots, out).collect()
+    assert len({r.path for r in manifest}) == len(manifest)
+    schema = ", ".join(f"`{n}` {ty}" for n, ty in clean.dtypes) + ", product_code string"
+    back = read_workbooks(spark, out, schema)
+    want = clean.join(t.panels.select("material_id", "lot_id").join(t.lots.select("lot_id", "product_code"), "lot_id"),
+                      "material_id", "left").select(*clean.columns, "product_code")
+    assert_same_rows(rows_of_spark(back.drop("workbook")), rows_of_spark(want))
+    assert sum(r.rows for r in manifest) == clean.count()
