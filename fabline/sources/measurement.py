@@ -88,7 +88,8 @@ def read_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv")
     """List measurement files at any depth below ``root`` as a binary table.
 
     ``path`` is made relative to ``root`` so that its first folder is the lot
-    prefix.  Zero-byte files are not listed by the binary source.
+    prefix, and the modification time becomes a zone-less timestamp in the
+    session time zone.  Zero-byte files are not listed by the binary source.
     """
     marker = root.split(":", 1)[-1].rstrip("/") + "/"
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -97,7 +98,8 @@ def read_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv")
     rel = F.when(pos > 0, F.expr("substring(path, instr(path, m) + length(m))")
                  .alias("p")).otherwise(F.col("path"))
     return (df.withColumn("m", F.lit(marker))
-            .select(rel.alias("path"), "modification_time", "length", "content"))
+            .select(rel.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+                    "length", "content"))
 
 
 def has_bom(content: str | Column = "content") -> Column:

@@ -201,3 +201,19 @@ def test_asof_equals_naive_inequality_match(spark, fx3):
         else:
             best = max(c[1] for c in before)
             assert got[(lot, op, t)] == (best, min(c[2] for c in before if c[1] == best))
+
+
+def test_reads_real_files_from_a_folder_tree(spark, fx2, tmp_path):
+    from fabline.sources.measurement import read_measurement_tree
+    for r in fx2.collect():
+        p = tmp_path / r.path
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(bytes(r.content))
+    listed = read_measurement_tree(spark, str(tmp_path))
+    paths = {r.path for r in listed.collect()}
+    # The glob keeps F*.csv at any depth; zero-byte files are not listed by the binary source.
+    assert "LOT0000001/sub/F_0002.csv" in paths and "LOT0000001/F_0012.txt" not in paths
+    assert "LOT0000001/f_0011.csv" not in paths and "LOT0000001/F_0013.csv" not in paths
+    from_files = {r.path: tuple(r)[1:] for r in C.panel_capability(listed).collect()}
+    in_memory = {r.path: tuple(r)[1:] for r in C.panel_capability(fx2).collect()}
+    assert from_files == in_memory
