@@ -234,6 +234,28 @@ def route_order_deviations(clean: DataFrame, labels: DataFrame) -> DataFrame:
                     F.expr("s[inv[0] - 1].process_code").alias("first_inversion"))
 
 
+def panel_process_coverage(clean: DataFrame, panels: DataFrame, labels: DataFrame,
+                           max_steps: int = 10_000) -> DataFrame:
+    """Per registered panel: how many labelled process steps its cleaned log
+    covers, and which labelled steps are missing (in route order), so gaps in
+    the wide per-panel tables are visible before they are built.
+
+    The standard route (labelled steps by route position) is schema-sized: it
+    is read once, with a bound, and enters the plan as a literal array.
+    """
+    steps = labels.orderBy("route_seq", "process_code").select("process_code").limit(max_steps + 1).collect()
+    if len(steps) > max_steps:
+        raise ValueError("more labelled process steps than a route can hold")
+    route = F.array(*[F.lit(r[0]) for r in steps]) if steps else F.array().cast("array<string>")
+    have = (clean.select("material_id", "process_code").distinct()
+            .where(F.col("process_code").isin([r[0] for r in steps]))
+            .groupBy("material_id").agg(F.collect_set("process_code").alias("have")))
+    missing = F.filter(route, lambda c: ~F.coalesce(F.array_contains(F.col("have"), c), F.lit(False)))
+    return (panels.select("material_id", "lot_id").join(have, "material_id", "left")
+            .select("material_id", "lot_id", F.coalesce(F.size("have"), F.lit(0)).cast("int").alias("covered"),
+                    F.lit(len(steps)).cast("int").alias("labelled"), missing.alias("missing")))
+
+
 def rework_passes(clean: DataFrame) -> DataFrame:
     p = (with_unit_labels(clean).where(F.col("st_time").isNotNull())
          .select("process_code", "material_id", "unit_label", "st_time").distinct())
@@ -318,6 +340,11 @@ def route_order_deviations_job(spark, root):
     return route_order_deviations(clean_log(t), t.process_labels)
 
 
+def panel_process_coverage_job(spark, root):
+    t = Tables(spark, root)
+    return panel_process_coverage(clean_log(t), t.panels, t.process_labels)
+
+
 def rework_passes_job(spark, root):
     return rework_passes(clean_log(Tables(spark, root)))
 
@@ -441,3 +468,14 @@ o AS (SELECT *, lead(process_code) OVER w AS to_process, lead(first) OVER w AS t
       FROM f WINDOW w AS (PARTITION BY material_id ORDER BY first, process_code))
 SELECT material_id, process_code AS from_process, to_process, {secs_sql('last_end', 'to_first')} AS gap_s
 FROM o WHERE to_process IS NOT NULL"""
+
+PANEL_PROCESS_COVERAGE_SQL = "WITH" + CLEAN_SQL_CTE + """,
+h AS (SELECT DISTINCT c.material_id, c.process_code FROM clean c JOIN process_labels l USING (process_code)),
+n AS (SELECT count(*) AS labelled FROM process_labels)
+SELECT p.material_id, p.lot_id,
+       CAST((SELECT count(*) FROM h WHERE h.material_id = p.material_id) AS INTEGER) AS covered,
+       CAST((SELECT labelled FROM n) AS INTEGER) AS labelled,
+       coalesce((SELECT list(l.process_code ORDER BY l.route_seq, l.process_code) FROM process_labels l
+                 WHERE l.process_code NOT IN (SELECT process_code FROM h WHERE h.material_id = p.material_id)),
+                []) AS missing
+FROM panels p"""

@@ -164,6 +164,16 @@ def wait_time_percentiles(op_log: DataFrame, cutoff: str | None = DEFAULT_CUTOFF
         F.max("wait_s").alias("max_s"))
 
 
+def product_operation_waits(op_log: DataFrame, lots: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
+    """Waits before each operation summarized per product: lots with a start,
+    lots with a wait, mean, min and max wait.  Queue planning is done per
+    product, whose routes and recipes differ."""
+    w = operation_wait_times(op_log, cutoff).join(lots.select("lot_id", "product_code"), "lot_id", "left")
+    return w.groupBy("product_code", "op_no").agg(
+        F.count("*").alias("lots"), F.count("wait_s").alias("waited"), F.avg("wait_s").alias("avg_s"),
+        F.min("wait_s").alias("min_s"), F.max("wait_s").alias("max_s"))
+
+
 def route_variants(op_log: DataFrame, lots: DataFrame) -> DataFrame:
     """Distinct operation sequences per product, by each operation's first start."""
     s = (usable_entries(op_log, kinds=("OPST",)).groupBy("lot_id", "op_no")
@@ -238,6 +248,11 @@ def wait_time_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
     return wait_time_percentiles(Tables(spark, root).op_log)
 
 
+def product_operation_waits_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return product_operation_waits(t.op_log, t.lots)
+
+
 def route_variants_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return route_variants(t.op_log, t.lots)
@@ -360,3 +375,8 @@ SELECT o.lot_id, o.entry_date, o.entry_time, o.kind, o.op_no, o.loaded_at,
        WHEN o.op_name IS NULL THEN 'null_op_name' END AS reason
 FROM op_log o LEFT JOIN lots l ON l.lot_id = o.lot_id
 WHERE reason IS NOT NULL"""
+
+PRODUCT_OPERATION_WAITS_SQL = "WITH w AS (" + OPERATION_WAIT_TIMES_SQL + """)
+SELECT l.product_code, w.op_no, count(*) AS lots, count(w.wait_s) AS waited, avg(w.wait_s) AS avg_s,
+       min(w.wait_s) AS min_s, max(w.wait_s) AS max_s
+FROM w LEFT JOIN lots l ON l.lot_id = w.lot_id GROUP BY l.product_code, w.op_no"""
