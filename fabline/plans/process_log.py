@@ -55,6 +55,27 @@ def extract_process_logs(process_log: DataFrame, labels: DataFrame, panels: Data
     return label_lookup(clean, labels).select(*CLEAN_COLUMNS)
 
 
+def log_from_tables(tables: dict[str, DataFrame], template: DataFrame) -> DataFrame:
+    """Stack one equipment-log table per process step into the shape of the
+    single log table: column names lower-cased, ``process_code`` from the
+    mapping key, columns a step lacks filled with NULL of the template's type.
+
+    This is how logs read with :func:`fabline.sources.jdbc.table_family_scan`
+    (one database table per step, differing columns) enter the cleaning job.
+    """
+    types = dict(template.dtypes)
+    parts = []
+    for code, df in tables.items():
+        low = df.select(*[F.col(quote(c)).alias(c.lower()) for c in df.columns])
+        low = low.withColumn("process_code", F.lit(code))
+        parts.append(low.select(*[F.col(quote(c)).cast(t).alias(c) if c in low.columns
+                                  else F.lit(None).cast(t).alias(c) for c, t in types.items()]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def with_unit_labels(clean: DataFrame) -> DataFrame:
     """Add ``unit_label``: ``<unit>_<pass>`` ('nan' for a missing pass), or just
     the unit when the process never records a pass number."""

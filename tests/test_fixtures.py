@@ -217,3 +217,16 @@ def test_reads_real_files_from_a_folder_tree(spark, fx2, tmp_path):
     from_files = {r.path: tuple(r)[1:] for r in C.panel_capability(listed).collect()}
     in_memory = {r.path: tuple(r)[1:] for r in C.panel_capability(fx2).collect()}
     assert from_files == in_memory
+
+
+def test_tables_per_process_step_enter_the_cleaning_job(spark, fx1):
+    log, panels, labels = fx1
+    # One table per step with source-style upper-case names and its own columns.
+    per_step = {code: log.drop("process_code", "aux_1", "remark")
+                .select(*[F.col(c).alias(c.upper()) for c in log.columns if c not in ("process_code", "aux_1", "remark")])
+                for code in ("C03", "C07A")}
+    stacked = P.log_from_tables(per_step, log)
+    assert stacked.columns == log.columns and stacked.count() == 2 * log.count()
+    clean = P.extract_process_logs(stacked, labels, panels)
+    assert clean.where(F.col("process_code") == "C03").count() == 6
+    assert {r.process_label for r in clean.collect()} == {"C03_x", "C07A"}
