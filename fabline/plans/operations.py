@@ -113,7 +113,7 @@ def lot_cycle_time(op_log: DataFrame) -> DataFrame:
 def hold_durations(op_log: DataFrame) -> DataFrame:
     """Holds per (lot, operation), each paired with the earliest release strictly
     after it; unpaired holds are open."""
-    e = usable_entries(op_log, kinds=("HOLD", "RLSE")).select("lot_id", "op_no", "kind", "t").distinct()
+    e = usable_entries(op_log.distinct(), kinds=("HOLD", "RLSE")).select("lot_id", "op_no", "kind", "t")
     holds = e.where(F.col("kind") == "HOLD").select("lot_id", "op_no", F.col("t").alias("hold_t"))
     rel = e.where(F.col("kind") == "RLSE").select("lot_id", "op_no", F.col("t").alias("rel_t"))
     # Earliest release strictly after a hold = as-of match looking forward, done
@@ -341,8 +341,8 @@ FROM g LEFT JOIN lots l ON l.lot_id = g.lot_id
 WHERE g.last_start IS NOT NULL AND (g.last_comp IS NULL OR g.last_start > g.last_comp)
 GROUP BY g.op_no, l.product_code"""
 
-HOLD_DURATIONS_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
-e AS (SELECT DISTINCT lot_id, op_no, kind, t FROM entries WHERE kind IN ('HOLD', 'RLSE')),
+HOLD_DURATIONS_SQL = "WITH" + ENTRIES_SQL_CTE.replace("FROM op_log", "FROM (SELECT DISTINCT * FROM op_log) o") + r""",
+e AS (SELECT lot_id, op_no, kind, t FROM entries WHERE kind IN ('HOLD', 'RLSE')),
 h AS (SELECT h.lot_id, h.op_no, h.t,
              (SELECT min(r.t) FROM e r WHERE r.kind = 'RLSE' AND r.lot_id = h.lot_id AND r.op_no = h.op_no
                 AND r.t > h.t) AS rel

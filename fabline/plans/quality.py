@@ -128,7 +128,7 @@ def panel_timeline(process_log: DataFrame, op_log: DataFrame, files: DataFrame,
                       F.col("st_time").alias("event_time"),
                       F.concat(F.col("process_code"), F.lit("/"), F.col("unit_name")).alias("code")))
     passes = passes.join(reg.select("material_id"), "material_id", "left_semi")
-    ops = (usable_entries(op_log).select("lot_id", "kind", "op_no", "t").distinct()
+    ops = (usable_entries(op_log.distinct()).select("lot_id", "kind", "op_no", "t")
            .join(reg, "lot_id")
            .select("material_id", F.lit("op").alias("source"), F.col("t").alias("event_time"),
                    F.concat_ws(" ", "kind", F.col("op_no").cast("string")).alias("code")))
