@@ -32,10 +32,19 @@ def panel_capability(files: DataFrame, usl: float = DEFAULT_USL, scale: float =
     return round_statistics(stats).select("path", "material_id", "mean", "stddev", "cpk")
 
 
-def panel_capability_pooled(files: DataFrame, usl: float = DEFAULT_USL, scale: float = 1000.0) -> DataFrame:
+def panel_file_stats(files: DataFrame, usl: float = DEFAULT_USL, scale: float = 1000.0) -> DataFrame:
+    """One aggregate per panel over its accepted files: file count, first file
+    time and the pooled statistics.  The spine and the pooled capability are
+    both read from it, so a job that needs both parses the files once."""
+    return process_capability(file_distances(files, scale), ["material_id"], "value_um", usl,
+                              extra=[F.countDistinct("path").alias("files"),
+                                     F.min("modification_time").alias("first_file_time")])
+
+
+def panel_capability_pooled(files: DataFrame, usl: float = DEFAULT_USL, scale: float = 1000.0,
+                            stats: DataFrame | None = None) -> DataFrame:
     """Per panel, pooling the readings of all its accepted files; not rounded."""
-    stats = process_capability(file_distances(files, scale), ["material_id"], "value_um", usl,
-                               extra=[F.countDistinct("path").alias("files")])
+    stats = stats if stats is not None else panel_file_stats(files, usl, scale)
     return stats.select("material_id", "files", "n", "mean", "stddev", "cpk")
 
 
@@ -54,12 +63,12 @@ def measurement_file_status(files: DataFrame) -> DataFrame:
     return M.file_status(files)
 
 
-def panel_spine(files: DataFrame, panels: DataFrame) -> DataFrame:
+def panel_spine(files: DataFrame, panels: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Distinct panels with an accepted file, with their lot: the rows of every
     per-panel output."""
-    acc = M.accepted_files(files).groupBy("material_id").agg(
-        F.count("*").alias("files"), F.min("modification_time").alias("first_file_time"))
-    return (acc.join(panels.select("material_id", "lot_id"), "material_id", "left")
+    stats = stats if stats is not None else panel_file_stats(files)
+    return (stats.select("material_id", "files", "first_file_time")
+            .join(panels.select("material_id", "lot_id"), "material_id", "left")
             .select("material_id", "lot_id", "files", "first_file_time"))
 
 

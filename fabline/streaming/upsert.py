@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabline.functions.columns import key_from_path
-from fabline.plans.capability import panel_capability_pooled, panel_spine
-from fabline.plans.features import FEATURE_COLUMNS, panel_features
+from fabline.plans.capability import panel_file_stats
+from fabline.plans.features import FEATURE_COLUMNS, features_of_stats
 from fabline.plans.operations import DEFAULT_CUTOFF, operation_wait_times
 from fabline.streaming.stores import _exists
 
@@ -59,8 +59,8 @@ def upsert_panel_features(spark: SparkSession, files_dir: str, op_log_dir: str,
         f = files.where(in_bucket).drop("source_file")
         bucket_panels = panels.where(panel_bucket("material_id", buckets).isin(touched))
         ops = op_log.drop("source_file").join(bucket_panels.select("lot_id").distinct(), "lot_id", "left_semi")
-        feats = panel_features(panel_spine(f, bucket_panels), bucket_panels, lots, product_specs,
-                               operation_wait_times(ops, cutoff), panel_capability_pooled(f))
+        feats = features_of_stats(panel_file_stats(f), bucket_panels, lots, product_specs,
+                                  operation_wait_times(ops, cutoff))
         (feats.withColumn(BUCKET, panel_bucket("material_id", buckets))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(table))

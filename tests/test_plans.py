@@ -51,3 +51,11 @@ def test_file_parse_happens_once_per_query(spark):
 def test_first_pass_combines_map_side(spark):
     p = plan_of(process_log.first_pass_per_unit_job(spark, ROOT))
     assert "partial_min" in p
+
+
+def test_features_parse_files_once(spark):
+    from fabline.plans import features
+    df = features.panel_features_job(spark, ROOT)
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert final.count("MapInPandas") == 1
