@@ -143,3 +143,40 @@ def cast_and_scale(c: str | Column, factor: float = 1000.0) -> Column:
 def round_numeric(df: DataFrame) -> DataFrame:
     """Round every double column half to even at two decimals (see :func:`round2`)."""
     return df.withColumns({n: round2(n) for n, t in df.dtypes if t in ("double", "float")})
+
+
+# Zone-free arithmetic on zone-less timestamps: nothing here depends on the
+# session time zone, so results do not move across daylight-saving changes.
+def epoch() -> Column:
+    """1970-01-01 00:00 as a zone-less timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def micros_of(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", epoch(), col_of(ts))
+
+
+def from_micros(m: str | Column) -> Column:
+    """The zone-less timestamp ``m`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", col_of(m), epoch())
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The start of the hour of a zone-less timestamp."""
+    t = col_of(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def time_bucket(ts: str | Column, unit: str) -> Column:
+    """A monotone bucket of a zone-less timestamp: hour, day, week (Monday) or month."""
+    t = col_of(ts)
+    if unit == "hour":
+        return hour_start(t)
+    if unit == "day":
+        return F.to_date(t)
+    if unit == "week":
+        return monday_of(t)
+    if unit == "month":
+        return F.trunc(F.to_date(t), "MM")
+    raise ValueError(f"unknown bucket {unit!r}")

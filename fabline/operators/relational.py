@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabline.functions.columns import quote
+from fabline.functions.columns import quote, time_bucket
 
 # --- filters and projections -----------------------------------------------
 
@@ -227,7 +227,6 @@ def asof_prior(left: DataFrame, right: DataFrame, by: Sequence[str], left_ts: st
     through a small per-bucket window, so no key is ever scanned as one task.
     """
     by = list(by)
-    unit = {"day": "DAY", "hour": "HOUR", "week": "WEEK", "month": "MONTH"}[bucket]
     neg = [_numeric(right, c) for c in payload]
     rtype = _struct_type(right, right_ts, payload)
     ltype = "struct<" + ", ".join(f"{quote(n)}: {t}" for n, t in left.dtypes) + ">"
@@ -236,7 +235,7 @@ def asof_prior(left: DataFrame, right: DataFrame, by: Sequence[str], left_ts: st
                     for i, c in enumerate(payload)])
 
     def bucket_of(ts: str) -> Column:
-        return F.date_trunc(unit, F.col(quote(ts)).cast("timestamp"))
+        return time_bucket(F.col(quote(ts)), bucket)
 
     lside = left.select(*[F.col(quote(b)) for b in by], F.col(quote(left_ts)).alias("__t"),
                         F.lit(0).alias("__side"), F.struct(*[F.col(quote(c)) for c in left.columns]).alias("__l"),

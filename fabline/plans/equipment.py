@@ -107,7 +107,7 @@ def equipment_daily_utilization(process_log: DataFrame) -> DataFrame:
         Window.partitionBy("eqp_id", "day").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, 0)))
     islands = pieces.groupBy("eqp_id", "day", "island").agg(
         F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.when(F.col("starts_here"), 1)).alias("starts"))
-    micros = F.unix_micros(F.col("e").cast("timestamp")) - F.unix_micros(F.col("s").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("s"), F.col("e"))
     return (islands.groupBy("eqp_id", "day").agg((F.sum(micros) / 1e6).alias("busy_s"),
                                                  F.sum("starts").alias("passes"))
             .withColumn("utilization", F.col("busy_s") / 86400.0)
@@ -121,7 +121,7 @@ def equipment_sessions(process_log: DataFrame, gap_minutes: float = 30.0) -> Dat
          .select("eqp_id", "st_time", "end_time", strip_key("material_id").alias("material_id"))
          .withColumn("reach", F.coalesce("end_time", "st_time")))
     order = ["st_time", "reach", "material_id"]
-    bucket = F.date_trunc("DAY", F.col("st_time").cast("timestamp"))
+    bucket = day_of("st_time")
     p = bucketed_prefix(p, ["eqp_id"], order, "reach", "max", bucket, "prev_reach", inclusive=False)
     gap = F.expr(f"INTERVAL {int(gap_minutes * 60_000_000)} MICROSECOND")
     p = p.withColumn("new", F.when(F.col("prev_reach").isNull() | (F.col("st_time") > F.col("prev_reach") + gap), 1)
@@ -142,7 +142,7 @@ def concurrent_unit_passes(process_log: DataFrame) -> DataFrame:
         p.select("eqp_id", "unit_name", "k", F.col("end_time").alias("t"), F.lit(-1).alias("d")))
     # Ends sort before starts at the same instant: intervals are half-open.
     order = ["t", "d"]
-    bucket = F.date_trunc("DAY", F.col("t").cast("timestamp"))
+    bucket = day_of("t")
 
     def active_before_starts(by):
         s = bucketed_prefix(ev, by, order, "d", "sum", bucket, "active")

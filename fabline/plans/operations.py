@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fabline.functions.columns import CLOCK_TIME, entry_timestamp, seconds_between
+from fabline.functions.columns import CLOCK_TIME, entry_timestamp, from_micros, micros_of, seconds_between
 from fabline.operators.relational import asof_prior
 from fabline.plans.process_log import discover
 from fabline.sources.tables import Tables
@@ -118,14 +118,11 @@ def hold_durations(op_log: DataFrame) -> DataFrame:
     rel = e.where(F.col("kind") == "RLSE").select("lot_id", "op_no", F.col("t").alias("rel_t"))
     # Earliest release strictly after a hold = as-of match looking forward, done
     # backward on negated time.
-    nh = holds.withColumn("neg", F.unix_micros(F.col("hold_t").cast("timestamp")) * -1)
-    nr = rel.withColumn("neg", F.unix_micros(F.col("rel_t").cast("timestamp")) * -1)
-    nh = nh.withColumn("neg_t", F.timestamp_micros("neg").cast("timestamp_ntz"))
-    nr = nr.withColumn("neg_t", F.timestamp_micros("neg").cast("timestamp_ntz"))
+    nh = holds.withColumn("neg_t", from_micros(-micros_of("hold_t")))
+    nr = rel.withColumn("neg_t", from_micros(-micros_of("rel_t")))
     m = asof_prior(nh, nr.select("lot_id", "op_no", "neg_t"), ["lot_id", "op_no"], "neg_t", "neg_t",
                    bucket="month")
-    m = m.withColumn("rel_t", F.timestamp_micros(-F.unix_micros(F.col("match_ts").cast("timestamp")))
-                     .cast("timestamp_ntz"))
+    m = m.withColumn("rel_t", from_micros(-micros_of("match_ts")))
     return m.groupBy("lot_id", "op_no").agg(
         F.count("*").alias("holds"),
         F.count(F.when(F.col("match_ts").isNull(), 1)).alias("open_holds"),
