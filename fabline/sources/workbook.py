@@ -18,6 +18,7 @@ cannot hold are escaped as ``_xHHHH_``, as spreadsheet applications do.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import io
 import numbers
 import os
@@ -322,8 +323,12 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
     def write_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
         if order:
             pdf = pdf.sort_values(order, na_position="last", kind="mergesort")
-        name = "__".join("null" if k is None or (isinstance(k, float) and k != k) else re.sub(r"[^\w.-]", "_", str(k))
-                         for k in key)
+        readable = "__".join("null" if k is None or (isinstance(k, float) and k != k)
+                             else re.sub(r"[^\w.-]", "_", str(k)) for k in key)
+        # A digest of the exact key keeps names unique when two keys read alike.
+        digest = hashlib.sha1(repr(tuple(None if (isinstance(k, float) and k != k) else k for k in key))
+                              .encode("utf-8")).hexdigest()[:8]
+        name = f"{readable}__{digest}"
         os.makedirs(root.split(":", 1)[-1] if root.startswith("file:") else root, exist_ok=True)
         path = f"{root}/{name}.xlsx"
         local = path[5:] if path.startswith("file:") else path
