@@ -63,6 +63,16 @@ def measurement_file_status(files: DataFrame) -> DataFrame:
     return M.file_status(files)
 
 
+def measurement_daily_intake(files: DataFrame) -> DataFrame:
+    """Measurement-file intake per day of arrival (modification time): files
+    listed, files per status, and distance readings accepted, so that a run
+    of rejected or misnamed files is seen the day it lands."""
+    st = M.file_status(files, keep=["modification_time"]).withColumn("day", F.to_date("modification_time"))
+    per_status = [F.count(F.when(F.col("status") == s, 1)).alias(s) for s in M.STATUSES]
+    return st.groupBy("day").agg(F.count("*").alias("files"), *per_status,
+                                 F.coalesce(F.sum("n_readings"), F.lit(0)).alias("readings"))
+
+
 def panel_spine(files: DataFrame, panels: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Distinct panels with an accepted file, with their lot: the rows of every
     per-panel output."""
@@ -240,6 +250,10 @@ def measurement_file_status_job(spark: SparkSession, root: str) -> DataFrame:
     return measurement_file_status(Tables(spark, root).measurement_files)
 
 
+def measurement_daily_intake_job(spark: SparkSession, root: str) -> DataFrame:
+    return measurement_daily_intake(Tables(spark, root).measurement_files)
+
+
 def panel_spine_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return panel_spine(t.measurement_files, t.panels)

@@ -12,6 +12,7 @@ partial aggregate has reduced them to one buffer per file.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,7 +136,7 @@ def accepted_files(files: DataFrame) -> DataFrame:
     return decoded_files(files).where(F.col("status") == "accepted")
 
 
-def file_status(files: DataFrame) -> DataFrame:
+def file_status(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per listed file: ``path, material_id, status, n_readings``.
 
     The status is the first rule that applies: ignored_name, empty, no_bom,
@@ -144,14 +145,14 @@ def file_status(files: DataFrame) -> DataFrame:
     """
     named = is_measurement_name("path")
     rest = files.where(~candidate_filter()).select(
-        "path",
+        "path", *keep,
         F.when(named, key_from_path("path")).alias("material_id"),
         F.when(~named, F.lit("ignored_name"))
          .when(F.col("length") == 0, F.lit("empty"))
          .otherwise(F.lit("no_bom")).alias("status"),
         F.lit(None).cast("bigint").alias("n_readings"),
     )
-    return rest.unionByName(decoded_files(files).select("path", "material_id", "status", "n_readings"))
+    return rest.unionByName(decoded_files(files).select("path", *keep, "material_id", "status", "n_readings"))
 
 
 def lines(files: DataFrame) -> DataFrame:

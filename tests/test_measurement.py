@@ -112,3 +112,19 @@ def test_quantiles_within_allowed_rank_error(spark):
         for p, q in zip((0.1, 0.5, 0.9), ps):
             lo, hi = bisect.bisect_left(v, q), bisect.bisect_right(v, q)
             assert lo / n <= p + 0.01 + 1e-9 and hi / n >= p - 0.01 - 1e-9, (code, p, q)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_daily_intake(spark, folder):
+    from fabline.sources.measurement import STATUSES
+    root = _root(folder)
+    per_day = collections.defaultdict(lambda: collections.Counter())
+    for f in plain.load(root, "measurement_files"):
+        st, key, fields = plain.classify(f["path"], f["length"], f["content"])
+        d = f["modification_time"].date()
+        per_day[d]["files"] += 1
+        per_day[d][st] += 1
+        if st == "accepted":
+            per_day[d]["readings"] += len(plain.distances(fields))
+    want = [(d, c["files"], *[c[s] for s in STATUSES], c["readings"]) for d, c in per_day.items()]
+    assert_same_rows(rows_of_spark(C.measurement_daily_intake_job(spark, root)), want)
