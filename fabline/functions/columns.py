@@ -3,8 +3,6 @@ so they run inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,11 +118,6 @@ def day_of(ts: str | Column) -> Column:
     return F.to_date(col_of(ts))
 
 
-def drop_if_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    present = set(df.columns)
-    return df.drop(*[c for c in cols if c in present])
-
-
 def derive_output_name(path: str | Column, suffix: str = "_processed") -> Column:
     """Base name of a path with ``suffix`` inserted before the extension."""
     name = base_name(path)
