@@ -142,13 +142,27 @@ def distinct_keys(df: DataFrame, cols: Sequence[str], order_by: str | None = Non
     return df.groupBy(*cols).agg(F.min(order_by).alias(f"first_{order_by}"))
 
 
-def sort_by_key(df: DataFrame, cols: Sequence[str], position: str | None = "position") -> DataFrame:
-    """Ascending sort with NULLs last.  With ``position``, the rank is also a
-    column, so the order survives an unordered comparison."""
+def sort_by_key(df: DataFrame, cols: Sequence[str], position: str | None = "position",
+                partitions: int | None = None) -> DataFrame:
+    """Ascending sort with NULLs last.  With ``position``, the 1-based rank is
+    also a column, so the order survives an unordered comparison.
+
+    Positions are assigned without funnelling rows into one task: rows are
+    range-partitioned by the sort key, numbered inside each range, and offset
+    by the row counts of all earlier ranges (a table of one row per range).
+    """
     order = [F.asc_nulls_last(quote(c)) for c in cols]
     if position is None:
         return df.orderBy(*order)
-    return df.withColumn(position, F.row_number().over(Window.orderBy(*order))).orderBy(position)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    local = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
+    sizes = ranged.groupBy("__part").agg(F.count("*").alias("__n"))
+    offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(
+        Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = local.join(F.broadcast(offsets.select("__part", "__off")), "__part")
+    return (out.withColumn(position, (F.col("__off") + F.col("__rn")).cast("bigint"))
+            .drop("__part", "__rn", "__off").orderBy(position))
 
 
 def limit_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:

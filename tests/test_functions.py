@@ -105,3 +105,14 @@ def test_small_relational_operators(spark):
     lotv = spark.createDataFrame([(1, 10)], "ticket int, v int")
     assert sorted(tuple(r) for r in R.spread_to_panels(rows, lotv, ["ticket"]).collect()) == [(1, 10), (2, None)]
     assert R.filter_row_width(spark.createDataFrame([(["a", "b"],), (["a"],)], "fields array<string>")).count() == 1
+
+
+def test_sort_positions_are_consecutive_across_partitions(spark):
+    import random
+    rnd = random.Random(3)
+    rows = [(rnd.choice([None, *range(50)]), i) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, i int").repartition(7)
+    out = R.sort_by_key(df, ["k"], partitions=5).collect()
+    assert [r.position for r in out] == list(range(1, 501))
+    keys = [r.k for r in out]
+    assert keys == sorted(keys, key=lambda k: (k is None, k if k is not None else 0))
