@@ -9,12 +9,14 @@ from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_root
 from tests.plain import load
 
-ROOT = os.path.join(data_root(), "sf0.01")
+import pytest
 
+FOLDERS = ["sf0.01", "odd"]
 
-def _distinct_rows():
+
+def _distinct_rows(root):
     seen, out = set(), []
-    for r in load(ROOT, "process_log"):
+    for r in load(root, "process_log"):
         key = tuple((k, "nan" if isinstance(v, float) and v != v else v) for k, v in r.items())
         if key not in seen:
             seen.add(key)
@@ -22,10 +24,12 @@ def _distinct_rows():
     return out
 
 
-def test_sessions(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sessions(spark, folder):
+    root = os.path.join(data_root(), folder)
     gap = dt.timedelta(minutes=30)
     by_eqp = collections.defaultdict(list)
-    for r in _distinct_rows():
+    for r in _distinct_rows(root):
         if r["st_time"] is not None:
             by_eqp[r["eqp_id"]].append((r["st_time"], r["end_time"] or r["st_time"], r["material_id"].strip()))
     want = []
@@ -43,12 +47,14 @@ def test_sessions(spark):
             cur[3].add(k)
             reach = max(reach, end)
         want.append((eqp, cur[0], cur[1], cur[2], len(cur[3])))
-    assert_same_rows(rows_of_spark(E.equipment_sessions_job(spark, ROOT)), want)
+    assert_same_rows(rows_of_spark(E.equipment_sessions_job(spark, root)), want)
 
 
-def test_daily_utilization(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_daily_utilization(spark, folder):
+    root = os.path.join(data_root(), folder)
     per = collections.defaultdict(list)
-    for r in _distinct_rows():
+    for r in _distinct_rows(root):
         s, e = r["st_time"], r["end_time"]
         if s is not None and e is not None and e > s:
             per[r["eqp_id"]].append((s, e))
@@ -73,10 +79,11 @@ def test_daily_utilization(spark):
         starts = collections.Counter(s.date() for s, _ in iv)
         for d, b in busy.items():
             want.append((eqp, d, b, b / 86400, starts[d]))
-    assert_same_rows(rows_of_spark(E.equipment_daily_utilization_job(spark, ROOT)), want, rel=1e-9)
+    assert_same_rows(rows_of_spark(E.equipment_daily_utilization_job(spark, root)), want, rel=1e-9)
 
 
 def test_approx_distinct_within_allowed_error(spark):
+    ROOT = os.path.join(data_root(), "sf0.01")
     exact = collections.defaultdict(set)
     passes = collections.Counter()
     for r in load(ROOT, "process_log"):
