@@ -67,3 +67,49 @@ def test_classifier_scores_every_panel_and_beats_chance_floor(spark):
     majority = max(sum(r.verdict == "NG" for r in test), sum(r.verdict != "NG" for r in test)) / len(test)
     # Held-out accuracy is at least the majority-class rate minus noise.
     assert acc >= majority - 0.05
+
+
+def test_change_point_found_at_planted_shift():
+    # A made-up daily series with a level shift after day 12.
+    days = np.array([f"2024-01-{d:02d}" for d in range(1, 25)])
+    rng = np.random.default_rng(0)
+    means = np.r_[rng.normal(100, 0.5, 12), rng.normal(106, 0.5, 12)]
+    found = AN._segment(days, means, 3, 4.0, 3)
+    assert found and found[0][0] == "2024-01-13"
+
+
+def test_changepoints_and_anomalies_on_a_made_up_log(spark):
+    import datetime as dt
+    from tests.test_fixtures import LOG_SCHEMA
+    rows = []
+    for d in range(1, 25):
+        for h in range(6):
+            t = dt.datetime(2024, 1, d, h)
+            temp = (100.0 if d <= 12 else 106.0) + 0.1 * ((d * 7 + h) % 5)
+            if d == 20 and h == 3:
+                temp = 160.0  # one made-up outlier pass
+            rows.append((f"P{d:02d}{h}", "C99", "U", 1, t, t, t, "EQ1", None, None, None, None, None, None, None,
+                         None, temp, None, None, None, None, None, None, None, None, None))
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    cps = AN.parameter_changepoints(log).where("parameter = 'temp_c'").orderBy("order").collect()
+    assert cps and str(cps[0].day) == "2024-01-13"
+    top = AN.process_anomaly_scores(log).orderBy(F.desc("score")).first()
+    assert top.material_id == "P203" and top.top_parameter == "temp_c"
+
+
+def test_bootstrap_is_deterministic_and_brackets_the_estimate(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    from fabline.plans.capability import lot_cpk_bootstrap_interval
+    a = {r.lot_id: tuple(r) for r in lot_cpk_bootstrap_interval(t.measurement_files, t.panels).collect()}
+    b = {r.lot_id: tuple(r) for r in lot_cpk_bootstrap_interval(t.measurement_files, t.panels).collect()}
+    assert a == b
+    inside = [lo <= cpk <= hi for _, _, cpk, lo, hi, _ in a.values() if cpk is not None and lo is not None]
+    assert inside and sum(inside) >= 0.9 * len(inside)
+
+
+def test_clusters_cover_every_panel(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    long = all_process_values_long(first_pass_per_unit(clean_log(t)), panel_spine(t.measurement_files, t.panels))
+    out = AN.panel_clustering(long, k=4).collect()
+    assert len(out) == long.select("material_id").distinct().count()
+    assert {r.cluster for r in out} <= {0, 1, 2, 3} and all(r.distance >= 0 for r in out)
