@@ -479,3 +479,15 @@ SELECT p.material_id, p.lot_id,
                  WHERE l.process_code NOT IN (SELECT process_code FROM h WHERE h.material_id = p.material_id)),
                 []) AS missing
 FROM panels p"""
+
+ROUTE_ORDER_DEVIATIONS_SQL = "WITH" + CLEAN_SQL_CTE + """,
+f AS (SELECT c.material_id, c.process_code, min(c.st_time) AS first, any_value(l.route_seq) AS route_seq
+      FROM clean c JOIN process_labels l ON l.process_code = c.process_code
+      WHERE c.st_time IS NOT NULL GROUP BY c.material_id, c.process_code),
+o AS (SELECT *, row_number() OVER w AS rn,
+             max(route_seq) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM f WINDOW w AS (PARTITION BY material_id ORDER BY first, process_code)),
+inv AS (SELECT material_id, min(rn) AS first_rn FROM o WHERE prev_max > route_seq GROUP BY material_id)
+SELECT o.material_id, list(o.process_code ORDER BY o.rn) AS route,
+       any_value(CASE WHEN o.rn = inv.first_rn THEN o.process_code END) AS first_inversion
+FROM o JOIN inv USING (material_id) GROUP BY o.material_id"""
