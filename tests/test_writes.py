@@ -54,3 +54,16 @@ def test_validation_split_is_complete(spark):
     rej = O.op_log_validation(t.op_log, t.lots)
     assert acc.count() + rej.count() == t.op_log.count()
     assert acc.where(F.col("entry_ts").isNull()).count() == 0
+
+
+def test_lot_waits_wide_matches_long_waits(spark):
+    t = Tables(spark, ROOT)
+    long = {(r.lot_id, r.op_no): r.wait_s for r in O.operation_wait_times(t.op_log).collect()}
+    wide = O.lot_waits_wide(t.op_log)
+    ops = sorted({op for _, op in long})
+    assert wide.columns == ["lot_id", *[f"wait_{o}" for o in ops]]
+    rows = wide.collect()
+    assert len(rows) == len({lot for lot, _ in long})
+    for r in rows:
+        for o in ops:
+            assert r[f"wait_{o}"] == long.get((r.lot_id, o))
