@@ -117,12 +117,15 @@ def decoded_files(files: DataFrame) -> DataFrame:
     """Parse every candidate file (measurement name, non-empty, with a
     byte-order mark) once, in a ``mapInPandas`` step on the executors.
 
-    Returns the listing columns without ``content``, plus ``material_id``,
+    Returns ``path`` and ``modification_time`` (only these and ``content``
+    cross into Python), plus ``material_id``,
     ``status``, ``sep``, ``fields`` (one array of fields per line, accepted
     files only), ``n_readings`` and ``distances`` (unscaled readings).  Parsing is opaque to the optimizer, so
     each file is decoded exactly once however many outputs use it.
     """
     cand = files.where(candidate_filter())
+    passed = ["path", *[c for c in ("modification_time",) if c in files.columns], "content"]
+    cand = cand.select(*passed)
     keep = [f for f in cand.schema.fields if f.name != "content"]
     schema = StructType(keep + [
         StructField("status", StringType()), StructField("sep", StringType()),
