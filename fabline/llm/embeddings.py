@@ -28,9 +28,9 @@ from fabline.session import materialize
 
 #: Vectors of a block.
 BLOCK = 4096
-#: Radii of the levels: from all unit vectors down to groups that are compared one by one.
-RADII = [2.0, 1.0, 0.5, 0.25, 0.125, 0.0625]
-#: Rounding room of bounds; pairs within it are compared one by one.
+#: Radii of the levels: halved from the whole unit sphere on, then single vectors.
+RADII = [2.0, 1.0, 0.5, 0.25, 0.125, 0.0]
+#: Rounding room of bounds; only single vectors are compared at the threshold itself.
 ROOM = 1e-7
 
 
@@ -48,6 +48,8 @@ class CoverTree:
 
 def cover(x: np.ndarray, radius: float) -> np.ndarray:
     """Centre of each vector: centres are vectors with no earlier centre within ``radius``."""
+    if radius == 0:
+        return np.arange(len(x))
     own = np.full(len(x), -1)
     centres: list[int] = []
     for at in range(0, len(x), 256):
@@ -74,7 +76,7 @@ def cover_tree(x: np.ndarray) -> CoverTree:
     for depth, radius in enumerate(RADII):
         nodes, next_parts = [], []
         for first, end in parts:
-            inside = order[first:end]
+            inside = order[first:end].copy()
             own = cover(x[inside], radius) if depth and end - first > 1 else np.zeros(end - first, int)
             by = np.argsort(own, kind="stable")
             order[first:end] = inside[by]
@@ -93,6 +95,13 @@ def cover_tree(x: np.ndarray) -> CoverTree:
     return CoverTree(order, x[order], levels)
 
 
+def _children(below: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of the next level under some nodes, and which of these each belongs to."""
+    a, b = np.searchsorted(below[:, 0], firsts), np.searchsorted(below[:, 0], ends)
+    up = np.repeat(np.arange(len(a)), b - a)
+    return np.arange(len(up)) - np.repeat(np.cumsum(b - a) - (b - a), b - a) + a[up], up
+
+
 def join_trees(a: CoverTree, b: CoverTree, cosine: float, same: bool, weight_a: np.ndarray, weight_b: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weighted links of the vectors of ``a`` and of ``b``, and components over both (``b`` after ``a``).
@@ -104,36 +113,36 @@ def join_trees(a: CoverTree, b: CoverTree, cosine: float, same: bool, weight_a:
     links = np.zeros(len(a.x)), np.zeros(len(b.x))
     shift = 0 if same else len(a.x)
     forest = Forest(len(a.x) + (0 if same else len(b.x)))
-    pairs, last = [(0, 1, 0, 1)], len(RADII) - 1     # ranges of nodes of both trees whose pairs are open
+    sums_a, sums_b = (np.concatenate([[0], np.cumsum(w)]) for w in (weight_a, weight_b))
+    rows, cols, open_ = np.zeros(1, int), np.zeros(1, int), np.ones((1, 1), bool)
     for depth in range(len(RADII)):
-        na, nb = a.nodes[depth], b.nodes[depth]
-        open_ = []
-        for a0, a1, b0, b1 in pairs:
-            one, two = na[a0:a1], nb[b0:b1]
-            apart = np.sqrt(np.maximum(0, 2 - 2 * (a.x[one[:, 2].astype(int)] @ b.x[two[:, 2].astype(int)].T)))
-            reach = one[:, 3][:, None] + two[:, 3]
-            for i, j in zip(*np.nonzero(apart <= far + reach + ROOM)):
-                (p, q), (r, s) = one[i, :2].astype(int), two[j, :2].astype(int)
-                if apart[i, j] + reach[i, j] < far - ROOM:
-                    links[0][p:q] += weight_b[r:s].sum()
-                    links[1][r:s] += 0 if same else weight_a[p:q].sum()
-                    for v in range(p, q):
-                        forest.join(v, shift + r)
-                    for v in range(r, s):
-                        forest.join(p, shift + v)
-                elif depth == last or (q - p) * (s - r) <= 256:
-                    near = a.x[p:q] @ b.x[r:s].T >= cosine
-                    links[0][p:q] += near @ weight_b[r:s]
-                    links[1][r:s] += 0 if same else weight_a[p:q] @ near
-                    for v, w in zip(*np.nonzero(near)):
-                        forest.join(p + v, shift + r + w)
-                else:
-                    open_.append((p, q, r, s))
-        if not open_:
+        one, two = a.nodes[depth][rows], b.nodes[depth][cols]
+        (p, q, at), (r, s, to) = one[:, :3].T.astype(int), two[:, :3].T.astype(int)
+        dots = a.x[at] @ b.x[to].T
+        apart = np.sqrt(np.maximum(0, 2 - 2 * dots))
+        reach = one[:, 3][:, None] + two[:, 3]
+        single = reach == 0
+        near = open_ & np.where(single, dots >= cosine, apart + reach < far - ROOM)
+        for i in np.flatnonzero(near.any(1)):        # all vectors of both nodes are linked
+            hit = np.flatnonzero(near[i])
+            links[0][p[i]:q[i]] += (sums_b[s[hit]] - sums_b[r[hit]]).sum()
+            for v in range(p[i], q[i]):
+                forest.join(v, shift + r[hit[0]])
+            for v in np.unique(forest.up[shift + r[hit]]):
+                forest.join(p[i], v)
+        for j in np.flatnonzero(near.any(0)):
+            hit = np.flatnonzero(near[:, j])
+            if not same:
+                links[1][r[j]:s[j]] += (sums_a[q[hit]] - sums_a[p[hit]]).sum()
+            for v in range(r[j], s[j]):
+                forest.join(p[hit[0]], shift + v)
+        open_ &= ~near & ~single & (apart <= far + reach + ROOM)
+        if not open_.any():
             break
-        below_a, below_b = a.nodes[depth + 1][:, 0], b.nodes[depth + 1][:, 0]
-        p, q, r, s = np.array(open_).T
-        pairs = list(zip(*(np.searchsorted(below, v) for below, v in ((below_a, p), (below_a, q), (below_b, r), (below_b, s)))))
+        keep_a, keep_b = np.flatnonzero(open_.any(1)), np.flatnonzero(open_.any(0))
+        rows, up_a = _children(a.nodes[depth + 1], p[keep_a], q[keep_a])
+        cols, up_b = _children(b.nodes[depth + 1], r[keep_b], s[keep_b])
+        open_ = open_[np.ix_(keep_a[up_a], keep_b[up_b])]
     if same:
         links[0][:] -= weight_a                      # every vector met itself
     return links[0], links[1], forest.roots()
