@@ -261,3 +261,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     component = F.coalesce("component", "doc_id")
     return (signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, and one row of each document.
+
+    Rows without a doc_id cannot be told apart and all stay.
+    """
+    kept = near_duplicates(docs.select("doc_id", "text"), n, threshold).where("kept").select("doc_id").distinct()
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    known = (docs.join(kept, docs["doc_id"].cast("long") == kept["doc_id"], "left_semi").groupBy("doc_id")
+             .agg(F.min_by(row, F.xxhash64("text")).alias("row")).select("row.*"))
+    return known.unionByName(docs.where("doc_id is null"))

@@ -176,16 +176,30 @@ def score_rows(rows: DataFrame, model: QualityModel | None) -> DataFrame:
     return rows.select(row, "x").mapInArrow(run, f"row {kind}, score double").select("row.*", "score")
 
 
+def train_on_labels(rows: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Model from ``rows`` (doc_id, x) that have a label.
+
+    Several labels of a document count by their mean; null ones are left out.
+    """
+    marks = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.round(F.avg("quality")).alias("y"))
+    return train(rows.join(marks, "doc_id").select("x", "y"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: int = 1, folds: int = 3) -> DataFrame:
     """Quality score of every document: doc_id, held_out, score (0 to 1), predicted.
 
-    Labels are learned only from documents outside the held-out fold.  Several
-    labels of a document count by their mean; null ones are left out.  Null and
+    Labels are learned only from documents outside the held-out fold.  Null and
     empty texts get the score that their statistics (all 0) have.  Repeated rows are
     scored each; columns other than doc_id and text are ignored.
     """
-    out = F.coalesce(fold("doc_id", folds) == held_out, F.lit(False))
-    rows = materialize(with_statistics(docs.select("doc_id", "text"), ["doc_id"]).withColumn("held_out", out), "quality-statistics")
-    marks = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.round(F.avg("quality")).alias("y"))
-    model = train(rows.where(~F.col("held_out")).join(marks, "doc_id").select("x", "y"))
+    out = fold("doc_id", folds) == held_out
+    rows = materialize(with_statistics(docs, ["doc_id"]).withColumn("held_out", out), "quality-statistics")
+    model = train_on_labels(rows.where(~F.col("held_out")), labels)
     return score_rows(rows, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose score reaches ``least``; learns from all that are labelled."""
+    model = train_on_labels(materialize(with_statistics(docs, ["doc_id"]), "quality-statistics"), labels)
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    return score_rows(with_statistics(row, ["row"]), model).where(F.col("score") >= least).select("row.*")

@@ -104,24 +104,34 @@ def group_limits(measured: DataFrame, least_group: int = LEAST_GROUP) -> DataFra
     return wide.select("s.lang", "s.source", *limits)
 
 
-def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
-    """Counts, measures and verdict of every document: doc_id, counts, base_failed, kept.
+def judge(docs: DataFrame, keep: list[str], least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
+    """Verdict on every document: ``row`` (a struct of the ``keep`` columns), counts, base_failed, kept, measures.
 
     ``base_failed`` holds for fewer than ``least_words`` words or more than
     ``most_repeated`` of them in repeated phrases.  ``kept`` is false for those and
     for documents beyond a limit of their group.  Null languages and sources are
     groups like any other; repeated rows are judged each; other columns, also such
-    with the names of counts, are ignored.
+    with the names of counts, do no harm.
     """
-    counted = materialize(measures(text_counts(docs.select("doc_id", "lang", "source", "text")).drop("text")), "quality-counts")
+    row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
+    counted = measures(text_counts(docs.select(row, "lang", "source", "text")).drop("text"))
     base = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    counted = counted.withColumn("base_failed", base)
+    counted = materialize(counted.withColumn("base_failed", base), "quality-counts")
     limits = group_limits(counted.where(~F.col("base_failed")))
     c, g = counted.alias("c"), limits.alias("g")
     usual = F.lit(True)
     for m in LIMITS:
         usual &= F.col(f"c.{m}").between(F.col(f"g.{m}_low"), F.col(f"g.{m}_high"))
     return (c.join(g, F.col("c.lang").eqNullSafe(F.col("g.lang")) & F.col("c.source").eqNullSafe(F.col("g.source")), "left")
-            .select("c.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"),
-                    *[F.col(f"c.{m}") for m in LIMITS]))
+            .select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~F.col("base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"), *LIMITS))
+
+
+def rule_report(docs: DataFrame) -> DataFrame:
+    """Counts, measures and verdict of every document by doc_id."""
+    return judge(docs, ["doc_id"]).select("row.doc_id", "*").drop("row")
+
+
+def keep_usual(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the rules."""
+    return judge(docs, docs.columns).where("kept").select("row.*")
