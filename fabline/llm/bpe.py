@@ -19,6 +19,7 @@ can be decoded back to its place in the text.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -166,7 +167,8 @@ class SliceCache(dict):
     def __missing__(self, text: str) -> bytes:
         if len(self) >= CACHE_SLICES:
             self.clear()
-        ids = np.array(self.encode(text), "<u4").tobytes()
+        ids = self.encode(text)
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(text) < 64:
             self[text] = ids
         return ids

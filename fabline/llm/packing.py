@@ -19,16 +19,19 @@ by block, island and epoch: a task that runs again gives the same answer.
 
 from __future__ import annotations
 
+import json
 import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from fabline.llm.bpe import Encoder, ship_file
 from fabline.llm.texts import arrow_texts
@@ -42,21 +45,34 @@ GENERATIONS = 6
 POPULATION = 4
 
 
-def byte_symbols() -> dict[int, str]:
+def byte_symbols() -> dict[str, int]:
     """How byte-level vocabularies write bytes: printable ones as themselves, others from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def slice_encoder(tokenizer):
+    """Function from one slice of text to its ids by ``tokenizer``, a byte-level BPE.
+
+    Where ids ascend in the order of merges, as in most vocabularies, they are also
+    ranks, and the faster merging of tiktoken gives the same ids.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    vocabulary, merges = model["vocab"], model["merges"]
+    merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in merges]
+    if merged != sorted(set(merged)):
+        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    symbols = byte_symbols()
+    ranks = {bytes(symbols[c] for c in token): i for token, i in vocabulary.items() if set(token) <= symbols.keys()}
+    return tiktoken.Encoding("slices", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def text_encoder(path: str):
     """Function from texts to the ids that the tokenizer file gives them, as little-endian 32-bit integers."""
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(path)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    symbols, model = byte_symbols(), tokenizer.model
-    encode = Encoder(lambda s: [t.id for t in model.tokenize("".join(map(symbols.get, s.encode("utf-8", "replace"))))])
+    encode = Encoder(slice_encoder(tokenizer))
 
     def run(texts: list[str]) -> Iterator[bytes]:
         for text, (parts, _) in zip(texts, encode(texts)):
