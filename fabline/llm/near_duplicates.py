@@ -230,7 +230,8 @@ def confirmed_links(docs: DataFrame, members: DataFrame, n: int, threshold: floa
         linked = roots != np.arange(len(roots))
         return pa.table({"a": ids[order][linked], "b": ids[order][roots[linked]]})
 
-    sets = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(dealt, "doc_id")
+    sets = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .join(dealt.hint("merge"), "doc_id")     # members grow with the corpus: never broadcast
             .select(F.struct("doc_id", "tasks").alias("row"), "text")
             .mapInArrow(to_sets, "row struct<doc_id:long,tasks:array<string>>, grams array<long>"))
     return (sets.select(F.explode("row.tasks").alias("task"), "row.doc_id", "grams")
