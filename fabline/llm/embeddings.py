@@ -119,9 +119,9 @@ def join_trees(a: CoverTree, b: CoverTree, cosine: float, same: bool, weight_a:
         one, two = a.nodes[depth][rows], b.nodes[depth][cols]
         (p, q, at), (r, s, to) = one[:, :3].T.astype(int), two[:, :3].T.astype(int)
         dots = a.x[at] @ b.x[to].T
-        apart = np.sqrt(np.maximum(0, 2 - 2 * dots))
         reach = one[:, 3][:, None] + two[:, 3]
         single = reach == 0
+        apart = np.sqrt(np.maximum(0, 2 - 2 * dots))
         near = open_ & np.where(single, dots >= cosine, apart + reach < far - ROOM)
         for i in np.flatnonzero(near.any(1)):        # all vectors of both nodes are linked
             hit = np.flatnonzero(near[i])
@@ -148,6 +148,12 @@ def join_trees(a: CoverTree, b: CoverTree, cosine: float, same: bool, weight_a:
     return links[0], links[1], forest.roots()
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    """Rows in double precision at length 1, whatever their size."""
+    x = x / np.abs(x).max(1, keepdims=True).astype(float)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Links of every vector: vec_id, n_links, component_id, kept.
 
@@ -162,28 +168,44 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
     classes = materialize(rows.where("x is not null").groupBy("x").agg(F.min("vec_id").alias("first"), F.count("*").alias("n"))
                           .withColumn("size", F.size("x")).withColumn("id", F.monotonically_increasing_id()), "vector-classes")
     sizes = classes.groupBy("size").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocks = materialize(classes.join(sizes, "size")
-                         .groupBy("size", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
-                         .agg(F.collect_list(F.struct("id", "n", "x")).alias("rows")), "vector-blocks")
+    dealt = (classes.join(sizes, "size")
+             .groupBy("size", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
+             .agg(F.collect_list(F.struct("id", "n", "x")).alias("rows")))
+    single = vectors.schema[vector].dataType.elementType.simpleString() == "float"
+    made = f"rows struct<id:array<long>,n:array<long>,x:array<{'float' if single else 'double'}>,nodes:array<array<double>>>"
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, weights, x = batch.column(3)[i].values.flatten()
+                x = x.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+                tree = cover_tree(unit(x))
+                row = {"id": ids.to_numpy()[tree.order], "n": weights.to_numpy()[tree.order],
+                       "x": x[tree.order].ravel(), "nodes": [n.ravel() for n in tree.nodes]}
+                yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(i, 1) for k in range(3)), pa.array([row], type=tree_type)],
+                                                 ["size", "blocks", "block", "rows"])
+
+    tree_type = pa.struct({"id": pa.list_(pa.int64()), "n": pa.list_(pa.int64()), "x": pa.list_(pa.float32() if single else pa.float64()),
+                           "nodes": pa.list_(pa.list_(pa.float64()))})
+    blocks = materialize(dealt.mapInArrow(plant, f"size int, blocks int, block int, {made}"), "vector-blocks")
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
     one = blocks.select("size", "block", F.col("rows").alias("one"), partner).where("partner >= block")
     two = blocks.select("size", F.col("block").alias("partner"), F.col("rows").alias("two"))
     pairs = one.join(two, ["size", "partner"])
     tasks = max(1, blocks.agg(F.sum(F.col("blocks") + 1) / 2).first()[0] or 1)
 
-    def tree(rows: pa.StructArray) -> tuple[CoverTree, np.ndarray, np.ndarray]:
-        ids, weights, x = rows.flatten()
-        x = x.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(ids), -1)
-        x /= np.abs(x).max(1, keepdims=True)
-        made = cover_tree(x / np.linalg.norm(x, axis=1, keepdims=True))
-        return made, ids.to_numpy()[made.order], weights.to_numpy()[made.order].astype(float)
+    def tree(row: pa.StructScalar) -> tuple[CoverTree, np.ndarray, np.ndarray]:
+        ids, weights, x, nodes = (row[k].values for k in ("id", "n", "x", "nodes"))
+        x = unit(x.to_numpy(zero_copy_only=False).reshape(len(ids), -1))
+        nodes = [n.values.to_numpy(zero_copy_only=False).reshape(-1, 4) for n in nodes]
+        return CoverTree(np.arange(len(ids)), x, nodes), ids.to_numpy(), weights.to_numpy().astype(float)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 same = batch.column(0)[i].as_py() == batch.column(1)[i].as_py()
-                a, ids, wa = tree(batch.column(2)[i].values)
-                b, ids_b, wb = (a, ids, wa) if same else tree(batch.column(3)[i].values)
+                a, ids, wa = tree(batch.column(2)[i])
+                b, ids_b, wb = (a, ids, wa) if same else tree(batch.column(3)[i])
                 la, lb, roots = join_trees(a, b, cosine, same, wa, wb)
                 links = la if same else np.concatenate([la, lb])
                 ids = ids if same else np.concatenate([ids, ids_b])
