@@ -114,15 +114,26 @@ def join_trees(a: CoverTree, b: CoverTree, cosine: float, same: bool, weight_a:
     shift = 0 if same else len(a.x)
     forest = Forest(len(a.x) + (0 if same else len(b.x)))
     sums_a, sums_b = (np.concatenate([[0], np.cumsum(w)]) for w in (weight_a, weight_b))
-    rows, cols, open_ = np.zeros(1, int), np.zeros(1, int), np.ones((1, 1), bool)
-    for depth in range(len(RADII)):
+    work = [(0, np.zeros(1, int), np.zeros(1, int), np.ones((1, 1), bool))]
+    while work:
+        depth, rows, cols, open_ = work.pop()
         one, two = a.nodes[depth][rows], b.nodes[depth][cols]
         (p, q, at), (r, s, to) = one[:, :3].T.astype(int), two[:, :3].T.astype(int)
         dots = a.x[at] @ b.x[to].T
-        reach = one[:, 3][:, None] + two[:, 3]
-        single = reach == 0
-        apart = np.sqrt(np.maximum(0, 2 - 2 * dots))
-        near = open_ & np.where(single, dots >= cosine, apart + reach < far - ROOM)
+        near = (dots >= cosine) & open_              # right where both nodes are single vectors
+        wide_a, wide_b = one[:, 3] > 0, two[:, 3] > 0
+        for i, j in ((np.flatnonzero(wide_a), np.arange(len(cols))), (np.flatnonzero(~wide_a), np.flatnonzero(wide_b))):
+            if not len(i) or not len(j):
+                continue
+            part = np.ix_(i, j)
+            apart, reach = np.sqrt(np.maximum(0, 2 - 2 * dots[part])), one[i, 3][:, None] + two[j, 3]
+            near[part] = open_[part] & (apart + reach < far - ROOM)
+            left = open_[part] & ~near[part] & (apart <= far + reach + ROOM)
+            i, j, left = i[left.any(1)], j[left.any(0)], left[np.ix_(left.any(1), left.any(0))]
+            if len(i):
+                below, up_a = _children(a.nodes[depth + 1], p[i], q[i])
+                beside, up_b = _children(b.nodes[depth + 1], r[j], s[j])
+                work.append((depth + 1, below, beside, left[np.ix_(up_a, up_b)]))
         for i in np.flatnonzero(near.any(1)):        # all vectors of both nodes are linked
             hit = np.flatnonzero(near[i])
             links[0][p[i]:q[i]] += (sums_b[s[hit]] - sums_b[r[hit]]).sum()
@@ -136,13 +147,6 @@ def join_trees(a: CoverTree, b: CoverTree, cosine: float, same: bool, weight_a:
                 links[1][r[j]:s[j]] += (sums_a[q[hit]] - sums_a[p[hit]]).sum()
             for v in range(r[j], s[j]):
                 forest.join(p[hit[0]], shift + v)
-        open_ &= ~near & ~single & (apart <= far + reach + ROOM)
-        if not open_.any():
-            break
-        keep_a, keep_b = np.flatnonzero(open_.any(1)), np.flatnonzero(open_.any(0))
-        rows, up_a = _children(a.nodes[depth + 1], p[keep_a], q[keep_a])
-        cols, up_b = _children(b.nodes[depth + 1], r[keep_b], s[keep_b])
-        open_ = open_[np.ix_(keep_a[up_a], keep_b[up_b])]
     if same:
         links[0][:] -= weight_a                      # every vector met itself
     return links[0], links[1], forest.roots()
