@@ -3,6 +3,8 @@ so they run inside whole-stage code generation."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ EDGE_SPACE = r"(?U)^\s+|\s+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Entry times of the operation log: H:mm:ss or HH:mm:ss with hour 0-23.
-CLOCK_TIME = r"^([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TIME = r"^([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Bookkeeping columns of the equipment log that carry no process meaning.
 BOOKKEEPING_COLUMNS = ("unit_num", "parts_num", "recipe_code", "pn", "jn", "openo", "lotno", "lot_num")
@@ -31,6 +33,13 @@ def col_of(c: str | Column) -> Column:
     return F.col(quote(c)) if isinstance(c, str) else c
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values, nulls and NaN included, times to the microsecond."""
+    how = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+           "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(quote(c)) for c in columns]), how), 256)
+
+
 def quote(name: str) -> str:
     """Backtick a column name so dots and other symbols are taken literally."""
     return "`" + name.replace("`", "``") + "`"

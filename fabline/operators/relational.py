@@ -15,6 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabline.session import materialize
 from fabline.functions.columns import quote, time_bucket
 
 # --- filters and projections -----------------------------------------------
@@ -155,14 +156,14 @@ def sort_by_key(df: DataFrame, cols: Sequence[str], position: str | None = "posi
     if position is None:
         return df.orderBy(*order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    # Stored once: range limits come from a sample, and a second run could draw others.
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()), "sorted-ranges")
     local = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
     sizes = ranged.groupBy("__part").agg(F.count("*").alias("__n"))
     offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(
         Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     out = local.join(F.broadcast(offsets.select("__part", "__off")), "__part")
-    return (out.withColumn(position, (F.col("__off") + F.col("__rn")).cast("bigint"))
-            .drop("__part", "__rn", "__off").orderBy(position))
+    return out.withColumn(position, (F.col("__off") + F.col("__rn")).cast("bigint")).drop("__part", "__rn", "__off")
 
 
 def limit_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
@@ -179,16 +180,6 @@ def union_by_name(*dfs: DataFrame) -> DataFrame:
 # --- joins -------------------------------------------------------------------
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a dimension table only after checking that it is small.
-
-    The check counts at most ``max_rows + 1`` rows; beyond the bound the plain
-    DataFrame is returned and the planner picks a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def semi_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str] | str) -> DataFrame:
     return df.join(keys, on, "left_semi")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from fabline.functions.columns import PROCESS_VALUES
+from fabline.functions.columns import PROCESS_VALUES, row_digest
 from fabline.plans.capability import panel_capability_pooled, panel_spine
 from fabline.plans.equipment import distinct_log, parameter_daily_drift
 from fabline.plans.features import lot_attributes
@@ -104,14 +104,12 @@ def distance_mean_regression(values_long: DataFrame, pooled: DataFrame, coverage
     return spark.createDataFrame(rows, schema)
 
 
-def _panel_matrix(values_long: DataFrame, min_share: float = 0.5) -> tuple[DataFrame, list[str]]:
-    """Standardized first-pass vectors of all panels over the features present
-    for at least ``min_share`` of panels; gaps sit at the feature mean."""
+def _panel_matrix(values_long: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Standardized first-pass vectors of all panels over every feature; gaps
+    sit at the feature mean."""
     long = feature_long(values_long)
-    n = long.select("material_id").distinct().count()
-    cover = long.groupBy("feature").agg(F.countDistinct("material_id").alias("c"))
-    feats = sorted(r[0] for r in cover.where(F.col("c") >= min_share * max(n, 1)).select("feature").collect())
-    return standardized_vectors(long.where(F.col("feature").isin(feats)), feats, complete=False)
+    feats = sorted(r[0] for r in long.select("feature").distinct().collect())
+    return standardized_vectors(long, feats, complete=False)
 
 
 def verdict_classifier(values_long: DataFrame, inspections: DataFrame, panels: DataFrame, lots: DataFrame,
@@ -134,7 +132,7 @@ def verdict_classifier(values_long: DataFrame, inspections: DataFrame, panels: D
     d = d.withColumn("split", F.when(F.col("label").isNull(), "score").when(u < test_share, "test")
                      .otherwise("train"))
     vec = VectorAssembler(inputCols=["features", "a0", "a1"], outputCol="all_features").transform(d)
-    model = LogisticRegression(featuresCol="all_features", labelCol="label", regParam=0.01, maxIter=50).fit(
+    model = LogisticRegression(featuresCol="all_features", labelCol="label", regParam=0.1, maxIter=50).fit(
         vec.where(F.col("split") == "train"))
     scored = model.transform(vec)
     return scored.select("material_id", "verdict", "split",
@@ -161,13 +159,13 @@ _CP_SCHEMA = StructType([StructField("eqp_id", StringType()), StructField("param
                          StructField("order", LongType())])
 
 
-def _segment(days: np.ndarray, means: np.ndarray, min_seg: int, threshold: float, max_changes: int):
+def _segment(days: np.ndarray, means: np.ndarray, min_seg: int, threshold: float):
     """Binary segmentation of one daily-mean series: repeatedly split the
     segment with the strongest mean shift (a t-like statistic) while it
     exceeds ``threshold``."""
     found = []
     segments = [(0, len(means))]
-    while segments and len(found) < max_changes:
+    while segments:
         best = None
         for a, b in segments:
             x = means[a:b]
@@ -191,8 +189,7 @@ def _segment(days: np.ndarray, means: np.ndarray, min_seg: int, threshold: float
     return found
 
 
-def parameter_changepoints(process_log: DataFrame, min_seg: int = 3, threshold: float = 4.0,
-                           max_changes: int = 3) -> DataFrame:
+def parameter_changepoints(process_log: DataFrame, min_seg: int = 3, threshold: float = 4.0) -> DataFrame:
     """Days where a machine's daily mean of a process value shifts, found by
     binary segmentation of each (machine, parameter) series of daily means.
 
@@ -204,7 +201,7 @@ def parameter_changepoints(process_log: DataFrame, min_seg: int = 3, threshold:
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
-        found = _segment(pdf["day"].to_numpy(), pdf["mean"].to_numpy(dtype=float), min_seg, threshold, max_changes)
+        found = _segment(pdf["day"].to_numpy(), pdf["mean"].to_numpy(dtype=float), min_seg, threshold)
         rows = [(pdf["eqp_id"].iloc[0], pdf["parameter"].iloc[0], d, b, a, s, i + 1)
                 for i, (d, b, a, s) in enumerate(found)]
         return pd.DataFrame(rows, columns=[f.name for f in _CP_SCHEMA.fields])
@@ -216,13 +213,13 @@ def parameter_changepoints(process_log: DataFrame, min_seg: int = 3, threshold:
 def process_anomaly_scores(process_log: DataFrame) -> DataFrame:
     """Per distinct pass, the root mean square of its values' z-scores against
     the (machine, unit, parameter) distribution, and its most unusual value."""
-    d = distinct_log(process_log).withColumn("pass_id", F.sha2(F.to_json(F.struct(*process_log.columns),
-                                                                         {"ignoreNullFields": "false"}), 256))
+    d = distinct_log(process_log).withColumn("pass_id", row_digest(process_log.columns))
     ids = ["pass_id", "material_id", "process_code", "eqp_id", "unit_name", "st_time"]
     long = (d.select(*ids, *PROCESS_VALUES).unpivot(ids, list(PROCESS_VALUES), "parameter", "value")
             .where(F.col("value").isNotNull()))
-    stats = long.groupBy("eqp_id", "unit_name", "parameter").agg(
-        F.avg("value").alias("mu"), F.stddev_samp("value").alias("sd"))
+    # Stored first, so the planner sees how few rows the statistics have and need not shuffle by machine.
+    stats = materialize(long.groupBy("eqp_id", "unit_name", "parameter").agg(
+        F.avg("value").alias("mu"), F.stddev_samp("value").alias("sd")), "parameter-statistics")
     z = (long.join(stats, ["eqp_id", "unit_name", "parameter"])
          .where(F.col("sd") > 0).withColumn("z", (F.col("value") - F.col("mu")) / F.col("sd")))
     g = z.groupBy(*ids).agg(
@@ -240,6 +237,11 @@ def _values_long(t: Tables) -> DataFrame:
     return materialize(long, "values_long")
 
 
+def _all_panel_values(t: Tables) -> DataFrame:
+    """First-pass values of every registered panel, measured or not."""
+    return materialize(all_process_values_long(first_pass_per_unit(clean_log(t)), t.panels), "all-panel-values")
+
+
 def _pooled(t: Tables) -> DataFrame:
     return materialize(panel_capability_pooled(t.measurement_files), "pooled")
 
@@ -257,11 +259,11 @@ def distance_mean_regression_job(spark: SparkSession, root: str) -> DataFrame:
 
 def verdict_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return verdict_classifier(_values_long(t), t.inspection_results, t.panels, t.lots, t.product_specs)
+    return verdict_classifier(_all_panel_values(t), t.inspection_results, t.panels, t.lots, t.product_specs)
 
 
 def panel_clustering_job(spark: SparkSession, root: str) -> DataFrame:
-    return panel_clustering(_values_long(Tables(spark, root)))
+    return panel_clustering(_all_panel_values(Tables(spark, root)))
 
 
 def parameter_changepoints_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fabline.functions.columns import (BOOKKEEPING_COLUMNS, PROCESS_VALUES, day_of, monday_of, nan_to_null,
                                        seconds_between, strip_key)
 from fabline.functions.sqltext import nan_null_sql, secs_sql, strip_sql
-from fabline.operators.relational import broadcast_if_small, bucketed_prefix
+from fabline.operators.relational import bucketed_prefix
 from fabline.plans.process_log import CLEAN_SQL_CTE, clean_log, with_unit_labels
+from fabline.session import materialize
 from fabline.sources.tables import Tables
 
 # Product code of the monitor (dummy) panels run through every unit.
@@ -59,9 +60,10 @@ def parameter_control_violations(process_log: DataFrame, baseline_end: str = "20
     """Values beyond ``sigmas`` deviations of the machine/unit/parameter baseline."""
     v = parameter_values(process_log).where(F.col("st_time").isNotNull())
     cut = F.to_timestamp_ntz(F.lit(baseline_end))
-    base = (v.where(F.col("st_time") < cut).groupBy("eqp_id", "unit_name", "parameter")
-            .agg(F.count("*").alias("bn"), F.avg("value").alias("bmean"), F.stddev_samp("value").alias("bsd"))
-            .where((F.col("bn") >= min_baseline) & (F.col("bsd") > 0)))
+    # Stored first, so the planner sees how few rows the baselines have and need not shuffle by machine.
+    base = materialize(v.where(F.col("st_time") < cut).groupBy("eqp_id", "unit_name", "parameter")
+                       .agg(F.count("*").alias("bn"), F.avg("value").alias("bmean"), F.stddev_samp("value").alias("bsd"))
+                       .where((F.col("bn") >= min_baseline) & (F.col("bsd") > 0)), "baselines")
     after = v.where(F.col("st_time") >= cut).join(base, ["eqp_id", "unit_name", "parameter"])
     z = (F.col("value") - F.col("bmean")) / F.col("bsd")
     return (after.where((F.col("value") < F.col("bmean") - sigmas * F.col("bsd"))
@@ -191,7 +193,7 @@ def late_arrivals(process_log: DataFrame, limit_s: int = 3600) -> DataFrame:
 def monitor_panel_usage(process_log: DataFrame, panels: DataFrame, lots: DataFrame,
                         monitor_product: str = MONITOR_PRODUCT) -> DataFrame:
     mon_lots = lots.where(F.col("product_code") == monitor_product).select("lot_id")
-    mon = broadcast_if_small(panels.join(mon_lots, "lot_id", "left_semi")
+    mon = (panels.join(mon_lots, "lot_id", "left_semi")
                              .select(F.col("material_id").alias("k"), F.lit(True).alias("is_mon")))
     d = (process_log.distinct().where(F.col("st_time").isNotNull())
          .withColumn("k", strip_key("material_id")).join(mon, "k", "left"))
@@ -225,7 +227,7 @@ def panel_route_sequence(clean: DataFrame) -> DataFrame:
 def route_order_deviations(clean: DataFrame, labels: DataFrame) -> DataFrame:
     """Panels whose labelled steps are out of standard route order, with the
     first step that follows a step of higher route position."""
-    f = _process_firsts(clean).join(broadcast_if_small(labels.select("process_code", "route_seq")), "process_code")
+    f = _process_firsts(clean).join(labels.select("process_code", "route_seq"), "process_code")
     g = f.groupBy("material_id").agg(F.sort_array(F.collect_list(F.struct("first", "process_code", "route_seq")))
                                      .alias("s"))
     inv = F.expr("filter(sequence(1, size(s)), i -> exists(slice(s, 1, i - 1), x -> x.route_seq > s[i - 1].route_seq))")
@@ -234,18 +236,15 @@ def route_order_deviations(clean: DataFrame, labels: DataFrame) -> DataFrame:
                     F.expr("s[inv[0] - 1].process_code").alias("first_inversion"))
 
 
-def panel_process_coverage(clean: DataFrame, panels: DataFrame, labels: DataFrame,
-                           max_steps: int = 10_000) -> DataFrame:
+def panel_process_coverage(clean: DataFrame, panels: DataFrame, labels: DataFrame) -> DataFrame:
     """Per registered panel: how many labelled process steps its cleaned log
     covers, and which labelled steps are missing (in route order), so gaps in
     the wide per-panel tables are visible before they are built.
 
     The standard route (labelled steps by route position) is schema-sized: it
-    is read once, with a bound, and enters the plan as a literal array.
+    is read once and enters the plan as a literal array.
     """
-    steps = labels.orderBy("route_seq", "process_code").select("process_code").limit(max_steps + 1).collect()
-    if len(steps) > max_steps:
-        raise ValueError("more labelled process steps than a route can hold")
+    steps = labels.orderBy("route_seq", "process_code").select("process_code").collect()
     route = F.array(*[F.lit(r[0]) for r in steps]) if steps else F.array().cast("array<string>")
     have = (clean.select("material_id", "process_code").distinct()
             .where(F.col("process_code").isin([r[0] for r in steps]))

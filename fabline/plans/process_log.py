@@ -10,6 +10,7 @@ keyed for as long as possible.
 from __future__ import annotations
 
 import re
+import urllib.parse
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from fabline.functions.columns import LEAD_COLUMNS, PROCESS_VALUES, nan_to_null, quote, strip_key, unit_label
 from fabline.functions.sqltext import nan_null_sql, strip_sql
-from fabline.operators.relational import broadcast_if_small, first_row_per_key, non_null_counts
-from fabline.session import storage_dir
+from fabline.operators.relational import first_row_per_key, non_null_counts, sort_by_key
+from fabline.session import materialize, storage_dir
 from fabline.sources.tables import Tables
 
 # Columns of the cleaned log, in order.
@@ -32,7 +33,7 @@ PASS_VALUES = ("measured_dt", "st_time", "end_time", "eqp_id", *PROCESS_VALUES,
 
 def label_lookup(process_codes: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach ``process_label``: the display label, else the code itself."""
-    lab = broadcast_if_small(labels.select("process_code", F.col("label").alias("__label")))
+    lab = labels.select("process_code", F.col("label").alias("__label"))
     return (process_codes.join(lab, "process_code", "left")
             .withColumn("process_label", F.coalesce("__label", "process_code")).drop("__label"))
 
@@ -80,7 +81,7 @@ def with_unit_labels(clean: DataFrame) -> DataFrame:
     """Add ``unit_label``: ``<unit>_<pass>`` ('nan' for a missing pass), or just
     the unit when the process never records a pass number."""
     flags = clean.groupBy("process_code").agg((F.count("log_num") > 0).alias("__has_pass"))
-    return (clean.join(flags, "process_code")
+    return (clean.join(F.broadcast(flags), "process_code")       # one row per process
             .withColumn("unit_label", unit_label("unit_name", "log_num", F.col("__has_pass")))
             .drop("__has_pass"))
 
@@ -99,7 +100,7 @@ def first_pass_per_unit(clean: DataFrame) -> DataFrame:
     fp = first_row_per_key(full, ["process_code", "material_id", "unit_name", "__full"], order,
                            [*PASS_VALUES, "log_num"])
     flags = fp.groupBy("process_code").agg((F.count("log_num") > 0).alias("__has_pass"))
-    return (fp.join(flags, "process_code")
+    return (fp.join(F.broadcast(flags), "process_code")          # one row per process
             .withColumn("unit_label", F.when(F.col("__has_pass"), F.col("__full")).otherwise(F.col("unit_name")))
             .select("process_code", "material_id", "unit_label", *PASS_VALUES))
 
@@ -122,7 +123,7 @@ def empty_columns_per_process(process_log: DataFrame) -> DataFrame:
 
 def process_label_lookup(process_log: DataFrame, labels: DataFrame) -> DataFrame:
     counts = process_log.groupBy("process_code").agg(F.count("*").alias("rows"))
-    lab = broadcast_if_small(labels.select("process_code", "label"))
+    lab = labels.select("process_code", "label")
     return (counts.join(lab, "process_code", "left")
             .select("process_code", F.coalesce("label", "process_code").alias("label"),
                     F.col("label").isNotNull().alias("has_label"), "rows"))
@@ -233,6 +234,11 @@ def safe_name(label: str) -> str:
     return re.sub(r"[/\\\x00-\x1f:*?\"<>|]", "_", label)
 
 
+def dataset_folder(code: str, label: str) -> str:
+    """Folder of a process's dataset: its label, then its code, which tells equal labels apart."""
+    return f"{safe_name(label)}-{urllib.parse.quote(code, safe='')}"
+
+
 def write_per_process(clean: DataFrame, out_root: str, lead: Sequence[str] = LEAD_COLUMNS) -> list[dict]:
     """Write one dataset per process, named by its label, overwriting.
 
@@ -245,14 +251,14 @@ def write_per_process(clean: DataFrame, out_root: str, lead: Sequence[str] = LEA
     cols = [c for c in clean.columns if c not in ("process_code", "process_label")]
     stage = f"{out_root}/_staged"
     clean.write.mode("overwrite").partitionBy("process_code").parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(clean.schema).parquet(stage)      # else codes such as 003 come back as numbers
     counts = non_null_counts(staged, ["process_code", "process_label"], cols).collect()
     manifest = []
     for row in sorted(counts, key=lambda r: r["process_code"]):
         keep = [c for c in cols if row[c] > 0 or c in lead]
         order = [c for c in lead if c in keep] + [c for c in keep if c not in lead]
         manifest.append({"process_code": row["process_code"], "process_label": row["process_label"],
-                         "path": f"{out_root}/{safe_name(row['process_label'])}", "columns": order})
+                         "path": f"{out_root}/{dataset_folder(row['process_code'], row['process_label'])}", "columns": order})
 
     def write(m: dict) -> None:
         part = staged.where(F.col("process_code") == m["process_code"])
@@ -287,6 +293,40 @@ def read_per_process(spark: SparkSession, manifest: list[dict], schema_of: DataF
     return out
 
 
+def clean_step_table(table: DataFrame, panels: DataFrame, code: str) -> DataFrame:
+    """One step's own source table for the wanted panels, under its own columns.
+
+    Exact repeats go first, then the bookkeeping column, so rows that differed only
+    there stay twice.  Keys lose white space at both ends; NaN becomes null.
+    """
+    wanted = panels.select(F.col("material_id").alias("__k")).distinct()
+    kept = (table.distinct().drop("lot_num").withColumn("material_id", strip_key("material_id"))
+            .join(wanted, F.col("material_id") == F.col("__k"), "left_semi"))
+    return kept.select(F.lit(code).alias("process_code"), *[
+        (nan_to_null(c) if kind in ("double", "float") else F.col(quote(c))).alias(c) for c, kind in kept.dtypes])
+
+
+def extract_step_tables(tables: dict[str, DataFrame], panels: DataFrame, out_root: str) -> DataFrame:
+    """Clean every step's table, write each without its empty columns and return all rows stacked by column name."""
+    spark = panels.sparkSession
+    cleaned = {code: clean_step_table(t, panels, code) for code, t in tables.items()}
+    folders = {code: f"{out_root}/{urllib.parse.quote(code, safe='')}" for code in cleaned}
+
+    def write(code: str) -> None:
+        rows = materialize(cleaned[code], "step-table")
+        held = rows.agg(*[F.count(quote(c)).alias(c) for c in rows.columns]).first()
+        rows.select(*[quote(c) for c in rows.columns if held[c] or c in ("process_code", *LEAD_COLUMNS)]).write.parquet(folders[code])
+
+    run_concurrently(write, list(cleaned))
+    out = None
+    for code, rows in cleaned.items():
+        written = spark.read.parquet(folders[code])
+        missing = {c: F.lit(None).cast(kind) for c, kind in rows.dtypes if c not in written.columns}
+        part = written.withColumns(missing) if missing else written
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 # --- jobs over a data folder ------------------------------------------------------
 
 
@@ -301,6 +341,30 @@ def extract_process_logs_job(spark: SparkSession, root: str) -> DataFrame:
     return read_per_process(spark, manifest, clean)
 
 
+#: Order of the numbered log.
+LOG_ORDER = ("material_id", "st_time", "process_code", "unit_name", "log_num", "measured_dt", "end_time", "eqp_id",
+             *PROCESS_VALUES, "remark")
+
+
+def ordered_process_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned log as one numbered sequence, panel by panel in time order, written and read back."""
+    rows = sort_by_key(clean_log(Tables(spark, root)), LOG_ORDER).select("position", *CLEAN_COLUMNS)
+    return materialize(rows, "ordered-log")
+
+
+#: Columns of the stacked step tables.
+STEP_COLUMNS = ("process_code", "material_id", "unit_name", "measured_dt", "st_time", "end_time", "eqp_id", "log_num",
+                "spindle_krpm", "feed_mpm", "hit_count", "energy_mj", "offset_x_um", "offset_y_um", "mask_id", "temp_c",
+                "speed_mpm", "spray_kpa")
+
+
+def extract_step_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """The source tables of single process steps, cleaned and stacked into one log."""
+    t = Tables(spark, root)
+    tables = {code: t.table(f"steplog_{code.lower()}") for code in ("C08", "C26", "C33")}
+    return extract_step_tables(tables, t.panels, storage_dir(spark, "step-tables")).select(*STEP_COLUMNS)
+
+
 def first_pass_per_unit_job(spark: SparkSession, root: str) -> DataFrame:
     return first_pass_per_unit(clean_log(Tables(spark, root)))
 
@@ -353,6 +417,22 @@ labelled AS (
                  ELSE unit_name END AS unit_label
   FROM clean)"""
 
+_LOG_ORDER_SQL = ", ".join(f"{c} NULLS LAST" for c in LOG_ORDER)
+
+ORDERED_PROCESS_LOG_SQL = "WITH" + CLEAN_SQL_CTE + f"""
+SELECT row_number() OVER (ORDER BY {_LOG_ORDER_SQL}) AS position, {", ".join(CLEAN_COLUMNS)} FROM clean"""
+
+_STEP_TABLES_SQL = "\nUNION ALL BY NAME\n".join(f"""
+SELECT '{code}' AS process_code, {strip_sql('material_id')} AS material_id, unit_name, measured_dt, st_time, end_time, eqp_id,
+       {columns}
+FROM (SELECT DISTINCT * FROM steplog_{code.lower()})
+WHERE {strip_sql('material_id')} IN (SELECT material_id FROM panels)""" for code, columns in {
+    "C08": ", ".join(["log_num", "hit_count", *[f"{nan_null_sql(c)} AS {c}" for c in ("spindle_krpm", "feed_mpm")]]),
+    "C26": ", ".join(["mask_id", *[f"{nan_null_sql(c)} AS {c}" for c in ("energy_mj", "offset_x_um", "offset_y_um")]]),
+    "C33": ", ".join(["log_num", *[f"{nan_null_sql(c)} AS {c}" for c in ("temp_c", "speed_mpm", "spray_kpa")]])}.items())
+
+EXTRACT_STEP_TABLES_SQL = f"SELECT {', '.join(STEP_COLUMNS)} FROM ({_STEP_TABLES_SQL})"
+
 EXTRACT_PROCESS_LOGS_SQL = "WITH" + CLEAN_SQL_CTE + "\nSELECT " + ", ".join(CLEAN_COLUMNS) + " FROM clean"
 
 _ORDER_SQL = ", ".join(f"{c} NULLS LAST" for c in ["st_time"] + [c for c in PASS_VALUES if c != "st_time"])

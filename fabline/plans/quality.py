@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fabline.functions.columns import PROCESS_VALUES, day_of, strip_key
+from fabline.functions.columns import PROCESS_VALUES, day_of, strip_key, row_digest
 from fabline.functions.sqltext import strip_sql
 from fabline.operators.capability import DEFAULT_USL, process_capability
 from fabline.operators.relational import first_row_per_key
@@ -161,8 +161,7 @@ def with_quarantine_reason(process_log: DataFrame, panels: DataFrame) -> DataFra
               .when(F.col("__known").isNull(), "unknown_panel")
               .when(F.col("material_id") != F.col("__k"), "padded_key")
               .when(any_nan, "nan_value"))
-    row_json = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-    return (d.withColumn("reason", reason).withColumn("row_hash", F.sha2(row_json, 256))
+    return (d.withColumn("reason", reason).withColumn("row_hash", row_digest(cols))
             .drop("__k", "__known"))
 
 
@@ -172,12 +171,17 @@ def process_log_quarantine(process_log: DataFrame, panels: DataFrame) -> DataFra
             .select("row_hash", "material_id", "process_code", "measured_dt", "reason"))
 
 
+#: Tasks that share one process and day when valid rows are written, and so its files at most.
+WRITE_SALTS = 4
+
+
 def write_quarantine(process_log: DataFrame, panels: DataFrame, out_root: str) -> None:
     """Valid rows to ``valid/`` partitioned by process and day of measurement;
     failing rows with their reason to ``quarantine/``."""
     q = with_quarantine_reason(process_log, panels)
-    (q.where(F.col("reason").isNull()).drop("reason", "row_hash")
+    (q.where(F.col("reason").isNull()).drop("reason")
      .withColumn("day", day_of("measured_dt"))
+     .repartition("process_code", "day", F.pmod(F.xxhash64("row_hash"), F.lit(WRITE_SALTS))).drop("row_hash")
      .write.mode("overwrite").partitionBy("process_code", "day").parquet(f"{out_root}/valid"))
     (q.where(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(f"{out_root}/quarantine"))

@@ -33,7 +33,7 @@ def oracle_cases() -> list[tuple[str, str, object]]:
 
 
 TABLES = ("process_log", "measurement_files", "op_log", "inspection_results", "panels", "lots",
-          "product_specs", "process_labels")
+          "product_specs", "process_labels", "steplog_c08", "steplog_c26", "steplog_c33")
 
 
 def run_reference(root: str, sql: str):

@@ -40,7 +40,7 @@ MAX_COLS = 16_384
 
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _EPOCH = dt.date(1899, 12, 30)
-_BAD_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ud800-\udfff￾￿]")
+_BAD_XML = re.compile("[\x00-\x08\x0b-\x1f\ud800-\udfff￾￿]")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 # Built-in number formats that show dates.
 _DATE_FORMATS = set(range(14, 23)) | set(range(45, 48))

@@ -91,7 +91,7 @@ def test_small_relational_operators(spark):
     assert R.select_rename(df, {"k": "key"}).columns == ["key"]
     assert R.attach_constants(df.select("k"), {"size": "27x24", "n": 352}).dtypes == [
         ("k", "int"), ("size", "string"), ("n", "int")]
-    ordered = R.sort_by_key(df, ["s"]).collect()
+    ordered = R.sort_by_key(df, ["s"]).orderBy("position").collect()
     assert [r.s for r in ordered] == ["a", "b", "b", None] and [r.position for r in ordered] == [1, 2, 3, 4]
     assert [r.k for r in R.limit_rows(df, 2, ["k"]).collect()] == [1, 2]
     assert R.union_by_name(df.select("k"), df.select("s")).columns == ["k", "s"]
@@ -112,7 +112,25 @@ def test_sort_positions_are_consecutive_across_partitions(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice([None, *range(50)]), i) for i in range(500)]
     df = spark.createDataFrame(rows, "k int, i int").repartition(7)
-    out = R.sort_by_key(df, ["k"], partitions=5).collect()
+    out = R.sort_by_key(df, ["k"], partitions=5).orderBy("position").collect()
     assert [r.position for r in out] == list(range(1, 501))
     keys = [r.k for r in out]
     assert keys == sorted(keys, key=lambda k: (k is None, k if k is not None else 0))
+
+
+def test_sort_positions_hold_when_ranges_come_from_a_sample(spark):
+    df = spark.range(300_000).select(F.xxhash64("id").alias("k")).repartition(16)
+    out = R.sort_by_key(df, ["k"], partitions=16).agg(F.countDistinct("position").alias("n"), F.max("position").alias("m")).first()
+    assert (out.n, out.m) == (300_000, 300_000)
+
+
+def test_entry_time_with_a_line_end_is_not_a_time(spark):
+    from fabline.functions.columns import CLOCK_TIME
+    df = spark.createDataFrame([("08:00:00",), ("08:00:00\n",)], "t string")
+    assert [r[0] for r in df.select(F.col("t").rlike(CLOCK_TIME)).collect()] == [True, False]
+
+
+def test_row_digest_tells_microseconds_apart(spark):
+    from fabline.functions.columns import row_digest
+    df = spark.sql("SELECT timestamp_ntz'2024-01-01 00:00:00.000001' t UNION ALL SELECT timestamp_ntz'2024-01-01 00:00:00.000002'")
+    assert df.select(row_digest(["t"])).distinct().count() == 2

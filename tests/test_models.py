@@ -74,7 +74,7 @@ def test_change_point_found_at_planted_shift():
     days = np.array([f"2024-01-{d:02d}" for d in range(1, 25)])
     rng = np.random.default_rng(0)
     means = np.r_[rng.normal(100, 0.5, 12), rng.normal(106, 0.5, 12)]
-    found = AN._segment(days, means, 3, 4.0, 3)
+    found = AN._segment(days, means, 3, 4.0)
     assert found and found[0][0] == "2024-01-13"
 
 
@@ -113,3 +113,25 @@ def test_clusters_cover_every_panel(spark):
     out = AN.panel_clustering(long, k=4).collect()
     assert len(out) == long.select("material_id").distinct().count()
     assert {r.cluster for r in out} <= {0, 1, 2, 3} and all(r.distance >= 0 for r in out)
+
+
+def test_every_shift_of_a_series_is_found():
+    import numpy as np
+    from fabline.plans import analytics as AN
+    rng = np.random.default_rng(2)
+    means = np.concatenate([np.full(12, level) for level in (0, 10, 25, 5, 30, 12)]) + rng.normal(0, 0.1, 72)
+    found = AN._segment(np.arange(72), means, 3, 4.0)
+    assert {"12", "24", "36", "48", "60"} <= {f[0] for f in found}
+
+
+def test_unmeasured_uninspected_panels_are_scored(spark, sf0001):
+    """Every registered panel with a first-pass value is scored and clustered, whether measured or not."""
+    from fabline.plans import analytics as AN
+    from fabline.plans.process_log import clean_log, first_pass_per_unit
+    from fabline.sources.tables import Tables
+    from fabline.functions.columns import PROCESS_VALUES
+    from pyspark.sql import functions as F
+    first = first_pass_per_unit(clean_log(Tables(spark, sf0001)))
+    want = {r[0] for r in first.where(F.coalesce(*PROCESS_VALUES).isNotNull()).select("material_id").distinct().collect()}
+    assert {r[0] for r in AN.verdict_classifier_job(spark, sf0001).select("material_id").collect()} == want
+    assert {r[0] for r in AN.panel_clustering_job(spark, sf0001).select("material_id").collect()} == want

@@ -23,7 +23,7 @@ def test_per_process_datasets_drop_empty_columns_and_lead(spark):
     labels = {r.process_code: r.label for r in t.process_labels.collect()}
     assert {m["process_code"] for m in manifest} == {r[0] for r in clean.select("process_code").distinct().collect()}
     for m in manifest:
-        assert m["path"].endswith("/" + P.safe_name(labels.get(m["process_code"], m["process_code"])))
+        assert m["path"].endswith("/" + P.dataset_folder(m["process_code"], labels.get(m["process_code"], m["process_code"])))
         df = spark.read.parquet(m["path"])
         assert df.columns[:len(LEAD_COLUMNS)] == list(LEAD_COLUMNS)
         part = clean.where(F.col("process_code") == m["process_code"])
@@ -67,3 +67,14 @@ def test_lot_waits_wide_matches_long_waits(spark):
     for r in rows:
         for o in ops:
             assert r[f"wait_{o}"] == long.get((r.lot_id, o))
+
+
+def test_equal_labels_and_numeric_codes_stay_apart(spark, tmp_path):
+    """Two processes with one label, one with a code of digits (made up for the test)."""
+    from fabline.plans import process_log as P
+    from pyspark.sql import functions as F
+    base = spark.range(3).select(F.concat(F.lit("P"), "id").alias("material_id"), F.lit(1.5).alias("temp_c"))
+    rows = base.withColumn("process_code", F.lit("003")).unionByName(base.withColumn("process_code", F.lit("012")))
+    rows = rows.withColumn("process_label", F.lit("Drill"))
+    back = P.read_per_process(spark, P.write_per_process(rows, str(tmp_path)), rows)
+    assert sorted((r.process_code, r.material_id) for r in back.collect()) == [(c, f"P{i}") for c in ("003", "012") for i in range(3)]
