@@ -59,7 +59,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     n_repeat_words (words in three-word windows found twice or more).
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(whole, "\n"), lambda x: F.length(F.trim(F.lit(" \t\n\x0b\x0c\r"), x)) > 0)
+    lines = F.filter(F.split(whole, "\n"), lambda x: F.length(F.trim(x, F.lit(" \t\n\x0b\x0c\r"))) > 0)
     with_words = docs.withColumn("_words", F.regexp_extract_all(whole, F.lit(WORD), 0)).withColumn("_lines", lines)
     return with_words.select(
         *[F.col(f"`{c}`") for c in docs.columns],
