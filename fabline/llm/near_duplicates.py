@@ -38,7 +38,7 @@ BAND = 3
 #: Chance that a pair exactly at the threshold shares no table.
 MISS = 1e-4
 #: N-grams of a task that joins full sets.
-TASK_SHINGLES = 1_500_000
+TASK_SHINGLES = 600_000
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint64)

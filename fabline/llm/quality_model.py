@@ -201,5 +201,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: int = 1, folds:
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose score reaches ``least``; learns from all that are labelled."""
     model = train_on_labels(materialize(with_statistics(docs, ["doc_id"]), "quality-statistics"), labels)
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    return score_rows(with_statistics(row, ["row"]), model).where(F.col("score") >= least).select("row.*")
+    if model is None:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            pairs = arrow_texts([pa.RecordBatch.from_arrays([pa.nulls(len(texts)), texts], ["none", "text"])])
+            good = [model.score(np.array([text_statistics(t) for t in part])) >= least for _, part in pairs]
+            if good:
+                yield batch.filter(pa.array(np.concatenate(good)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,10 +7,10 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 
 #: Code points that array operations hold at a time; a longer text is handled alone and whole.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 
 
-def arrow_texts(batches: Iterable[pa.RecordBatch], rows: int = 2000) -> Iterator[tuple[pa.Array, list[str]]]:
+def arrow_texts(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[pa.Array, list[str]]]:
     """(first column, texts of the second) in small runs of rows; a null text is an empty one."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
