@@ -20,7 +20,7 @@ def op_log_workbook_roundtrip(op_log: DataFrame, out_root: str) -> DataFrame:
     workbook base name kept."""
     spark = op_log.sparkSession
     rows = op_log.select(*OP_LOG_COLUMNS)
-    manifest = export_workbooks(rows, ["lot_id"], out_root, order_by=["entry_date", "entry_time"])
+    manifest = export_workbooks(rows, ["lot_id"], out_root, order_by=["entry_date", "entry_time"], one_sheet=True)
     manifest.count()
     schema = ", ".join(f"{n} {t}" for n, t in rows.dtypes)
     return read_workbooks(spark, out_root, schema)
@@ -28,7 +28,8 @@ def op_log_workbook_roundtrip(op_log: DataFrame, out_root: str) -> DataFrame:
 
 def process_workbook_export(clean: DataFrame, panels: DataFrame, lots: DataFrame, out_root: str) -> DataFrame:
     """One workbook per (process, product) of the cleaned log, rows sorted by
-    panel then start time (NULLs last); returns the manifest."""
+    panel then start time (NULLs last), on further sheets when one is full;
+    returns the manifest."""
     product = panels.select("material_id", "lot_id").join(lots.select("lot_id", "product_code"), "lot_id", "left")
     rows = clean.join(product.drop("lot_id"), "material_id", "left")
     return export_workbooks(rows, ["process_code", "product_code"], out_root, order_by=["material_id", "st_time"])

@@ -31,6 +31,8 @@ from xml.sax.saxutils import escape
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pa_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -100,57 +102,91 @@ def _cell(ref: str, v) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_escape_text(str(v))}</t></is></c>'
 
 
+_XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_STYLES = (f'{_XML}<styleSheet xmlns="{_NS}"><fonts count="1"><font/></fonts><fills count="1"><fill/></fills>'
+           '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="3"><xf/>'
+           '<xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>')
+
+
+class WorkbookWriter:
+    """Writes rows into a workbook as they come, so memory holds one row at a time.
+
+    Every sheet starts with ``header``.  When a sheet is full the rows go on in a
+    further one, named like the first with a number.
+    """
+
+    def __init__(self, file, header: Sequence[str], sheet_name: str = "Sheet1", max_rows: int = MAX_ROWS):
+        if len(header) > MAX_COLS:
+            raise ValueError("too many columns for one sheet")
+        self.zip = zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED)
+        self.header, self.sheet_name, self.max_rows = list(header), sheet_name, max_rows
+        self.names = [_col_name(j) for j in range(len(header))]
+        self.sheets, self.rows, self.sheet = 0, 0, None
+        self._next_sheet()
+
+    def _next_sheet(self) -> None:
+        self._end_sheet()
+        self.sheets += 1
+        self.sheet = self.zip.open(f"xl/worksheets/sheet{self.sheets}.xml", "w", force_zip64=True)
+        self.sheet.write(f'{_XML}<worksheet xmlns="{_NS}"><sheetData>'.encode())
+        self.rows = 0
+        self._write(self.header)
+
+    def _end_sheet(self) -> None:
+        if self.sheet:
+            self.sheet.write(b"</sheetData></worksheet>")
+            self.sheet.close()
+
+    def _write(self, row) -> None:
+        self.rows += 1
+        cells = "".join(_cell(f"{name}{self.rows}", v) for name, v in zip(self.names, row))
+        self.sheet.write(f'<row r="{self.rows}">{cells}</row>'.encode())
+
+    def add(self, row) -> None:
+        if self.rows >= self.max_rows:
+            self._next_sheet()
+        self._write(row)
+
+    def close(self) -> None:
+        self._end_sheet()
+        each = range(1, self.sheets + 1)
+        titles = [self.sheet_name, *[f"{self.sheet_name} ({k})" for k in each[1:]]]
+        parts = {
+            "[Content_Types].xml": (
+                f'<Types xmlns="{_PACKAGE}/content-types">'
+                '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+                f'<Default Extension="xml" ContentType="application/xml"/>'
+                f'<Override PartName="/xl/workbook.xml" ContentType="{_TYPE}.sheet.main+xml"/>'
+                + "".join(f'<Override PartName="/xl/worksheets/sheet{k}.xml" ContentType="{_TYPE}.worksheet+xml"/>' for k in each)
+                + f'<Override PartName="/xl/styles.xml" ContentType="{_TYPE}.styles+xml"/></Types>'),
+            "_rels/.rels": (
+                f'<Relationships xmlns="{_PACKAGE}/relationships">'
+                f'<Relationship Id="rId1" Type="{_REL}/officeDocument" Target="xl/workbook.xml"/></Relationships>'),
+            "xl/workbook.xml": (
+                f'<workbook xmlns="{_NS}" xmlns:r="{_REL}"><sheets>'
+                + "".join(f'<sheet name="{escape(t)}" sheetId="{k}" r:id="rId{k}"/>' for k, t in zip(each, titles))
+                + "</sheets></workbook>"),
+            "xl/_rels/workbook.xml.rels": (
+                f'<Relationships xmlns="{_PACKAGE}/relationships">'
+                + "".join(f'<Relationship Id="rId{k}" Type="{_REL}/worksheet" Target="worksheets/sheet{k}.xml"/>' for k in each)
+                + f'<Relationship Id="rId{self.sheets + 1}" Type="{_REL}/styles" Target="styles.xml"/></Relationships>'),
+        }
+        for name, text in parts.items():
+            self.zip.writestr(name, (_XML + text).encode())
+        self.zip.writestr("xl/styles.xml", _STYLES)
+        self.zip.close()
+
+
 def workbook_bytes(header: Sequence[str], rows, sheet_name: str = "Sheet1") -> bytes:
-    """A one-sheet workbook with ``header`` in row 1 and ``rows`` below it."""
-    if len(header) > MAX_COLS:
-        raise ValueError("too many columns for one sheet")
-    out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>',
-           f'<worksheet xmlns="{_NS}"><sheetData>']
-    out.append('<row r="1">' + "".join(_cell(f"{_col_name(j)}1", h) for j, h in enumerate(header)) + "</row>")
-    for i, row in enumerate(rows, start=2):
-        if i > MAX_ROWS:
-            raise ValueError("too many rows for one sheet")
-        out.append(f'<row r="{i}">' + "".join(_cell(f"{_col_name(j)}{i}", v) for j, v in enumerate(row)) + "</row>")
-    out.append("</sheetData></worksheet>")
-    sheet = "".join(out)
-    styles = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><styleSheet xmlns="{_NS}">'
-              '<fonts count="1"><font/></fonts><fills count="1"><fill/></fills><borders count="1"><border/></borders>'
-              '<cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="3"><xf/>'
-              '<xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs>'
-              '</styleSheet>')
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    parts = {
-        "[Content_Types].xml": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-            '<Default Extension="xml" ContentType="application/xml"/>'
-            '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.'
-            'spreadsheetml.sheet.main+xml"/>'
-            '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-'
-            'officedocument.spreadsheetml.worksheet+xml"/>'
-            '<Override PartName="/xl/styles.xml" ContentType="application/vnd.openxmlformats-officedocument.'
-            'spreadsheetml.styles+xml"/></Types>'),
-        "_rels/.rels": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            f'<Relationship Id="rId1" Type="{rel}/officeDocument" Target="xl/workbook.xml"/></Relationships>'),
-        "xl/workbook.xml": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            f'<workbook xmlns="{_NS}" xmlns:r="{rel}"><sheets>'
-            f'<sheet name="{escape(sheet_name)}" sheetId="1" r:id="rId1"/></sheets></workbook>'),
-        "xl/_rels/workbook.xml.rels": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/>'
-            f'<Relationship Id="rId2" Type="{rel}/styles" Target="styles.xml"/></Relationships>'),
-        "xl/worksheets/sheet1.xml": sheet,
-        "xl/styles.xml": styles,
-    }
+    """A workbook with ``header`` in row 1 and ``rows`` below it."""
     buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for name, text in parts.items():
-            z.writestr(name, text.encode("utf-8"))
+    book = WorkbookWriter(buf, header, sheet_name)
+    for row in rows:
+        book.add(row)
+    book.close()
     return buf.getvalue()
 
 
@@ -260,13 +296,18 @@ def _convert(v, spark_type: str):
     return v
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: StructType | str, sheet: str | int = 0,
+def sheet_names(data: bytes) -> list[str]:
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        return [name for name, _ in _sheet_paths(z)]
+
+
+def read_workbooks(spark: SparkSession, path: str, schema: StructType | str, sheet: str | int | None = 0,
                    glob: str = "*.xlsx", file_column: str = "workbook") -> DataFrame:
     """Read every workbook under ``path`` (any depth) as one table.
 
     Columns are matched to the header by name; ``file_column`` keeps each
-    row's workbook base name.  Files are parsed in parallel, one task per
-    batch of files.
+    row's workbook base name.  ``sheet`` is a name or position; None reads all
+    sheets.  Files are parsed in parallel, each sheet into a frame of its own.
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
@@ -275,71 +316,99 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType | str, she
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob).load(path).select("path", "content"))
 
+    def frame(base: str, content: bytes, name: str | int) -> pd.DataFrame:
+        header, rows = parse_workbook(content, name)
+        pos = {h: i for i, h in enumerate(header)}
+        recs = []
+        for r in rows:
+            rec = {}
+            for column, t in types.items():
+                i = pos.get(column)
+                rec[column] = _convert(r[i] if i is not None and i < len(r) else None, t)
+            rec[file_column] = base
+            recs.append(rec)
+        out = pd.DataFrame(recs, columns=[*types, file_column])
+        for f in schema.fields:
+            if isinstance(f.dataType, DateType):
+                out[f.name] = out[f.name].astype("object")
+        return out
+
     def parse(batches):
         for pdf in batches:
-            recs = []
             for p, content in zip(pdf["path"], pdf["content"]):
-                header, rows = parse_workbook(bytes(content), sheet)
-                pos = {h: i for i, h in enumerate(header)}
-                base = p.rsplit("/", 1)[-1]
-                for r in rows:
-                    rec = {}
-                    for name, t in types.items():
-                        i = pos.get(name)
-                        rec[name] = _convert(r[i] if i is not None and i < len(r) else None, t)
-                    rec[file_column] = base
-                    recs.append(rec)
-            frame = pd.DataFrame(recs, columns=[*types, file_column])
-            for f in schema.fields:
-                if isinstance(f.dataType, DateType):
-                    frame[f.name] = frame[f.name].astype("object")
-            yield frame
+                content = bytes(content)
+                for name in sheet_names(content) if sheet is None else [sheet]:
+                    yield frame(p.rsplit("/", 1)[-1], content, name)
 
     return files.mapInPandas(parse, out_schema)
 
 
+def _file_system(root: str) -> tuple[pa_fs.FileSystem, str]:
+    """File system of a path or URI (local, HDFS or object store) and the path within it."""
+    root = re.sub(r"^file:/+", "/", root)
+    return pa_fs.FileSystem.from_uri(root) if "://" in root else (pa_fs.LocalFileSystem(), os.path.abspath(root))
+
+
+def _book_name(key: Sequence) -> str:
+    """Readable file name of a group; a digest of the exact key keeps keys apart that read alike."""
+    readable = "__".join("null" if k is None else re.sub(r"[^\w.-]", "_", str(k)) for k in key)
+    return f"{readable}__{hashlib.sha1(repr(tuple(key)).encode()).hexdigest()[:8]}.xlsx"
+
+
 def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by: Sequence[str] = (),
-                     sheet_name: str = "Sheet1") -> DataFrame:
+                     sheet_name: str = "Sheet1", one_sheet: bool = False, max_rows: int = MAX_ROWS) -> DataFrame:
     """Write one workbook per group of ``by`` under ``out_root`` and return a
     manifest ``<by...>, rows, path``.
 
-    Groups are counted first; a group that does not fit one sheet is refused
-    before any file is written.  Each task writes to a temporary name and
-    renames it when complete, so a retried task never leaves a partial file.
-    ``out_root`` must be storage that every executor can write.
+    Rows are sorted by group and ``order_by`` (NULLs last) and streamed into the
+    files, so a group of any size needs no more memory than one batch.  A group
+    above ``max_rows`` goes on in further sheets; with ``one_sheet`` it is refused
+    before any file is written.  A file is written under a temporary name and
+    renamed when complete, so a retried task leaves no partial file.  ``out_root``
+    is a new folder on storage that every executor can write.
     """
-    by = list(by)
-    sizes = df.groupBy(*by).count()
-    too_big = sizes.where(F.col("count") > MAX_ROWS - 1).limit(5).collect()
-    if too_big:
-        raise ValueError(f"groups larger than one sheet: {[tuple(r)[:-1] for r in too_big]}")
-    cols = df.columns
-    order = [c for c in order_by]
+    by, cols = list(by), df.columns
+    if one_sheet:
+        too_big = df.groupBy(*by).count().where(F.col("count") > max_rows - 1).limit(5).collect()
+        if too_big:
+            raise ValueError(f"groups larger than one sheet: {[tuple(r)[:-1] for r in too_big]}")
     types = dict(df.dtypes)
-    key_schema = ", ".join(f"`{b}` {types[b]}" for b in by)
-    manifest_schema = f"{key_schema}, rows bigint, path string"
     root = out_root.rstrip("/")
-
-    def write_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        if order:
-            pdf = pdf.sort_values(order, na_position="last", kind="mergesort")
-        readable = "__".join("null" if k is None or (isinstance(k, float) and k != k)
-                             else re.sub(r"[^\w.-]", "_", str(k)) for k in key)
-        # A digest of the exact key keeps names unique when two keys read alike.
-        digest = hashlib.sha1(repr(tuple(None if (isinstance(k, float) and k != k) else k for k in key))
-                              .encode("utf-8")).hexdigest()[:8]
-        name = f"{readable}__{digest}"
-        os.makedirs(root.split(":", 1)[-1] if root.startswith("file:") else root, exist_ok=True)
-        path = f"{root}/{name}.xlsx"
-        local = path[5:] if path.startswith("file:") else path
-        rows = ([None if (isinstance(v, float) and v != v) or v is pd.NaT else
-                 (v.to_pydatetime() if isinstance(v, pd.Timestamp) else v) for v in rec]
-                for rec in pdf[cols].astype(object).itertuples(index=False, name=None))
-        data = workbook_bytes(cols, rows, sheet_name)
-        tmp = f"{local}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "wb") as fh:
-            fh.write(data)
-        os.replace(tmp, local)
-        return pd.DataFrame([[*key, len(pdf), path]], columns=[*by, "rows", "path"])
-
-    return df.groupBy(*by).applyInPandas(write_group, manifest_schema)
+    keys = [cols.index(b) for b in by]
+
+    def write(batches):
+        fs, folder = _file_system(root)
+        fs.create_dir(folder, recursive=True)
+        key = book = stream = None
+        part, count = "", 0
+
+        def finish() -> pa.RecordBatch:
+            book.close()
+            stream.close()
+            name = _book_name(key)
+            if fs.get_file_info(f"{folder}/{name}").type == pa_fs.FileType.File:
+                fs.delete_file(part)                 # an earlier attempt of this task had finished it
+            else:
+                fs.move(part, f"{folder}/{name}")
+            columns = [pa.array([k], batch.schema.field(i).type) for k, i in zip(key, keys)]
+            return pa.RecordBatch.from_arrays([*columns, pa.array([count], pa.int64()), pa.array([f"{root}/{name}"])],
+                                              [*by, "rows", "path"])
+
+        for batch in batches:
+            for row in zip(*[c.to_pylist() for c in batch.columns]):
+                own = tuple(row[i] for i in keys)
+                if book is None or repr(own) != repr(key):
+                    if book:
+                        yield finish()
+                    key, count = own, 0
+                    part = f"{folder}/{uuid.uuid4().hex}.tmp"
+                    stream = fs.open_output_stream(part)
+                    book = WorkbookWriter(stream, cols, sheet_name, max_rows)
+                book.add(row)
+                count += 1
+        if book:
+            yield finish()
+
+    order = [F.col(f"`{c}`").asc_nulls_last() for c in (*by, *order_by)]
+    manifest = ", ".join(f"`{b}` {types[b]}" for b in by) + ", rows bigint, path string"
+    return df.repartition(*[F.col(f"`{b}`") for b in by]).sortWithinPartitions(*order).mapInArrow(write, manifest)

@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fabline.plans.exports import op_log_workbook_roundtrip
@@ -96,3 +97,17 @@ def test_process_workbook_export_reads_back_each_group(spark):
                       "material_id", "left").select(*clean.columns, "product_code")
     assert_same_rows(rows_of_spark(back.drop("workbook")), rows_of_spark(want))
     assert sum(r.rows for r in manifest) == clean.count()
+
+
+def test_large_groups_go_on_in_further_sheets(spark, tmp_path):
+    from fabline.sources.workbook import export_workbooks, sheet_names
+    texts = F.element_at(F.array(F.lit("a\r\nb"), F.lit("a\nb"), F.lit("a\rb"), F.lit(None)), (F.col("id") % 4 + 1).cast("int"))
+    rows = spark.range(25).select((F.col("id") % 2).alias("k"), "id", texts.alias("t"))
+    manifest = export_workbooks(rows, ["k"], str(tmp_path), ["id"], max_rows=6).collect()
+    assert sorted((r.k, r.rows) for r in manifest) == [(0, 13), (1, 12)]
+    with open(manifest[0].path, "rb") as file:
+        assert len(sheet_names(file.read())) == 3
+    back = read_workbooks(spark, str(tmp_path), "k bigint, id bigint, t string", sheet=None).drop("workbook")
+    assert_same_rows(rows_of_spark(back), rows_of_spark(rows))
+    with pytest.raises(ValueError, match="larger than one sheet"):
+        export_workbooks(rows, ["k"], str(tmp_path / "other"), one_sheet=True, max_rows=6)
