@@ -17,14 +17,18 @@ from fabline.sources import measurement as M
 from fabline.sources.tables import Tables
 
 
-def file_distances(files: DataFrame, scale: float = 1000.0) -> DataFrame:
-    """One row per distance reading of each accepted file, and one row with a
-    NULL reading for an accepted file that has none, so that it keeps its row."""
-    return (M.accepted_files(files)
-            .select("path", "modification_time", "material_id", F.explode_outer("distances").alias("v"))
+def exploded_distances(parsed: DataFrame, scale: float = 1000.0) -> DataFrame:
+    """One row per reading in ``distances``, and one row with a NULL reading for a
+    file that has none, so that it keeps its row."""
+    return (parsed.select("path", "modification_time", "material_id", F.explode_outer("distances").alias("v"))
             .select("path", "modification_time", "material_id", (F.col("v") * F.lit(float(scale))).alias("value_um")))
 
 
+def file_distances(files: DataFrame, scale: float = 1000.0) -> DataFrame:
+    """:func:`exploded_distances` of each accepted file."""
+    return exploded_distances(M.accepted_files(files, "distances"), scale)
+
+
 def panel_capability(files: DataFrame, usl: float = DEFAULT_USL, scale: float = 1000.0) -> DataFrame:
     """Per accepted file: panel key, mean, sample deviation and Cpk, rounded
     to two decimals after Cpk is computed.  Two files of one panel give two rows."""
@@ -36,7 +40,12 @@ def panel_file_stats(files: DataFrame, usl: float = DEFAULT_USL, scale: float =
     """One aggregate per panel over its accepted files: file count, first file
     time and the pooled statistics.  The spine and the pooled capability are
     both read from it, so a job that needs both parses the files once."""
-    return process_capability(file_distances(files, scale), ["material_id"], "value_um", usl,
+    return panel_stats(file_distances(files, scale), usl)
+
+
+def panel_stats(distances: DataFrame, usl: float = DEFAULT_USL) -> DataFrame:
+    """The aggregate of :func:`panel_file_stats` over readings already parsed."""
+    return process_capability(distances, ["material_id"], "value_um", usl,
                               extra=[F.countDistinct("path").alias("files"),
                                      F.min("modification_time").alias("first_file_time")])
 

@@ -27,6 +27,10 @@ DISTANCE_PREFIX = "距離"
 STATUSES = ("ignored_name", "empty", "no_bom", "undecodable", "no_separator", "non_numeric", "accepted")
 
 
+# What parsing a file gives, in the order of ``parse_file``.
+PARSED = {"status": StringType(), "sep": StringType(), "fields": ArrayType(ArrayType(StringType())),
+          "n_readings": LongType(), "distances": ArrayType(DoubleType())}
+
 _DECIMAL = re.compile(DECIMAL_NUMBER)
 _LINE_END = re.compile(r"\r\n|\r|\n")
 
@@ -73,16 +77,18 @@ def parse_file(raw: bytes):
     return "accepted", sep, fields, len(values), values
 
 
-def _parse_batches(batches):
-    for pdf in batches:
-        parsed = [parse_file(bytes(c)) for c in pdf["content"]]
-        out = pdf.drop(columns=["content"])
-        out["status"] = [p[0] for p in parsed]
-        out["sep"] = [p[1] for p in parsed]
-        out["fields"] = [p[2] for p in parsed]
-        out["n_readings"] = [p[3] for p in parsed]
-        out["distances"] = [p[4] for p in parsed]
-        yield out
+def _parser(outputs: Sequence[str]):
+    """Batch parser that returns only ``outputs`` to Spark."""
+
+    def parse(batches):
+        for pdf in batches:
+            parsed = [dict(zip(PARSED, parse_file(bytes(c)))) for c in pdf["content"]]
+            out = pdf.drop(columns=["content"])
+            for name in outputs:
+                out[name] = [p[name] for p in parsed]
+            yield out
+
+    return parse
 
 
 def read_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv") -> DataFrame:
@@ -113,30 +119,27 @@ def candidate_filter() -> Column:
     return is_measurement_name("path") & (F.col("length") > 0) & has_bom("content")
 
 
-def decoded_files(files: DataFrame) -> DataFrame:
+def decoded_files(files: DataFrame, outputs: Sequence[str] = ("status", "n_readings")) -> DataFrame:
     """Parse every candidate file (measurement name, non-empty, with a
     byte-order mark) once, in a ``mapInPandas`` step on the executors.
 
-    Returns ``path`` and ``modification_time`` (only these and ``content``
-    cross into Python), plus ``material_id``,
-    ``status``, ``sep``, ``fields`` (one array of fields per line, accepted
-    files only), ``n_readings`` and ``distances`` (unscaled readings).  Parsing is opaque to the optimizer, so
-    each file is decoded exactly once however many outputs use it.
+    Returns ``path``, ``modification_time``, ``material_id`` and the ``outputs``
+    asked for, of those in ``PARSED``: ``fields`` has one array per line and
+    ``distances`` the unscaled readings, both for accepted files only.  Column
+    pruning does not reach into Python, so ask only for what is used: statistics
+    need no line text.
     """
     cand = files.where(candidate_filter())
     passed = ["path", *[c for c in ("modification_time",) if c in files.columns], "content"]
     cand = cand.select(*passed)
     keep = [f for f in cand.schema.fields if f.name != "content"]
-    schema = StructType(keep + [
-        StructField("status", StringType()), StructField("sep", StringType()),
-        StructField("fields", ArrayType(ArrayType(StringType()))), StructField("n_readings", LongType()),
-        StructField("distances", ArrayType(DoubleType()))])
-    return cand.mapInPandas(_parse_batches, schema).withColumn("material_id", key_from_path("path"))
+    schema = StructType(keep + [StructField(name, PARSED[name]) for name in outputs])
+    return cand.mapInPandas(_parser(outputs), schema).withColumn("material_id", key_from_path("path"))
 
 
-def accepted_files(files: DataFrame) -> DataFrame:
-    """Parsed files that pass every rule."""
-    return decoded_files(files).where(F.col("status") == "accepted")
+def accepted_files(files: DataFrame, *outputs: str) -> DataFrame:
+    """Parsed files that pass every rule, with the ``outputs`` asked for."""
+    return decoded_files(files, ["status", *outputs]).where(F.col("status") == "accepted")
 
 
 def file_status(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -161,8 +164,8 @@ def file_status(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def lines(files: DataFrame) -> DataFrame:
     """One row per line of each accepted file: ``path, modification_time,
     material_id, line_no, fields``."""
-    acc = accepted_files(files).select("path", "modification_time", "material_id",
-                                       F.posexplode("fields").alias("pos", "f"))
+    acc = accepted_files(files, "fields").select("path", "modification_time", "material_id",
+                                                 F.posexplode("fields").alias("pos", "f"))
     return acc.select("path", "modification_time", "material_id",
                       (F.col("pos") + 1).cast("int").alias("line_no"), F.col("f").alias("fields"))
 
@@ -190,9 +193,3 @@ def readings(files: DataFrame, scale: float = 1000.0) -> DataFrame:
         is_dist.alias("is_distance"),
         F.when(is_dist, F.col("p.raw_value").try_cast("double") * F.lit(scale)).alias("value_um"),
     )
-
-
-def distance_readings(files: DataFrame, scale: float = 1000.0) -> DataFrame:
-    """Distance readings of accepted files: ``path, modification_time, material_id, value_um``."""
-    return (readings(files, scale).where(F.col("is_distance"))
-            .select("path", "modification_time", "material_id", "value_um"))
