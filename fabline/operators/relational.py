@@ -1,5 +1,5 @@
-"""Relational building blocks: filters, keyed joins, top-1 per key, as-of
-matching and set operations, all as DataFrame plans.
+"""Relational building blocks: top-1 per key, numbered sorting, as-of matching
+and running values, all as DataFrame plans.
 
 Hot keys are expected (one panel or machine can own a large share of rows),
 so per-key reductions are written as aggregates, which combine map-side
@@ -10,7 +10,7 @@ buckets and carry each bucket's summary forward over a small per-bucket table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,57 +18,6 @@ from pyspark.sql import functions as F
 from fabline.session import materialize
 from fabline.functions.columns import quote, time_bucket
 
-# --- filters and projections -----------------------------------------------
-
-
-def filter_in_list(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    return df.where(F.col(quote(col)).isin(list(values)))
-
-
-def filter_date_cutoff(df: DataFrame, col: str, cutoff: str) -> DataFrame:
-    """Rows dated on or before ``cutoff``; the whole cutoff day stays."""
-    return df.where(F.to_date(F.col(quote(col))) <= F.to_date(F.lit(cutoff)))
-
-
-def filter_conjunction(df: DataFrame, *predicates: Column) -> DataFrame:
-    cond = F.lit(True)
-    for p in predicates:
-        cond = cond & p
-    return df.where(cond)
-
-
-def filter_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    return df.where(F.col(quote(col)).startswith(prefix))
-
-
-def filter_row_width(df: DataFrame, fields: str = "fields", widths: Sequence[int] = (2, 4)) -> DataFrame:
-    return df.where(F.size(fields).isin(list(widths)))
-
-
-def drop_null_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    return df.dropna(how="any", subset=list(subset))
-
-
-def drop_columns_if_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    have = {c.lower() for c in df.columns}
-    return df.drop(*[c for c in cols if c.lower() in have])
-
-
-def lead_columns(df: DataFrame, lead: Sequence[str]) -> DataFrame:
-    """Move ``lead`` to the front; the rest keep their order."""
-    present = [c for c in lead if c in df.columns]
-    rest = [c for c in df.columns if c not in present]
-    return df.select(*[F.col(quote(c)) for c in present + rest])
-
-
-def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.select(*[F.col(quote(a)).alias(b) for a, b in mapping.items()])
-
-
-def attach_constants(keys: DataFrame, attributes: Mapping[str, object]) -> DataFrame:
-    """Give every key row the same typed constant attributes."""
-    return keys.withColumns({name: F.lit(value) for name, value in attributes.items()})
-
 
 def non_null_counts(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """One aggregate: per group, how many non-null (and non-NaN) values each column holds."""
@@ -83,17 +32,6 @@ def non_null_counts(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> Da
     return df.groupBy(*[F.col(quote(b)) for b in by]).agg(*[present(c).alias(c) for c in cols])
 
 
-def drop_all_null_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Drop columns that hold no value.  Costs one aggregate over all columns;
-    only the counts reach the driver."""
-    cols = [c for c in df.columns if c not in keep]
-    if not cols:
-        return df
-    counts = non_null_counts(df, [], cols).first()
-    empty = {c for c in cols if counts is None or counts[c] == 0}
-    return df.select(*[F.col(quote(c)) for c in df.columns if c not in empty])
-
-
 # --- keyed reductions ---------------------------------------------------------
 
 
@@ -123,26 +61,6 @@ def first_row_per_key(df: DataFrame, by: Sequence[str], order_by: Sequence[str],
                       *[F.col(f"_best._p._p{i}").alias(c) for i, c in enumerate(values)])
 
 
-def latest_rows_per_key(df: DataFrame, by: Sequence[str], ts: str) -> DataFrame:
-    """Rows at each key's latest non-null ``ts``, ties kept: a max aggregate
-    joined back on (key, ts)."""
-    rows = df.where(F.col(quote(ts)).isNotNull())
-    latest = rows.groupBy(*by).agg(F.max(ts).alias("__latest"))
-    return (rows.join(latest, list(by)).where(F.col(quote(ts)) == F.col("__latest"))
-            .drop("__latest"))
-
-
-def conditional_max(df: DataFrame, by: Sequence[str], value: str, where: Column, alias: str) -> DataFrame:
-    return df.groupBy(*by).agg(F.max(F.when(where, F.col(quote(value)))).alias(alias))
-
-
-def distinct_keys(df: DataFrame, cols: Sequence[str], order_by: str | None = None) -> DataFrame:
-    """Distinct key combinations; with ``order_by``, also their first-seen value."""
-    if order_by is None:
-        return df.select(*cols).distinct()
-    return df.groupBy(*cols).agg(F.min(order_by).alias(f"first_{order_by}"))
-
-
 def sort_by_key(df: DataFrame, cols: Sequence[str], position: str | None = "position",
                 partitions: int | None = None) -> DataFrame:
     """Ascending sort with NULLs last.  With ``position``, the 1-based rank is
@@ -166,56 +84,6 @@ def sort_by_key(df: DataFrame, cols: Sequence[str], position: str | None = "posi
     return out.withColumn(position, (F.col("__off") + F.col("__rn")).cast("bigint")).drop("__part", "__rn", "__off")
 
 
-def limit_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
-    return df.orderBy(*[F.asc_nulls_last(quote(c)) for c in order_by]).limit(n)
-
-
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
-# --- joins -------------------------------------------------------------------
-
-
-def semi_join_keys(df: DataFrame, keys: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    return df.join(keys, on, "left_semi")
-
-
-def left_join_suffixed(left: DataFrame, right: DataFrame, on: Sequence[str],
-                       suffixes: tuple[str, str] = ("", "_right")) -> DataFrame:
-    """Left equi-join; only colliding non-key names get a suffix."""
-    on = list(on)
-    clash = {c.lower() for c in left.columns} & {c.lower() for c in right.columns} - {c.lower() for c in on}
-    lsuf, rsuf = suffixes
-    lsel = [F.col(quote(c)).alias(c + lsuf if c.lower() in clash else c) for c in left.columns]
-    rsel = [F.col(quote(c)).alias(c + rsuf if c.lower() in clash else c) for c in right.columns]
-    return left.select(*lsel).join(right.select(*rsel), on, "left")
-
-
-def multiway_left_join(spine: DataFrame, tables: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
-    """Left-join any number of tables onto the spine, naming their columns
-    ``<name>__<column>`` in the caller's order."""
-    out = spine
-    for name, t in tables.items():
-        t = t.select(*[F.col(quote(c)) if c in on else F.col(quote(c)).alias(f"{name}__{c}")
-                       for c in t.columns])
-        out = out.join(t, list(on), "left")
-    return out
-
-
-def spread_to_panels(panels: DataFrame, lot_values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Copy lot-level values to every panel of the lot through the lot key.
-
-    Positional alignment is never used: a panel without lot values keeps NULLs.
-    """
-    if not by:
-        raise ValueError("spread_to_panels needs a lot key")
-    return panels.join(lot_values, list(by), "left")
-
-
 # --- ordered scans -------------------------------------------------------------
 
 
@@ -303,13 +171,3 @@ def bucketed_prefix(df: DataFrame, by: Sequence[str], order: Sequence[str], valu
     else:
         res = F.coalesce(F.col("__local"), F.lit(0)) + F.coalesce(F.col("__carry"), F.lit(0))
     return d.withColumn(out, res).drop("__bk", "__local", "__carry")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row duplicates removed (NULL equal to NULL, NaN equal to NaN)."""
-    return df.distinct()
-
-
-def write_consolidated(df: DataFrame, path: str) -> None:
-    """Write one table as one dataset, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)

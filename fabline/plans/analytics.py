@@ -25,7 +25,7 @@ from fabline.plans.capability import panel_capability_pooled, panel_spine
 from fabline.plans.equipment import distinct_log, parameter_daily_drift
 from fabline.plans.features import lot_attributes
 from fabline.plans.process_log import all_process_values_long, clean_log, first_pass_per_unit
-from fabline.plans.quality import latest_verdict
+from fabline.plans.quality import first_machine, latest_verdict
 from fabline.session import materialize
 from fabline.sources.tables import Tables
 
@@ -47,6 +47,50 @@ def parameter_cpk_correlation(values_long: DataFrame, pooled: DataFrame, min_pan
                     F.when(ok, F.col("r")).alias("pearson"), F.when(ok, F.col("b")).alias("slope")))
 
 
+def adjusted_machine_effects(machines: DataFrame, pooled: DataFrame, panels: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each machine's own influence on the mean distance, apart from that of the
+    product and of the other processes' machines, which whole lots share.
+
+    A panel's mean is modelled as a constant plus an effect of its product and of
+    its machine in each process, by least squares with the sum of squared effects
+    added.  Only counts and sums per pair of effects leave the panels; the system
+    solved from them is as large as the number of machines and products.
+    ``raw_diff`` is the plain difference from the average panel.
+    """
+    y = (pooled.where("mean is not null").select("material_id", "mean")
+         .join(panels.groupBy("material_id").agg(F.min("lot_id").alias("lot_id")), "material_id"))
+    centre = y.agg(F.avg("mean")).first()[0]
+    schema = "process_code string, eqp_id string, panels long, raw_diff double, effect double"
+    if centre is None:
+        return pooled.sparkSession.createDataFrame([], schema)
+    y = materialize(y.select("material_id", "lot_id", (F.col("mean") - centre).alias("y")), "panel-means")
+    product = y.join(lots.select("lot_id", "product_code"), "lot_id").where("product_code is not null")
+    effects = machines.where("eqp_id is not null").select("material_id", "process_code", "eqp_id").unionByName(
+        product.select("material_id", F.lit(None).cast("string").alias("process_code"), F.col("product_code").alias("eqp_id")))
+    item = F.struct("process_code", "eqp_id")
+    per_panel = materialize(effects.join(y, "material_id").groupBy("material_id", "y")
+                            .agg(F.collect_set(item).alias("items")), "panel-effects")
+    each = per_panel.select("y", "items", F.explode("items").alias("a"))
+    sums = each.groupBy("a").agg(F.count("*").alias("n"), F.sum("y").alias("s")).collect()
+    pairs = each.select("a", F.explode("items").alias("b")).where("a < b").groupBy("a", "b").count().collect()
+    place = {tuple(r.a): i + 1 for i, r in enumerate(sums)}
+    gram, right = np.zeros((len(sums) + 1, len(sums) + 1)), np.zeros(len(sums) + 1)
+    gram[0, 0] = y.count()
+    for r in sums:
+        i = place[tuple(r.a)]
+        gram[i, i], gram[0, i], gram[i, 0], right[i] = r.n + 1, r.n, r.n, r.s
+    for r in pairs:
+        i, j = place[tuple(r.a)], place[tuple(r.b)]
+        gram[i, j] = gram[j, i] = r["count"]
+    found = np.linalg.solve(gram, right)
+    rows = [(*r.a, r.n, r.s / r.n, float(found[place[tuple(r.a)]])) for r in sums if r.a.process_code is not None]
+    out = pooled.sparkSession.createDataFrame(rows, schema)
+    process = Window.partitionBy("process_code")
+    average = F.sum(F.col("effect") * F.col("panels")).over(process) / F.sum("panels").over(process)
+    return out.select("process_code", "eqp_id", "panels", F.round("raw_diff", 6).alias("raw_diff"),
+                      F.round(F.col("effect") - average, 6).alias("effect"))
+
+
 def standardized_vectors(long: DataFrame, features: list[str], complete: bool) -> tuple[DataFrame, list[str]]:
     """``material_id, features`` (a dense vector in ``features`` order) from
     long ``material_id, feature, value`` rows, without a wide pivot.
@@ -252,6 +296,11 @@ def parameter_cpk_correlation_job(spark: SparkSession, root: str) -> DataFrame:
     return parameter_cpk_correlation(long, panel_capability_pooled(t.measurement_files))
 
 
+def adjusted_machine_effects_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return adjusted_machine_effects(first_machine(clean_log(t)), panel_capability_pooled(t.measurement_files), t.panels, t.lots)
+
+
 def distance_mean_regression_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return distance_mean_regression(_values_long(t), _pooled(t))

@@ -82,6 +82,22 @@ def measurement_daily_intake(files: DataFrame) -> DataFrame:
                                  F.coalesce(F.sum("n_readings"), F.lit(0)).alias("readings"))
 
 
+def measurement_folder_summary(spark: SparkSession, root: str, usl: float = DEFAULT_USL) -> DataFrame:
+    """Files and capability of each folder below ``root`` that directly holds
+    measurement files, so a bad measuring run shows by its folder.
+
+    ``folder`` is relative to ``root``, '' for ``root`` itself.  Empty files count
+    among ``files``; ``accepted`` ones give the readings.
+    """
+    folder = F.regexp_replace("path", "/?[^/]*$", "").alias("folder")
+    listed = M.list_measurement_tree(spark, root).groupBy(folder).agg(F.count("*").alias("files"))
+    stats = process_capability(file_distances(M.read_measurement_tree(spark, root)).withColumn("folder", folder), ["folder"],
+                               "value_um", usl, extra=[F.countDistinct("path").alias("accepted")])
+    none = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return listed.join(stats, "folder", "left").select(
+        "folder", "files", none("accepted"), none("n").alias("readings"), "mean", "stddev", "cpk")
+
+
 def panel_spine(files: DataFrame, panels: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Distinct panels with an accepted file, with their lot: the rows of every
     per-panel output."""

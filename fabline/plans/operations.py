@@ -51,6 +51,34 @@ def operation_wait_times(op_log: DataFrame, cutoff: str | None = DEFAULT_CUTOFF)
                     seconds_between("match_ts", "start_time").alias("wait_s"))
 
 
+def lot_finish_forecast(op_log: DataFrame, lots: DataFrame, at: str = "2024-01-20 12:00:00") -> DataFrame:
+    """When each lot unfinished at ``at`` will finish.
+
+    A lot is finished once it has completed the highest operation seen.  The rest
+    of an unfinished lot's way is taken as the median time that finished lots of its
+    product needed from the same operation on; it is NULL when there are none, and
+    the expected finish may lie before ``at`` for a lot that is late.
+    """
+    e = usable_entries(op_log).where(F.col("t") <= F.lit(at).cast("timestamp_ntz"))
+    final = e.agg(F.max("op_no")).first()[0]
+    comp = F.when(F.col("kind") == "COMP", F.col("t"))
+    steps = e.groupBy("lot_id", "op_no").agg(F.max(comp).alias("comp"))
+    done = F.when(F.col("comp").isNotNull(), F.struct("comp", "op_no"))
+    finish = F.max(F.when(F.col("op_no") == F.lit(final), F.col("comp"))).alias("finish")
+    state = (steps.groupBy("lot_id").agg(F.max(done).alias("last"), finish)
+             .join(lots.select("lot_id", "product_code"), "lot_id", "left"))
+    finished = state.where("finish is not null").select("lot_id", "product_code", "finish")
+    rest = (steps.where("comp is not null").join(finished, "lot_id")
+            .groupBy("product_code", F.col("op_no").alias("last_op"))
+            .agg(F.count("*").alias("based_on"), F.median(seconds_between("comp", "finish")).alias("remaining_s")))
+    expected = from_micros(micros_of("last_comp") + (F.col("remaining_s") * 1_000_000).cast("long"))
+    return (state.where("finish is null")
+            .select("lot_id", "product_code", F.col("last.op_no").alias("last_op"), F.col("last.comp").alias("last_comp"))
+            .join(rest, ["product_code", "last_op"], "left")
+            .select("lot_id", "product_code", "last_op", "last_comp", F.coalesce("based_on", F.lit(0)).cast("long").alias("based_on"),
+                    "remaining_s", expected.alias("expected_finish")))
+
+
 def prior_completion_for_each_start(op_log: DataFrame) -> DataFrame:
     """Every distinct start with the latest strictly earlier completion of its
     lot (smallest operation number among simultaneous ones)."""
@@ -208,6 +236,11 @@ def operation_wait_times_job(spark: SparkSession, root: str) -> DataFrame:
     return operation_wait_times(Tables(spark, root).op_log)
 
 
+def lot_finish_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lot_finish_forecast(t.op_log, t.lots)
+
+
 def prior_completion_for_each_start_job(spark: SparkSession, root: str) -> DataFrame:
     return prior_completion_for_each_start(Tables(spark, root).op_log)
 
@@ -373,6 +406,21 @@ SELECT o.lot_id, o.entry_date, o.entry_time, o.kind, o.op_no, o.loaded_at,
 FROM op_log o LEFT JOIN lots l ON l.lot_id = o.lot_id
 WHERE reason IS NOT NULL"""
 
+LOT_FINISH_FORECAST_SQL = "WITH" + ENTRIES_SQL_CTE + r""",
+e AS (SELECT * FROM entries WHERE kind IN ('OPST', 'COMP') AND t <= TIMESTAMP '2024-01-20 12:00:00'),
+c AS (SELECT lot_id, op_no, max(t) AS comp FROM e WHERE kind = 'COMP' GROUP BY lot_id, op_no),
+f AS (SELECT c.lot_id, l.product_code, c.comp AS finish FROM c LEFT JOIN lots l ON l.lot_id = c.lot_id
+      WHERE c.op_no = (SELECT max(op_no) FROM e)),
+r AS (SELECT f.product_code, c.op_no, count(*) AS based_on, median(date_diff('second', c.comp, f.finish)) AS remaining_s
+      FROM c JOIN f ON f.lot_id = c.lot_id GROUP BY f.product_code, c.op_no),
+u AS (SELECT DISTINCT lot_id FROM e WHERE lot_id NOT IN (SELECT lot_id FROM f)),
+z AS (SELECT lot_id, op_no, comp FROM c QUALIFY row_number() OVER (PARTITION BY lot_id ORDER BY comp DESC, op_no DESC) = 1)
+SELECT u.lot_id, l.product_code, z.op_no AS last_op, z.comp AS last_comp, coalesce(r.based_on, 0) AS based_on,
+       CAST(r.remaining_s AS DOUBLE) AS remaining_s,
+       z.comp + to_microseconds(CAST(r.remaining_s * 1000000 AS BIGINT)) AS expected_finish
+FROM u LEFT JOIN lots l ON l.lot_id = u.lot_id LEFT JOIN z ON z.lot_id = u.lot_id
+LEFT JOIN r ON r.product_code = l.product_code AND r.op_no = z.op_no"""
+
 PRODUCT_OPERATION_WAITS_SQL = "WITH w AS (" + OPERATION_WAIT_TIMES_SQL + """)
 SELECT l.product_code, w.op_no, count(*) AS lots, count(w.wait_s) AS waited, avg(w.wait_s) AS avg_s,
        min(w.wait_s) AS min_s, max(w.wait_s) AS max_s

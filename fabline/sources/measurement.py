@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
@@ -91,22 +93,34 @@ def _parser(outputs: Sequence[str]):
     return parse
 
 
+def _tree(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", glob).load(root))
+
+
+def _below(root: str) -> Column:
+    """``path`` relative to ``root``, however the file system writes its own name before it."""
+    marker = F.lit(root.split(":", 1)[-1].rstrip("/") + "/")
+    at = F.instr("path", marker)
+    return F.when(at > 0, F.substring("path", at + F.length(marker), F.length("path"))).otherwise(F.col("path")).alias("path")
+
+
 def read_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv") -> DataFrame:
     """List measurement files at any depth below ``root`` as a binary table.
 
     ``path`` is made relative to ``root`` so that its first folder is the lot
     prefix, and the modification time becomes a zone-less timestamp in the
-    session time zone.  Zero-byte files are not listed by the binary source.
+    session time zone.  Zero-byte files are not among them, since the binary
+    source skips these; :func:`list_measurement_tree` has them.
     """
-    marker = root.split(":", 1)[-1].rstrip("/") + "/"
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", glob).load(root))
-    pos = F.instr(F.col("path"), marker)
-    rel = F.when(pos > 0, F.expr("substring(path, instr(path, m) + length(m))")
-                 .alias("p")).otherwise(F.col("path"))
-    return (df.withColumn("m", F.lit(marker))
-            .select(rel.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-                    "length", "content"))
+    return _tree(spark, root, glob).select(
+        _below(root), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")
+
+
+def list_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv") -> DataFrame:
+    """Relative ``path`` of every file that Spark's listing of ``root`` has, zero-byte ones included."""
+    names = pd.DataFrame({"path": [unquote(f) for f in _tree(spark, root, glob).inputFiles()]}, dtype="object")
+    return spark.createDataFrame(names, "path string").select(_below(root))
 
 
 def has_bom(content: str | Column = "content") -> Column:

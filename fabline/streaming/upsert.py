@@ -41,8 +41,8 @@ def upsert_panel_features(spark: SparkSession, files_dir: str, op_log_dir: str,
     run = 0
     new_files, new_ops = files, op_log
     if _exists(spark, progress):
-        done = spark.read.parquet(progress)
-        run = done.agg(F.max(RUN)).first()[0] + 1
+        done = spark.read.schema(f"source_file string, {RUN} int").parquet(progress)
+        run = done.agg(F.coalesce(F.max(RUN), F.lit(-1))).first()[0] + 1
         new_files = files.join(done, "source_file", "left_anti")
         new_ops = op_log.join(done, "source_file", "left_anti")
     sources = new_files.select("source_file").unionByName(new_ops.select("source_file")).distinct()

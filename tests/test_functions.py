@@ -45,15 +45,6 @@ def test_first_row_per_key_ties_and_nulls(spark):
     assert got == {"k": (2, "a"), "j": (None, "y")}
 
 
-def test_left_join_suffixed_and_multiway(spark):
-    a = spark.createDataFrame([(1, "x")], "id int, v string")
-    b = spark.createDataFrame([(1, "y"), (1, "z")], "id int, v string")
-    out = R.left_join_suffixed(a, b, ["id"])
-    assert out.columns == ["id", "v", "v_right"] and out.count() == 2
-    m = R.multiway_left_join(a.select("id"), {"p1": a, "p2": b}, ["id"])
-    assert m.columns == ["id", "p1__v", "p2__v"]
-
-
 def test_bucketed_prefix_matches_plain_window(spark):
     import random
     rnd = random.Random(1)
@@ -75,38 +66,6 @@ def test_jdbc_predicates_cover_keys_once():
     assert sum(p.count("'") for p in preds) == 2 * 4 + 2
 
 
-def test_small_relational_operators(spark):
-    df = spark.createDataFrame([(1, "a", dt.date(2024, 1, 24), None), (2, "b", dt.date(2024, 1, 26), None),
-                                (2, "b", dt.date(2024, 1, 26), None), (3, None, dt.date(2024, 1, 25), None)],
-                               "k int, s string, d date, empty double")
-    assert R.filter_in_list(df, "s", ["a", "b"]).count() == 3
-    assert R.filter_date_cutoff(df, "d", "2024-01-25").count() == 2
-    assert R.filter_conjunction(df, F.col("k") > 1, F.col("s") == "b").count() == 2
-    assert R.filter_prefix(df, "s", "a").count() == 1
-    assert R.drop_null_rows(df, ["s"]).count() == 3
-    assert R.distinct_rows(df).count() == 3
-    assert R.drop_all_null_columns(df).columns == ["k", "s", "d"]
-    assert R.drop_columns_if_present(df, ["S", "nope"]).columns == ["k", "d", "empty"]
-    assert R.lead_columns(df, ["d", "k"]).columns == ["d", "k", "s", "empty"]
-    assert R.select_rename(df, {"k": "key"}).columns == ["key"]
-    assert R.attach_constants(df.select("k"), {"size": "27x24", "n": 352}).dtypes == [
-        ("k", "int"), ("size", "string"), ("n", "int")]
-    ordered = R.sort_by_key(df, ["s"]).orderBy("position").collect()
-    assert [r.s for r in ordered] == ["a", "b", "b", None] and [r.position for r in ordered] == [1, 2, 3, 4]
-    assert [r.k for r in R.limit_rows(df, 2, ["k"]).collect()] == [1, 2]
-    assert R.union_by_name(df.select("k"), df.select("s")).columns == ["k", "s"]
-    assert {tuple(r) for r in R.distinct_keys(df, ["s"], "k").collect()} == {("a", 1), ("b", 2), (None, 3)}
-    assert {tuple(r) for r in R.conditional_max(df, ["s"], "k", F.col("k") > 1, "m").collect()} == {
-        ("a", None), ("b", 2), (None, 3)}
-    # Both tied rows of key "b" stay; a NULL key matches nothing (SQL semantics).
-    latest = R.latest_rows_per_key(df, ["s"], "d")
-    assert sorted(r.k for r in latest.collect()) == [1, 2, 2]
-    rows = spark.createDataFrame([(1,), (2,)], "ticket int")
-    lotv = spark.createDataFrame([(1, 10)], "ticket int, v int")
-    assert sorted(tuple(r) for r in R.spread_to_panels(rows, lotv, ["ticket"]).collect()) == [(1, 10), (2, None)]
-    assert R.filter_row_width(spark.createDataFrame([(["a", "b"],), (["a"],)], "fields array<string>")).count() == 1
-
-
 def test_sort_positions_are_consecutive_across_partitions(spark):
     import random
     rnd = random.Random(3)

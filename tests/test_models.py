@@ -135,3 +135,31 @@ def test_unmeasured_uninspected_panels_are_scored(spark, sf0001):
     want = {r[0] for r in first.where(F.coalesce(*PROCESS_VALUES).isNotNull()).select("material_id").distinct().collect()}
     assert {r[0] for r in AN.verdict_classifier_job(spark, sf0001).select("material_id").collect()} == want
     assert {r[0] for r in AN.panel_clustering_job(spark, sf0001).select("material_id").collect()} == want
+
+
+def test_machine_effects_equal_penalised_least_squares(spark):
+    """Compared with a dense solution over one column for each machine and product (values made up for the test)."""
+    rnd = np.random.default_rng(2)
+    n = 60
+    lot, first, second = rnd.integers(0, 9, n), rnd.integers(0, 3, n), rnd.integers(0, 2, n)
+    y = 10 + 0.3 * first - 0.5 * second + 0.2 * (lot % 3) + rnd.normal(0, 0.1, n)
+    pooled = spark.createDataFrame([(f"P{i}", float(v)) for i, v in enumerate(y)] + [("none", None)], "material_id string, mean double")
+    machines = spark.createDataFrame(
+        [(f"P{i}", "A", f"a{first[i]}" if i % 7 else None) for i in range(n)] + [(f"P{i}", "B", f"b{second[i]}") for i in range(n)],
+        "material_id string, process_code string, eqp_id string")
+    panels = spark.createDataFrame([(f"P{i}", int(lot[i])) for i in range(n)], "material_id string, lot_id long")
+    lots = spark.createDataFrame([(i, f"x{i % 3}") for i in range(8)], "lot_id long, product_code string")
+    used = np.arange(n) % 7 > 0
+    columns = {("A", f"a{k}"): (first == k) & used for k in range(3)} | {("B", f"b{k}"): second == k for k in range(2)}
+    products = [(lot % 3 == k) & (lot < 8) for k in range(3)]
+    x = np.array([np.ones(n), *columns.values(), *products], float).T
+    found = np.linalg.solve(x.T @ x + np.diag([0] + [1] * (x.shape[1] - 1)), x.T @ y)[1:]
+    want = {}
+    for process in "AB":
+        own = [(k, c, e) for (k, c), e in zip(columns.items(), found) if k[0] == process]
+        average = sum(c.sum() * e for _, c, e in own) / sum(c.sum() for _, c, _ in own)
+        want |= {k: (c.sum(), y[c].mean() - y.mean(), e - average) for k, c, e in own}
+    got = {(r.process_code, r.eqp_id): (r.panels, r.raw_diff, r.effect)
+           for r in AN.adjusted_machine_effects(machines, pooled, panels, lots).collect()}
+    assert got.keys() == want.keys()
+    assert all(np.allclose(got[k], want[k], atol=1e-6) for k in want)
