@@ -67,10 +67,13 @@ class LanguageModel:
 
 
 def sample_per_language(labelled: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` different texts of each language at most, chosen by a digest."""
+    """About ``per_language`` rows of each language, chosen by a digest of the text.
+
+    Copies of a text are chosen together, so a text with very many can make the sample larger.
+    """
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     return (labelled.join(F.broadcast(sizes), "lang")
-            .where(F.pmod(F.xxhash64("text"), F.col("n")) < per_language).drop("n").distinct())
+            .where(F.pmod(F.xxhash64("text"), F.col("n")) < per_language).drop("n"))
 
 
 def _log_frequencies(counts: DataFrame, languages: list[str], least: int) -> dict[str, np.ndarray]:
@@ -87,7 +90,7 @@ def _log_frequencies(counts: DataFrame, languages: list[str], least: int) -> dic
 
 
 def train(labelled: DataFrame, per_language: int = 4000, least_words: int = 4, least_grams: int = 8) -> LanguageModel:
-    """Model from ``text`` and ``lang`` of at most about ``per_language`` different texts per language.
+    """Model from ``text`` and ``lang`` of at most about ``per_language`` rows per language.
 
     Rows without text or language are left out.  The model holds the words seen
     ``least_words`` times and the n-grams in words seen ``least_grams`` times, so its
