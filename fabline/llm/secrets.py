@@ -28,7 +28,7 @@ STRONG = {
 #: Parts that count only together: kind, role, pattern.
 WEAK = {
     "login": ("identifier", rf"(?i)\b(?:user(?:name)?|login|client_?id|access_?key(?:_?id)?){NAMED}[a-z0-9_.@-]{{3,}}"),
-    "key": ("secret", r"(?<![A-Za-z0-9+/=])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])"
+    "key": ("secret", r"(?<![A-Za-z0-9+/])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])"
                       r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     "phrase": ("secret", rf"""(?i)\b(?:pwd|pass|passphrase|private_?key){NAMED}[^\s"']{{6,}}"""),
     "endpoint": ("endpoint", r"""(?i)\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+"""
