@@ -75,14 +75,15 @@ def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     ``parts`` has row_id, start, rank, end.  A secret needs an identifier or an
     endpoint in its scope; the others need a secret.  Parts meet in buckets as wide
-    as the scope, so a text with many parts is not compared part by part, and a
-    semi join keeps each part once however many partners it has.
+    as the scope, in all that they reach, so a text with many parts is not compared
+    part by part, and a semi join keeps each part once however many partners it has.
     """
     roles = [*ROLE_OF_STRONG.values(), *[role for role, _ in WEAK.values()]]
     parts = parts.withColumn("secret", F.get(F.array(*[F.lit(r == "secret") for r in roles]), F.col("rank")))
     weak = parts.where(F.col("rank") >= len(STRONG)).withColumn("bucket", F.explode(
         F.sequence((F.col("start") / scope).cast("int") - 1, (F.col("end") / scope).cast("int") + 1))).alias("w")
-    partners = parts.withColumn("bucket", (F.col("start") / scope).cast("int")).alias("p")
+    partners = parts.withColumn("bucket", F.explode(
+        F.sequence((F.col("start") / scope).cast("int"), (F.col("end") / scope).cast("int")))).alias("p")
     near = ((F.col("w.row_id") == F.col("p.row_id")) & (F.col("w.bucket") == F.col("p.bucket"))
             & (F.col("w.secret") != F.col("p.secret"))
             & (F.col("p.start") <= F.col("w.end") + scope) & (F.col("w.start") <= F.col("p.end") + scope))
