@@ -1,5 +1,8 @@
 """Published licence texts, licence names and the phrases of short notices."""
 
+import re
+from importlib.resources import files
+
 GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -38,7 +41,7 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-#: Whole licence texts by identifier.
+#: Short licence texts by identifier.
 TEXTS = {
     "MIT": GRANT + """
 
@@ -57,6 +60,33 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
     "0BSD": ISC_GRANT + ".\n\n" + ISC_END,
 }
 
+#: Postal and web addresses that editions of the GNU licences give for their publisher.
+ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+             "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+             "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Identifier and text of the long licences, with and without the advice after their terms, for every address."""
+    found = []
+    for file in files("fabline.llm").joinpath("license_files").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        for part in {text, terms, terms + end}:
+            found += [(name, re.sub("51 Franklin Street.*USA", address, part)) for address in ADDRESSES]
+    return found
+
+
+#: Titles above a text, besides the names below.
+TITLES = {
+    "MIT": ["MIT License (MIT)", "MIT License (Expat)", "Expat License"],
+    "BSD-2-Clause": ["2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "FreeBSD License", "BSD License"],
+    "BSD-3-Clause": ["3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License",
+                     "Revised BSD License", "BSD License"],
+    "ISC": ["ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+}
+
 #: Names under which notices cite a licence.
 NAMES = {
     "MIT": ["MIT License", "MIT"],
@@ -65,23 +95,39 @@ NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause"],
     "ISC": ["ISC License", "ISC"],
     "0BSD": ["Zero-Clause BSD License", "0BSD"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GPL-2.0", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, version 3.0", "GNU General Public License, version 3", "GPL-3.0", "GPLv3"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL-3.0", "AGPLv3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPL-2.0", "GPLv2", "GPL-2.0-only", "GPL-2.0-or-later"],
+    "GPL-3.0": ["GNU General Public License, version 3.0", "GNU General Public License, version 3", "GPL-3.0", "GPLv3",
+                "GPL-3.0-only", "GPL-3.0-or-later"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL-2.1", "LGPLv2.1", "LGPL-2.1-only", "LGPL-2.1-or-later"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL-3.0", "AGPLv3", "AGPL-3.0-only", "AGPL-3.0-or-later"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
     "CC0-1.0": ["CC0 1.0", "CC0-1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "CC-BY-4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "CC-BY-SA-4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "CC-BY-ND-4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
 
 #: Phrases of one-line notices around a name.
 NOTICES = ["{}", "licensed under {}", "licensed under the {}", "released under {}", "released under the {}",
            "distributed under the {}", "available under the {}", "this work is licensed under {}",
            "this work is licensed under the {}", "this work is licensed under a {}", "this software is licensed under the {}",
-           "this project is licensed under the {}", "SPDX-License-Identifier: {}", "License: {}"]
+           "this project is licensed under the {}", "SPDX-License-Identifier: {}", "License: {}",
+           "licensed under the terms of the {}", "distributed under the terms of the {}"]
+
+GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+       ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+#: Phrases of the standard notices, which may run over several lines.
+PASSAGES = [
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    *[(k, phrase.format(kind, version)) for k, kind, version in GNU for phrase in (
+        "GNU {} Public License as published by the Free Software Foundation; either version {} of the License",
+        "GNU {} Public License as published by the Free Software Foundation; version {} of the License",
+        "GNU {} Public License as published by the Free Software Foundation, version {}",
+        "GNU {} Public License version {} as published by the Free Software Foundation")],
+]
 
 #: Spellings that count as equal, after lower-casing.
 SPELLINGS = {
@@ -90,5 +136,5 @@ SPELLINGS = {
     "favour": "favor", "fulfil ": "fulfill ", "recognise": "recognize", "utilisation": "utilization",
     "acknowledgement": "acknowledgment", "judgement": "judgment", "merchantibility": "merchantability",
     "non-commercial": "noncommercial", "per cent": "percent", "whilst": "while", "copyright owner": "copyright holder",
-    "and/or": "and or",
+    "and/or": "and or", "https://": "http://",
 }
