@@ -1,10 +1,9 @@
 """Main text of web pages from flat text blocks.
 
 A page is cut into blocks at the tags that start a new line.  Each block has its
-word count and link density, those of its neighbours, and where it stands: inside
-an element meant for the article, inside one meant for something else, or neither.
-A decision tree trained on a small labelled table says which blocks are article
-text.
+word count and link density, those of its neighbours in the same surroundings, and
+where it stands: inside an element meant for the article or not, and inside one
+that is named for something else or not.  No single one of them decides: a decision tree trained on a small labelled table says which blocks are article text.
 """
 
 from __future__ import annotations
@@ -31,72 +30,141 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
              "s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = {"article", "main"}
-ASIDE = {"nav", "aside", "footer", "form", "button", "dialog", "menu", "head"}
-#: Words in class, id and role that mark something other than the article.
+ASIDE = {"nav", "aside", "footer", "button", "dialog", "menu", "head"}
+#: Class names, ids and roles that hint at something other than the article, alone or joined with each other and ``PLAIN_WORDS``.
 OTHER_WORDS = set("ad ads adv advert adverts advertisement adsense sponsor sponsored promo promotion promoted cookie cookies consent gdpr "
                   "newsletter subscribe subscription signup login breadcrumb breadcrumbs sidebar menu nav navbar navigation related "
                   "recommended recommendations share sharing social comment comments disqus reply replies respond footer masthead "
                   "topbar popup modal overlay pagination pager toolbar widget widgets banner complementary contentinfo search "
                   "copyright disclaimer notice notices notification alert skip".split())
-ARTICLE_WORDS = set("article content post entry story main body text".split())
+PLAIN_WORDS = set("site page main top bottom left right box bar block area list item items links link buttons button icons section "
+                  "container wrapper wrap inner posts post articles body form text primary secondary global".split())
 
-#: Labelled blocks: words and link density of the block, of the one before and of the one after, place
-#: (1 in the article's element, 0 on a page without one, -1 beside it, -2 in an element for something else), article text.
+#: Labelled blocks: words and link density of the block, of the one before and of the one after in the same surroundings, place
+#: (1 in the article's element, 0 on a page without one, -1 beside it), hint (1 in an element whose name hints at something else,
+#: 2 in one that is for something else), article text.
 LABELLED = """
-12 0.0 1 1.0 14 0.0 1 1
-1 0.0 9 0.0 31 0.0 1 1
-31 0.0 1 0.0 1 0.0 1 1
-85 0.02 40 0.0 60 0.1 1 1
-3 1.0 50 0.0 44 0.0 1 1
-9 1.0 8 1.0 7 1.0 1 1
-6 0.5 80 0.0 0 0.0 1 1
-2 0.0 0 0.0 90 0.0 1 1
-1 0.0 0 0.0 0 0.0 1 1
-4 0.0 3 1.0 2 1.0 1 1
-3 0.0 2 1.0 4 0.0 1 1
-5 0.0 4 0.0 3 1.0 1 1
-1 1.0 1 1.0 1 1.0 1 1
-3 1.0 2 1.0 40 0.0 1 1
-20 0.8 30 0.0 25 0.0 1 1
-12 0.7 8 0.9 9 0.8 1 1
-7 0.4 6 0.5 0 0.0 1 1
-2 0.0 1 0.0 3 0.0 1 1
-1 1.0 1 1.0 1 1.0 -2 0
-8 0.0 1 1.0 12 0.0 -2 0
-60 0.0 5 0.0 55 0.0 -2 0
-25 0.1 30 0.0 4 0.5 -2 0
-3 0.0 90 0.0 3 0.0 -2 0
-12 0.3 70 0.0 0 0.0 -2 0
-40 0.0 40 0.0 40 0.0 -2 0
-5 0.0 1 1.0 80 0.0 -1 0
-14 0.2 60 0.0 0 0.0 -1 0
-30 0.0 4 0.0 12 0.0 -1 0
-2 1.0 2 1.0 2 1.0 -1 0
-70 0.0 12 0.0 3 1.0 -1 0
-80 0.0 60 0.0 50 0.0 0 1
-35 0.05 6 0.0 70 0.0 0 1
-25 0.0 30 0.0 28 0.1 0 1
-22 0.1 2 1.0 40 0.0 0 1
-18 0.0 45 0.0 8 0.0 0 1
-6 0.0 2 1.0 60 0.0 0 1
-4 0.0 50 0.0 45 0.0 0 1
-8 0.0 40 0.0 30 0.0 0 1
-1 0.0 30 0.0 35 0.0 0 1
-2 0.0 22 0.0 3 0.0 0 1
-1 0.0 20 0.0 0 0.0 0 1
-3 0.0 0 0.0 20 0.0 0 1
-5 0.0 0 0.0 4 0.0 0 1
-16 0.0 0 0.0 0 0.0 0 1
-30 0.2 3 1.0 3 1.0 0 1
-1 1.0 1 1.0 1 1.0 0 0
-3 1.0 2 1.0 40 0.0 0 0
-6 0.9 50 0.0 5 1.0 0 0
-20 0.8 30 0.0 25 0.0 0 0
-12 0.7 8 0.9 9 0.8 0 0
-4 0.0 3 1.0 2 1.0 0 0
-3 0.0 2 1.0 4 0.0 0 0
-5 0.0 4 0.0 3 1.0 0 0
-7 0.4 6 0.5 0 0.0 0 0
+12 0.0 1 1.0 14 0.0 1 0 1
+1 0.0 9 0.0 31 0.0 1 0 1
+31 0.0 1 0.0 1 0.0 1 0 1
+85 0.02 40 0.0 60 0.1 1 0 1
+3 1.0 50 0.0 44 0.0 1 0 1
+9 1.0 8 1.0 7 1.0 1 0 0
+6 0.5 80 0.0 0 0.0 1 0 1
+2 0.0 0 0.0 90 0.0 1 0 1
+1 0.0 0 0.0 0 0.0 1 0 1
+4 0.0 3 1.0 2 1.0 1 0 1
+3 0.0 2 1.0 4 0.0 1 0 1
+5 0.0 4 0.0 3 1.0 1 0 1
+1 1.0 1 1.0 1 1.0 1 0 0
+3 1.0 2 1.0 40 0.0 1 0 0
+20 0.8 30 0.0 25 0.0 1 0 1
+12 0.7 8 0.9 9 0.8 1 0 0
+7 0.4 6 0.5 0 0.0 1 0 1
+2 0.0 1 0.0 3 0.0 1 0 1
+1 1.0 1 1.0 1 1.0 1 2 0
+1 1.0 1 1.0 1 1.0 0 1 0
+8 0.0 1 1.0 12 0.0 1 2 0
+8 0.0 1 1.0 12 0.0 0 1 0
+60 0.0 5 0.0 55 0.0 1 2 0
+60 0.0 5 0.0 55 0.0 0 1 0
+25 0.1 30 0.0 4 0.5 1 2 0
+25 0.1 30 0.0 4 0.5 0 1 0
+3 0.0 90 0.0 3 0.0 1 2 0
+3 0.0 90 0.0 3 0.0 0 1 0
+12 0.3 70 0.0 0 0.0 1 2 0
+12 0.3 70 0.0 0 0.0 0 1 0
+40 0.0 40 0.0 40 0.0 1 2 0
+40 0.0 40 0.0 40 0.0 0 1 0
+30 0.0 4 0.0 12 0.0 -1 0 0
+2 1.0 2 1.0 2 1.0 -1 0 0
+70 0.0 12 0.0 3 1.0 -1 0 0
+80 0.0 60 0.0 50 0.0 0 0 1
+35 0.05 6 0.0 70 0.0 0 0 1
+25 0.0 30 0.0 28 0.1 0 0 1
+22 0.1 2 1.0 40 0.0 0 0 1
+18 0.0 45 0.0 8 0.0 0 0 1
+6 0.0 2 1.0 60 0.0 0 0 1
+4 0.0 50 0.0 45 0.0 0 0 1
+8 0.0 40 0.0 30 0.0 0 0 1
+1 0.0 30 0.0 35 0.0 0 0 1
+2 0.0 22 0.0 3 0.0 0 0 1
+1 0.0 20 0.0 0 0.0 0 0 1
+3 0.0 0 0.0 20 0.0 0 0 1
+5 0.0 0 0.0 4 0.0 0 0 1
+16 0.0 0 0.0 0 0.0 0 0 1
+30 0.2 3 1.0 3 1.0 0 0 1
+1 1.0 1 1.0 1 1.0 0 0 0
+3 1.0 2 1.0 40 0.0 0 0 0
+6 0.9 50 0.0 5 1.0 0 0 0
+20 0.8 30 0.0 25 0.0 0 0 0
+12 0.7 8 0.9 9 0.8 0 0 0
+4 0.0 3 1.0 2 1.0 0 0 0
+3 0.0 2 1.0 4 0.0 0 0 0
+5 0.0 4 0.0 3 1.0 0 0 0
+7 0.4 6 0.5 0 0.0 0 0 0
+2 1.0 0 0.0 3 1.0 1 0 0
+4 1.0 30 0.0 3 1.0 1 0 0
+80 0.0 60 0.0 70 0.0 -1 0 1
+45 0.0 5 0.0 50 0.0 -1 0 1
+40 0.0 45 0.0 0 0.0 -1 0 1
+200 0.0 3 0.0 0 0.0 -1 0 1
+120 0.0 0 0.0 0 0.0 -1 0 1
+5 0.0 0 0.0 80 0.0 -1 0 1
+4 0.0 50 0.0 45 0.0 -1 0 1
+12 0.0 12 0.0 12 0.0 1 0 1
+12 0.0 2 0.0 12 0.0 1 0 1
+12 0.0 12 0.0 0 0.0 1 0 1
+8 0.0 8 0.0 8 0.0 1 0 1
+2 0.0 2 0.0 2 0.0 1 0 1
+1 0.0 2 0.0 8 0.0 1 0 1
+6 0.0 6 0.0 3 0.0 1 0 1
+2 0.0 0 0.0 12 0.0 1 0 1
+5 0.0 0 0.0 3 0.0 1 0 1
+16 0.0 15 0.0 18 0.0 1 0 1
+20 0.0 1 0.0 1 0.0 1 0 1
+15 0.0 30 0.0 2 0.0 1 0 1
+3 0.0 18 0.0 14 0.0 1 0 1
+12 0.0 12 0.0 12 0.0 0 0 1
+12 0.0 2 0.0 12 0.0 0 0 1
+12 0.0 12 0.0 0 0.0 0 0 1
+8 0.0 8 0.0 8 0.0 0 0 1
+2 0.0 2 0.0 2 0.0 0 0 1
+1 0.0 2 0.0 8 0.0 0 0 1
+6 0.0 6 0.0 3 0.0 0 0 1
+2 0.0 0 0.0 12 0.0 0 0 1
+5 0.0 0 0.0 3 0.0 0 0 1
+16 0.0 15 0.0 18 0.0 0 0 1
+20 0.0 1 0.0 1 0.0 0 0 1
+15 0.0 30 0.0 2 0.0 0 0 1
+3 0.0 18 0.0 14 0.0 0 0 1
+22 0.0 22 0.0 22 0.0 -1 0 1
+25 0.0 3 0.0 30 0.0 -1 0 1
+22 0.0 24 0.0 0 0.0 -1 0 1
+20 0.0 40 0.0 8 0.0 -1 0 1
+2 0.0 0 0.0 22 0.0 -1 0 1
+6 0.0 0 0.0 0 0.0 -1 0 0
+22 0.0 1 0.0 0 0.0 0 0 1
+30 0.0 4 0.0 6 0.0 0 0 1
+12 0.0 8 0.0 5 0.0 0 0 1
+1 0.0 2 0.0 1 0.0 0 0 1
+1 0.0 1 0.0 0 0.0 0 0 1
+60 0.0 12 0.0 0 0.0 0 0 1
+12 0.0 3 0.0 0 0.0 -1 0 0
+4 1.0 60 0.0 5 1.0 -1 0 0
+20 0.9 50 0.0 60 0.0 -1 0 0
+120 0.0 100 0.0 90 0.0 0 1 1
+150 0.0 5 0.0 110 0.0 -1 1 1
+130 0.0 90 0.0 0 0.0 1 1 1
+9 0.0 0 0.0 0 0.0 1 1 0
+9 0.0 0 0.0 0 0.0 -1 1 0
+22 0.0 0 0.0 0 0.0 -1 1 0
+8 0.0 9 0.0 12 0.0 1 1 0
+120 0.0 100 0.0 90 0.0 0 2 0
+150 0.0 5 0.0 110 0.0 -1 2 0
+130 0.0 90 0.0 0 0.0 1 2 0
+9 0.0 0 0.0 0 0.0 -1 2 0
+1 1.0 1 1.0 1 1.0 -1 2 0
 """
 
 
@@ -106,31 +174,42 @@ class Block:
     words: int
     linked: int
     place: int
+    hint: int
 
 
-def _place(name: str, attributes: str, inside: int) -> int:
-    """Place of an element's text, given that of the element around it."""
-    if inside == -2:
-        return -2
-    words: set[str] = set()
+def _hints(name: str) -> bool:
+    """Whether a whole class name, id or role stands for something other than the article."""
+    words = set(re.split(r"[-_0-9]+", name)) - {""}
+    return bool(words & OTHER_WORDS) and words <= OTHER_WORDS | PLAIN_WORDS
+
+
+def _place(name: str, attributes: str, inside: tuple[int, int]) -> tuple[int, int]:
+    """Place and hint of an element's text, given those of the element around it; the hint of text never shown is 3."""
+    place, hint = inside
+    if hint == 3:
+        return inside
+    if name in ARTICLE:
+        place, hint = 1, 0
+    elif name in ASIDE or (name == "header" and place != 1):
+        hint = 2
+    elif name == "form":
+        hint = max(hint, 1)
     for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and re.search(r"display\s*:\s*none", value)):
-            return -2
-        if key in ("class", "id", "role"):
-            words.update(re.split(r"[^a-z]+", value))
-    if name in ASIDE or (name == "header" and inside != 1) or (words & OTHER_WORDS and name not in ("body", "html", *ARTICLE)):
-        return -2
-    return 1 if name in ARTICLE else inside
+            return place, 3
+        if key in ("class", "id", "role") and name not in ("body", "html") and any(map(_hints, value.split())):
+            hint = max(hint, 1)
+    return place, hint
 
 
 def text_blocks(page: str) -> list[Block]:
     """Blocks of a page in order, character references decoded and white space joined."""
     blocks: list[Block] = []
-    open_: list[tuple[str, int]] = []
+    open_: list[tuple[str, tuple[int, int]]] = []
     parts: list[str] = []
     linked: list[str] = []
-    place, in_link, at = 0, False, 0
+    place, in_link, at = (0, 0), False, 0
 
     def add(text: str) -> None:
         if text:
@@ -141,8 +220,8 @@ def text_blocks(page: str) -> list[Block]:
     def close() -> None:
         if parts:
             words = html.unescape("".join(parts)).split()
-            if words:
-                blocks.append(Block(" ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), place))
+            if words and place[1] < 3:
+                blocks.append(Block(" ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), *place))
             parts.clear()
             linked.clear()
 
@@ -184,10 +263,15 @@ def text_blocks(page: str) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> np.ndarray:
     """Rows as in ``LABELLED``, without the label."""
-    own = np.array([[b.words, b.linked / b.words] for b in blocks]).reshape(-1, 2)
-    none = np.zeros((1, 2))
-    return np.hstack([own, np.vstack([none, own[:-1]]) if len(own) else own, np.vstack([own[1:], none]) if len(own) else own,
-                      np.array([b.place for b in blocks], float).reshape(-1, 1)])
+    rows = np.zeros((len(blocks), 8))
+    last: dict[tuple[int, int], int] = {}
+    for i, b in enumerate(blocks):
+        rows[i, :2], rows[i, 6:] = (b.words, b.linked / b.words), (b.place, b.hint)
+        before = last.get((b.place, b.hint))
+        if before is not None:
+            rows[i, 2:4], rows[before, 4:6] = rows[before, :2], rows[i, :2]
+        last[b.place, b.hint] = i
+    return rows
 
 
 class DecisionTree:
