@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from fabline.llm.texts import arrow_texts
 
-#: Elements whose content is never shown as text.
+#: Elements whose content is never shown as text; one closed by "/>" has none, unless the sign ends an unquoted address.
 UNSEEN = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title|canvas|audio|video"
-TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:[^>"']|"[^"]*"|'[^']*')*(?:/>|>.*?(?:</\1\s*>|\Z))"""
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:=[^\s"'>]*/[^\s"'>]+|[^>"'/]|/(?!>)|"[^"]*"|'[^']*')*+(?:/>|>.*?(?:</\1\s*>|\Z))"""
                    r"""|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 #: Elements that stay within a line.
