@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fabline.llm import (bpe, embeddings, html_text, languages, licenses, near_duplicates, packing, quality_model,
+from fabline.llm import (bpe, embeddings, html_text, languages, licenses, near_duplicates, packing, passages, quality_model,
                          quality_rules, secrets)
 
 
@@ -67,3 +68,9 @@ def near_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
 def language_job(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from labelled ones."""
     return languages.label_languages(_table(spark, folder, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that stand more than once, as a digest."""
+    left = passages.remove_repeated_passages(_table(spark, folder, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
