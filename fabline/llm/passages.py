@@ -36,6 +36,9 @@ from fabline.session import materialize
 RUNS = 64
 #: Words of the different stretches that share an automaton.
 SHARD_WORDS = 60_000
+#: Tasks that share the stretches of an anchor with more than this part of all of them; there are no more such anchors than that.
+SALTS = 32
+HOT = 1000
 #: An odd number whose powers place words in a stretch's hash, and its inverse modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -163,19 +166,36 @@ class SuffixAutomaton:
         return found
 
 
-def repeated_runs(docs: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
+class Spread:
+    """Deals rows by anchor, those of very common anchors over several tasks; ``anchors`` has key and n."""
+
+    def __init__(self, anchors: DataFrame):
+        total = anchors.agg(F.sum("n")).first()[0] or 0
+        self.hot = F.col("key").isin([r.key for r in anchors.where(F.col("n") > total / HOT).select("key").collect()])
+
+    def rows(self, rows: DataFrame, by: str) -> DataFrame:
+        """Adds a salt, a hash of ``by`` where the anchor is common."""
+        return rows.withColumn("salt", F.when(self.hot, F.pmod(F.xxhash64(by), F.lit(SALTS))).otherwise(0))
+
+    def everywhere(self, rows: DataFrame) -> DataFrame:
+        """Repeats rows of common anchors for each salt, so that they meet all rows of the anchor."""
+        every = F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))
+        return rows.withColumn("salt", F.explode(F.when(self.hot, every).otherwise(F.array(F.lit(0).cast("long")))))
+
+
+def repeated_runs(docs: DataFrame, pieces: DataFrame, anchors: DataFrame, spread: Spread, window: int) -> DataFrame:
     """key, digest, found: which runs of each stretch in question are repeated, as bits.
 
-    ``docs`` has doc, doc_id and text; ``pieces`` all stretches.
+    ``docs`` has doc, doc_id and text; ``pieces`` all stretches; ``anchors`` those that stand at several places.
     """
-    common = pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    classes = materialize(pieces.join(common, "key", "left_semi").groupBy("key", "digest").agg(
+    common = spread.rows(pieces, "digest").join(spread.everywhere(anchors.select("key")).hint("merge"), ["key", "salt"], "left_semi")
+    classes = materialize(common.groupBy("key", "salt", "digest").agg(
         F.count("*").alias("places"), F.min(F.struct("doc", "start", "runs")).alias("at")), "stretches")
     size = F.col("at.runs") + window - 1
     total = classes.agg(F.sum(size)).first()[0] or 0
-    groups = classes.groupBy("key").agg(F.sum(size).alias("words"))
+    groups = spread.everywhere(classes.groupBy("key").agg(F.sum(size).alias("words")))
     shard = F.when(F.col("words") <= SHARD_WORDS, F.pmod(F.xxhash64("key"), F.lit(total // SHARD_WORDS + 1)))
-    hosts = (classes.join(groups, "key").groupBy(F.col("at.doc").alias("doc"))
+    hosts = (classes.join(groups, ["key", "salt"]).groupBy(F.col("at.doc").alias("doc"))
              .agg(F.collect_list(F.struct("at.start", "at.runs", "key", "digest", "places", shard.alias("shard"))).alias("wanted")))
     row = "key long, digest long, places long, shard long"
 
@@ -224,7 +244,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     joined by single spaces.  Null and empty texts, and those shorter than the window, lose
     nothing; a repeated row counts as a further place; other columns are not read.
     """
-    phrase = max(1, window // 3, window - RUNS + 1)
+    phrase = max(1, window // 4, window - RUNS + 1)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +259,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                     pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64))], ["doc", "start", "runs", "key", "digest"])
                 at += len(ends)
 
-    pieces = materialize(texts.select("doc", "text").mapInArrow(cut, "doc long, start int, runs int, key long, digest long"), "anchors")
+    # Cut again for each use: the texts take less room than all of their stretches.
+    pieces = texts.select("doc", "text").mapInArrow(cut, "doc long, start int, runs int, key long, digest long")
+    anchors = materialize(pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "anchors")
+    spread = Spread(anchors)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in arrow_texts(batches, 200):
@@ -259,7 +282,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                                              ["doc_id", "n_words", "n_removed", "text"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = (pieces.join(repeated_runs(texts, pieces, window).where("found <> 0"), ["key", "digest"])
+    runs = spread.everywhere(repeated_runs(texts, pieces, anchors, spread, window).where("found <> 0"))
+    found = (spread.rows(pieces, "doc").join(runs, ["key", "salt", "digest"])
              .groupBy("doc").agg(F.collect_list(F.struct("start", "found")).alias("found")))
     return (texts.join(found.hint("merge"), "doc", "left").select(F.struct("doc_id", "found").alias("row"), "text")
             .mapInArrow(drop, f"doc_id {kind}, n_words long, n_removed long, text string"))
