@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabline.session import materialize
 from fabline.functions.columns import quote, time_bucket
+from fabline.session import storage_dir
 
 
 def non_null_counts(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -61,27 +62,31 @@ def first_row_per_key(df: DataFrame, by: Sequence[str], order_by: Sequence[str],
                       *[F.col(f"_best._p._p{i}").alias(c) for i, c in enumerate(values)])
 
 
-def sort_by_key(df: DataFrame, cols: Sequence[str], position: str | None = "position",
-                partitions: int | None = None) -> DataFrame:
-    """Ascending sort with NULLs last.  With ``position``, the 1-based rank is
-    also a column, so the order survives an unordered comparison.
+def sort_by_key(df: DataFrame, cols: Sequence[str], position: str = "position", partitions: int | None = None,
+                path: str | None = None) -> DataFrame:
+    """Writes ``df`` in ascending order, NULLs last, with the place of each row from 1 on in ``position``.
 
-    Positions are assigned without funnelling rows into one task: rows are
-    range-partitioned by the sort key, numbered inside each range, and offset
-    by the row counts of all earlier ranges (a table of one row per range).
+    Read in the order of their names, the files under ``path`` (by default a new
+    folder of shared storage) hold the whole order.  Rows are shuffled once, into
+    ranges of the order.  The ranges are kept on the executors' disks, counted, and
+    then numbered as they stream into their files; a lost range is made again.
     """
     order = [F.asc_nulls_last(quote(c)) for c in cols]
-    if position is None:
-        return df.orderBy(*order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Stored once: range limits come from a sample, and a second run could draw others.
-    ranged = materialize(df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()), "sorted-ranges")
-    local = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
-    sizes = ranged.groupBy("__part").agg(F.count("*").alias("__n"))
-    offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(
-        Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("__part", "__off")), "__part")
-    return out.withColumn(position, (F.col("__off") + F.col("__rn")).cast("bigint")).drop("__part", "__rn", "__off")
+    path = path or storage_dir(df.sparkSession, "sorted")
+    ranges = df.repartitionByRange(n, *order).sortWithinPartitions(*order).persist(StorageLevel.DISK_ONLY)
+    try:
+        within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)       # counts from 0 in every partition
+        placed = ranges.withColumns({"__range": F.spark_partition_id(), "__place": within})
+        sizes = placed.groupBy("__range").agg(F.count("*").alias("__n"))
+        before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+        starts = sizes.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+        (placed.join(F.broadcast(starts), "__range")                             # one row per range
+         .withColumn(position, F.col("__start") + F.col("__place") + 1).drop("__range", "__place", "__start")
+         .write.parquet(path))
+    finally:
+        ranges.unpersist()
+    return df.sparkSession.read.parquet(path)
 
 
 # --- ordered scans -------------------------------------------------------------

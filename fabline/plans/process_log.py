@@ -347,9 +347,8 @@ LOG_ORDER = ("material_id", "st_time", "process_code", "unit_name", "log_num", "
 
 
 def ordered_process_log_job(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned log as one numbered sequence, panel by panel in time order, written and read back."""
-    rows = sort_by_key(clean_log(Tables(spark, root)), LOG_ORDER).select("position", *CLEAN_COLUMNS)
-    return materialize(rows, "ordered-log")
+    """The cleaned log as one numbered sequence, panel by panel in time order, written in that order and read back."""
+    return sort_by_key(clean_log(Tables(spark, root)), LOG_ORDER).select("position", *CLEAN_COLUMNS)
 
 
 #: Columns of the stacked step tables.
