@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabline.functions.columns import monday_of
-from fabline.operators.capability import DEFAULT_USL, process_capability, round_statistics
+from fabline.operators.capability import DEFAULT_USL, capability_state, merged_capability, process_capability, round_statistics
+from fabline.session import materialize
 from fabline.sources import measurement as M
 from fabline.sources.tables import Tables
 
@@ -221,14 +222,14 @@ def lot_cpk_bootstrap_interval(files: DataFrame, panels: DataFrame, usl: float =
     Readings of one panel are correlated, so panels are resampled as clusters:
     each panel's sums enter replicate ``b`` with a Poisson(1) weight drawn from
     a hash of (panel, b, seed).  The work is panels x replicates rows, computed
-    with plain aggregates; no group is collected anywhere.
+    with plain aggregates; no group is collected anywhere.  Files are parsed once,
+    into one stored row of sums per panel.
     """
-    r = distance_values(files).join(panels.select("material_id", "lot_id"), "material_id")
-    per_panel = r.groupBy("lot_id", "material_id").agg(
-        F.count("*").alias("k"), F.sum("value_um").alias("s"),
-        F.sum(F.col("value_um") * F.col("value_um")).alias("ss"))
-    point = process_capability(r, ["lot_id"], "value_um", usl).select(
-        "lot_id", "n", F.col("cpk").alias("cpk"))
+    states = materialize(capability_state(distance_values(files), ["material_id"], "value_um")
+                         .join(panels.select("material_id", "lot_id"), "material_id"), "panel-states")
+    point = merged_capability(states, ["lot_id"], usl).select("lot_id", "n", "cpk")
+    s = F.col("n") * F.col("mean")
+    per_panel = states.select("lot_id", "material_id", F.col("n").alias("k"), s.alias("s"), (F.col("squares") + s * F.col("mean")).alias("ss"))
     b = per_panel.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
     u = (F.pmod(F.xxhash64("material_id", "b", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30)))
     # Inverse CDF of Poisson(1) at u.

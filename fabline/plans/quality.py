@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fabline.functions.columns import PROCESS_VALUES, day_of, strip_key, row_digest
 from fabline.functions.sqltext import strip_sql
-from fabline.operators.capability import DEFAULT_USL, process_capability
+from fabline.operators.capability import DEFAULT_USL, capability_state, merged_capability
 from fabline.operators.relational import first_row_per_key
 from fabline.plans.capability import distance_values, panel_capability_pooled
 from fabline.plans.operations import usable_entries
@@ -37,10 +37,14 @@ def first_machine(clean: DataFrame) -> DataFrame:
 
 
 def equipment_capability(clean: DataFrame, files: DataFrame, usl: float = DEFAULT_USL) -> DataFrame:
-    r = distance_values(files).select("material_id", "value_um")
-    m = first_machine(clean).join(r, "material_id")
-    stats = process_capability(m, ["process_code", "eqp_id"], "value_um", usl,
-                               extra=[F.countDistinct("material_id").alias("panels")])
+    """Capability of the panels that each machine ran first in its process.
+
+    Readings are summed up per panel before they meet the machines, so a panel
+    joins one row per process and not all of its readings.
+    """
+    states = capability_state(distance_values(files), ["material_id"], "value_um")
+    m = first_machine(clean).join(states, "material_id")
+    stats = merged_capability(m, ["process_code", "eqp_id"], usl, extra=[F.count("*").alias("panels")])
     return stats.select("process_code", "eqp_id", "panels", "n", "mean", "stddev", "cpk")
 
 
@@ -108,13 +112,11 @@ def orphan_log_keys(process_log: DataFrame, panels: DataFrame) -> DataFrame:
 def unmeasured_panels(panels: DataFrame, process_log: DataFrame, files: DataFrame) -> DataFrame:
     logged = (process_log.select(strip_key("material_id").alias("material_id"), "measured_dt")
               .groupBy("material_id").agg(F.max("measured_dt").alias("last_log_time")))
-    status = M.file_status(files)
-    accepted = status.where(F.col("status") == "accepted").select("material_id")
-    rejected = (status.where(~F.col("status").isin("accepted", "ignored_name"))
-                .groupBy("material_id").agg(F.count("*").alias("rejected_files")))
+    accepted = F.col("status") == "accepted"
+    filed = (M.file_status(files).where(F.col("status") != "ignored_name")
+             .groupBy("material_id").agg(F.count(F.when(accepted, 1)).alias("accepted"), F.count(F.when(~accepted, 1)).alias("rejected_files")))
     p = panels.where(~F.coalesce(F.col("scrapped"), F.lit(False))).select("material_id", "lot_id")
-    return (p.join(logged, "material_id").join(accepted, "material_id", "left_anti")
-            .join(rejected, "material_id", "left").fillna(0, ["rejected_files"])
+    return (p.join(logged, "material_id").join(filed, "material_id", "left").fillna(0, ["accepted", "rejected_files"]).where("accepted = 0")
             .select("material_id", "lot_id", "last_log_time", "rejected_files"))
 
 
