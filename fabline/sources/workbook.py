@@ -1,9 +1,10 @@
 """Spreadsheet workbooks (.xlsx) as a source and a sink.
 
 No spreadsheet library is needed: a workbook is a zip of XML parts, written
-and read with the standard library inside Spark tasks.  Export groups rows
-with ``applyInPandas`` (one workbook per group, each group bounded by the
-sheet size, checked before any task runs) and returns a manifest; import
+and read with the standard library inside Spark tasks.  Export sorts all rows
+by group and lets every task format and compress its stretch of them, so the
+rows of a large group are the work of many tasks; one task per workbook then
+only joins the finished fragments into a file.  It returns a manifest.  Import
 lists files with the binary source and parses each one in ``mapInPandas``,
 so files are read in parallel.
 
@@ -23,8 +24,10 @@ import io
 import numbers
 import os
 import re
+import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Sequence
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
@@ -33,12 +36,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs as pa_fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 MAX_ROWS = 1_048_576  # rows of one sheet, header included
 MAX_COLS = 16_384
+FRAGMENT_ROWS = 5_000  # rows that are compressed together
 
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _EPOCH = dt.date(1899, 12, 30)
@@ -64,15 +69,6 @@ def _unescape_text(s: str) -> str:
     return "".join(out)
 
 
-def _col_name(i: int) -> str:
-    name = ""
-    i += 1
-    while i:
-        i, r = divmod(i - 1, 26)
-        name = chr(65 + r) + name
-    return name
-
-
 def _col_index(ref: str) -> int:
     n = 0
     for ch in ref:
@@ -83,23 +79,96 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def _cell(ref: str, v) -> str:
+def _cell(v) -> str:
+    """A cell; its place in the row says which column it belongs to, so a missing value is an empty one."""
     if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
-        return ""
+        return "<c/>"
     if isinstance(v, (bool, np.bool_)):
-        return f'<c r="{ref}" t="b"><v>{int(v)}</v></c>'
-    if isinstance(v, (dt.datetime, pd.Timestamp)):
+        return f'<c t="b"><v>{int(v)}</v></c>'
+    if isinstance(v, dt.datetime):
         # Timestamps go out as ISO text: a day-fraction serial cannot hold
         # microseconds exactly, and the text reads back to the same value.
-        text = pd.Timestamp(v).isoformat(sep=" ", timespec="microseconds")
-        return f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+        return f'<c t="inlineStr"><is><t>{v.isoformat(sep=" ", timespec="microseconds")}</t></is></c>'
     if isinstance(v, dt.date):
-        return f'<c r="{ref}" s="1"><v>{(v - _EPOCH).days}</v></c>'
+        return f'<c s="1"><v>{(v - _EPOCH).days}</v></c>'
     if isinstance(v, numbers.Integral):
-        return f'<c r="{ref}"><v>{int(v)}</v></c>'
+        return f"<c><v>{int(v)}</v></c>"
     if isinstance(v, numbers.Real):
-        return f'<c r="{ref}"><v>{float(v)!r}</v></c>'
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_escape_text(str(v))}</t></is></c>'
+        return f"<c><v>{float(v)!r}</v></c>"
+    return f'<c t="inlineStr"><is><t xml:space="preserve">{_escape_text(str(v))}</t></is></c>'
+
+
+def _deflated(text: str) -> tuple[int, int, bytes]:
+    """Checksum and length of a text and its compressed bytes, which others can follow."""
+    data = text.encode()
+    packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+    return zlib.crc32(data), len(data), packer.compress(data) + packer.flush(zlib.Z_FULL_FLUSH)
+
+
+def sheet_fragment(rows) -> tuple[int, int, int, bytes]:
+    """Some neighbouring rows of a sheet in their final form: number of rows, then as :func:`_deflated`."""
+    cells = ["<row>" + "".join(map(_cell, row)) + "</row>" for row in rows]
+    return len(cells), *_deflated("".join(cells))
+
+
+def _crc_product(a: int, b: int) -> int:
+    """Product of two remainders of the CRC-32 polynomial; the highest bit is the coefficient of 1."""
+    out = 0
+    for bit in range(31, -1, -1):
+        if a >> bit & 1:
+            out ^= b
+        b = b >> 1 ^ (0xEDB88320 if b & 1 else 0)
+    return out
+
+
+def joined_crc(first: int, second: int, length: int) -> int:
+    """CRC-32 of two byte strings in a row from theirs and the second one's length."""
+    shift, power = 1 << 31, 1 << 23                  # 1, and the step over one byte
+    while length:
+        if length & 1:
+            shift = _crc_product(shift, power)
+        power = _crc_product(power, power)
+        length >>= 1
+    return _crc_product(shift, first) ^ second
+
+
+class FragmentZip:
+    """A zip archive whose entries are joined from compressed fragments, in one pass over ``file``."""
+
+    def __init__(self, file):
+        self.file, self.at, self.entries = file, 0, []
+
+    def _write(self, data: bytes) -> None:
+        self.file.write(data)
+        self.at += len(data)
+
+    def begin(self, name: str) -> None:
+        self.name, self.start, self.crc, self.size = name.encode(), self.at, 0, 0
+        # Sizes follow the data (flag 8); as the data may be long, they take eight bytes each (field 1).
+        self._write(struct.pack("<4s5H3L2H", b"PK\3\4", 45, 0x808, 8, 0, 33, 0, 0xFFFFFFFF, 0xFFFFFFFF, len(self.name), 20)
+                    + self.name + struct.pack("<2H2Q", 1, 16, 0, 0))
+        self.data = self.at
+
+    def add(self, crc: int, length: int, deflated: bytes) -> None:
+        self.crc, self.size = joined_crc(self.crc, crc, length), self.size + length
+        self._write(deflated)
+
+    def end(self) -> None:
+        self._write(b"\x03\x00")                     # an empty last block
+        packed = self.at - self.data
+        self._write(struct.pack("<4sL2Q", b"PK\7\x08", self.crc, packed, self.size))
+        self.entries.append(struct.pack("<4s6H3L5H2L", b"PK\1\2", 45, 45, 0x808, 8, 0, 33, self.crc, 0xFFFFFFFF, 0xFFFFFFFF,
+                                        len(self.name), 28, 0, 0, 0, 0, 0xFFFFFFFF) + self.name
+                            + struct.pack("<2H3Q", 1, 24, self.size, packed, self.start))
+
+    def close(self) -> None:
+        start, n = self.at, len(self.entries)
+        self._write(b"".join(self.entries))
+        end, size = self.at, self.at - start
+        if start > 0xFFFFFFFE:
+            self._write(struct.pack("<4sQ2H2L4Q", b"PK\6\6", 44, 45, 45, 0, 0, n, n, size, start))
+            self._write(struct.pack("<4sLQL", b"PK\6\7", 0, end, 1))
+        self._write(struct.pack("<4s4H2LH", b"PK\5\6", 0, 0, n, n, size, min(start, 0xFFFFFFFF), 0))
 
 
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -112,43 +181,39 @@ _STYLES = (f'{_XML}<styleSheet xmlns="{_NS}"><fonts count="1"><font/></fonts><fi
 
 
 class WorkbookWriter:
-    """Writes rows into a workbook as they come, so memory holds one row at a time.
+    """Joins fragments of rows into a workbook as they come, so memory holds one fragment at a time.
 
-    Every sheet starts with ``header``.  When a sheet is full the rows go on in a
-    further one, named like the first with a number.
+    Every sheet starts with ``header``.  A fragment that no longer fits goes on in a
+    further sheet, named like the first with a number.
     """
 
     def __init__(self, file, header: Sequence[str], sheet_name: str = "Sheet1", max_rows: int = MAX_ROWS):
         if len(header) > MAX_COLS:
             raise ValueError("too many columns for one sheet")
-        self.zip = zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED)
-        self.header, self.sheet_name, self.max_rows = list(header), sheet_name, max_rows
-        self.names = [_col_name(j) for j in range(len(header))]
-        self.sheets, self.rows, self.sheet = 0, 0, None
+        self.zip = FragmentZip(file)
+        self.header, self.sheet_name, self.max_rows = sheet_fragment([header]), sheet_name, max_rows
+        self.sheets = 0
         self._next_sheet()
 
     def _next_sheet(self) -> None:
         self._end_sheet()
         self.sheets += 1
-        self.sheet = self.zip.open(f"xl/worksheets/sheet{self.sheets}.xml", "w", force_zip64=True)
-        self.sheet.write(f'{_XML}<worksheet xmlns="{_NS}"><sheetData>'.encode())
-        self.rows = 0
-        self._write(self.header)
+        self.zip.begin(f"xl/worksheets/sheet{self.sheets}.xml")
+        self.zip.add(*_deflated(f'{_XML}<worksheet xmlns="{_NS}"><sheetData>'))
+        self.zip.add(*self.header[1:])
+        self.rows = 1
 
     def _end_sheet(self) -> None:
-        if self.sheet:
-            self.sheet.write(b"</sheetData></worksheet>")
-            self.sheet.close()
+        if self.sheets:
+            self.zip.add(*_deflated("</sheetData></worksheet>"))
+            self.zip.end()
 
-    def _write(self, row) -> None:
-        self.rows += 1
-        cells = "".join(_cell(f"{name}{self.rows}", v) for name, v in zip(self.names, row))
-        self.sheet.write(f'<row r="{self.rows}">{cells}</row>'.encode())
-
-    def add(self, row) -> None:
-        if self.rows >= self.max_rows:
+    def add(self, rows: int, crc: int, length: int, deflated: bytes) -> None:
+        """Adds a :func:`sheet_fragment`."""
+        if self.rows + rows > self.max_rows:
             self._next_sheet()
-        self._write(row)
+        self.zip.add(crc, length, deflated)
+        self.rows += rows
 
     def close(self) -> None:
         self._end_sheet()
@@ -174,9 +239,10 @@ class WorkbookWriter:
                 + "".join(f'<Relationship Id="rId{k}" Type="{_REL}/worksheet" Target="worksheets/sheet{k}.xml"/>' for k in each)
                 + f'<Relationship Id="rId{self.sheets + 1}" Type="{_REL}/styles" Target="styles.xml"/></Relationships>'),
         }
-        for name, text in parts.items():
-            self.zip.writestr(name, (_XML + text).encode())
-        self.zip.writestr("xl/styles.xml", _STYLES)
+        for name, text in {**{name: _XML + text for name, text in parts.items()}, "xl/styles.xml": _STYLES}.items():
+            self.zip.begin(name)
+            self.zip.add(*_deflated(text))
+            self.zip.end()
         self.zip.close()
 
 
@@ -184,8 +250,7 @@ def workbook_bytes(header: Sequence[str], rows, sheet_name: str = "Sheet1") -> b
     """A workbook with ``header`` in row 1 and ``rows`` below it."""
     buf = io.BytesIO()
     book = WorkbookWriter(buf, header, sheet_name)
-    for row in rows:
-        book.add(row)
+    book.add(*sheet_fragment(rows))
     book.close()
     return buf.getvalue()
 
@@ -360,21 +425,43 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
     """Write one workbook per group of ``by`` under ``out_root`` and return a
     manifest ``<by...>, rows, path``.
 
-    Rows are sorted by group and ``order_by`` (NULLs last) and streamed into the
-    files, so a group of any size needs no more memory than one batch.  A group
-    above ``max_rows`` goes on in further sheets; with ``one_sheet`` it is refused
-    before any file is written.  A file is written under a temporary name and
-    renamed when complete, so a retried task leaves no partial file.  ``out_root``
-    is a new folder on storage that every executor can write.
+    Rows are sorted by group and ``order_by`` (NULLs last) over all tasks; each
+    formats and compresses its part, and one task per workbook joins the parts, so a
+    group of any size needs no more memory than one fragment.  A group above
+    ``max_rows`` goes on in further sheets; with ``one_sheet`` it is refused before any
+    file is written.  A file is written under a temporary name and renamed when
+    complete, so a retried task leaves no partial file.  ``out_root`` is a new folder on
+    storage that every executor can write.
     """
     by, cols = list(by), df.columns
     if one_sheet:
         too_big = df.groupBy(*by).count().where(F.col("count") > max_rows - 1).limit(5).collect()
         if too_big:
             raise ValueError(f"groups larger than one sheet: {[tuple(r)[:-1] for r in too_big]}")
-    types = dict(df.dtypes)
     root = out_root.rstrip("/")
     keys = [cols.index(b) for b in by]
+    most = min(FRAGMENT_ROWS, max_rows - 1)
+    group = ", ".join(f"`{b}` {t}" for b, t in df.dtypes if b in by)
+    names = [b for b in cols if b in by]
+    places = sorted(keys)
+
+    def fragments(batches):
+        part, order = TaskContext.get().partitionId(), 0
+        rows: list[tuple] = []
+
+        def finished() -> pa.RecordBatch:
+            fields = [pa.array([rows[0][i]], batch.schema.field(i).type) for i in places]
+            fields += [pa.array([v], t) for v, t in zip((part, order, *sheet_fragment(rows)), (pa.int64(),) * 5 + (pa.binary(),))]
+            return pa.RecordBatch.from_arrays(fields, [*names, "__part", "__order", "__rows", "__crc", "__length", "__data"])
+
+        for batch in batches:
+            for row in zip(*[c.to_pylist() for c in batch.columns]):
+                if rows and (len(rows) == most or any(repr(row[i]) != repr(rows[0][i]) for i in places)):
+                    yield finished()
+                    rows, order = [], order + 1
+                rows.append(row)
+        if rows:
+            yield finished()
 
     def write(batches):
         fs, folder = _file_system(root)
@@ -385,18 +472,18 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
         def finish() -> pa.RecordBatch:
             book.close()
             stream.close()
-            name = _book_name(key)
+            name = _book_name([key[names.index(b)] for b in by])
             if fs.get_file_info(f"{folder}/{name}").type == pa_fs.FileType.File:
                 fs.delete_file(part)                 # an earlier attempt of this task had finished it
             else:
                 fs.move(part, f"{folder}/{name}")
-            columns = [pa.array([k], batch.schema.field(i).type) for k, i in zip(key, keys)]
+            columns = [pa.array([k], batch.schema.field(i).type) for i, k in enumerate(key)]
             return pa.RecordBatch.from_arrays([*columns, pa.array([count], pa.int64()), pa.array([f"{root}/{name}"])],
-                                              [*by, "rows", "path"])
+                                              [*names, "rows", "path"])
 
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                own = tuple(row[i] for i in keys)
+            for i in range(batch.num_rows):          # one fragment at a time
+                *own, _, _, rows, crc, length, data = (c[i].as_py() for c in batch.columns)
                 if book is None or repr(own) != repr(key):
                     if book:
                         yield finish()
@@ -404,11 +491,14 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
                     part = f"{folder}/{uuid.uuid4().hex}.tmp"
                     stream = fs.open_output_stream(part)
                     book = WorkbookWriter(stream, cols, sheet_name, max_rows)
-                book.add(row)
-                count += 1
+                book.add(rows, crc, length, data)
+                count += rows
         if book:
             yield finish()
 
     order = [F.col(f"`{c}`").asc_nulls_last() for c in (*by, *order_by)]
-    manifest = ", ".join(f"`{b}` {types[b]}" for b in by) + ", rows bigint, path string"
-    return df.repartition(*[F.col(f"`{b}`") for b in by]).sortWithinPartitions(*order).mapInArrow(write, manifest)
+    made = df.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        fragments, f"{group}, __part long, __order long, __rows long, __crc long, __length long, __data binary")
+    own = [F.col(f"`{b}`") for b in by]
+    return (made.repartition(*own).sortWithinPartitions(*own, "__part", "__order")
+            .mapInArrow(write, f"{group}, rows bigint, path string").select(*own, "rows", "path"))

@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from fabline.functions import columns as C
 from fabline.operators import relational as R
+from fabline.operators.capability import capability_state, merged_capability, process_capability
 from fabline.sources.jdbc import key_predicates
+from tests.compare import same
 
 
 def test_strip_key_removes_unicode_space(spark):
@@ -93,3 +97,25 @@ def test_row_digest_tells_microseconds_apart(spark):
     from fabline.functions.columns import row_digest
     df = spark.sql("SELECT timestamp_ntz'2024-01-01 00:00:00.000001' t UNION ALL SELECT timestamp_ntz'2024-01-01 00:00:00.000002'")
     assert df.select(row_digest(["t"])).distinct().count() == 2
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_sorted_files_hold_the_order(spark, tmp_path, partitions):
+    keys = F.when(F.col("id") % 10 == 3, None).otherwise(F.hash("id") % 50)
+    df = spark.range(3000).select(keys.alias("k"), "id").repartition(6)
+    out = R.sort_by_key(df, ["k", "id"], partitions=partitions, path=str(tmp_path / "sorted"))
+    files = sorted((tmp_path / "sorted").glob("part-*.parquet"))
+    rows = [r for f in files for r in pq.read_table(f).to_pylist()]
+    assert len(files) == partitions and [r["position"] for r in rows] == list(range(1, 3001))
+    assert rows == sorted(rows, key=lambda r: (r["k"] is None, r["k"] or 0, r["id"])) and out.count() == 3000
+
+
+def test_merged_states_equal_statistics_of_all_values(spark):
+    values = spark.range(4000).select((F.col("id") % 90).alias("part"), (F.col("id") % 90 % 7).alias("g"),
+                                      F.when(F.col("id") % 90 % 7 == 2, 1e6 + 0.1).otherwise(1e6 + F.rand(3)).alias("v"))
+    values = values.unionByName(spark.createDataFrame([(1000, 8, 5.0), (1001, 9, None)], "part long, g long, v double"))
+    want = {r.g: r for r in process_capability(values, ["g"], "v").collect()}
+    got = {r.g: r for r in merged_capability(capability_state(values, ["part", "g"], "v"), ["g"], usl=1e6).collect()}
+    assert set(got) == set(want) - {9} and got[2].stddev == 0 and got[2].cpk is None and got[8].stddev is None
+    for g, r in got.items():
+        assert r.n == want[g].n and r.mean == pytest.approx(want[g].mean, rel=1e-12) and same(r.stddev, want[g].stddev, rel=1e-6)

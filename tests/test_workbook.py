@@ -111,3 +111,32 @@ def test_large_groups_go_on_in_further_sheets(spark, tmp_path):
     assert_same_rows(rows_of_spark(back), rows_of_spark(rows))
     with pytest.raises(ValueError, match="larger than one sheet"):
         export_workbooks(rows, ["k"], str(tmp_path / "other"), one_sheet=True, max_rows=6)
+
+
+def test_a_group_of_many_fragments_reads_back_in_order(spark, tmp_path, monkeypatch):
+    from fabline.sources import workbook
+    monkeypatch.setattr(workbook, "FRAGMENT_ROWS", 40)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")     # so that many tasks share the group
+    try:
+        rows = spark.range(2000).select(F.when(F.col("id") % 50 == 0, None).otherwise(F.lit("all")).alias("k"), "id",
+                                        F.when(F.col("id") % 3 > 0, F.concat(F.lit("é<&"), "id")).alias("t")).repartition(5)
+        manifest = workbook.export_workbooks(rows, ["k"], str(tmp_path), ["id"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.k or "", r.rows) for r in manifest) == [("", 40), ("all", 1960)]
+    path = next(r.path for r in manifest if r.k)
+    with zipfile.ZipFile(path) as book:
+        assert book.testzip() is None                # checksums of joined fragments hold
+    with open(path, "rb") as file:
+        _, found = parse_workbook(file.read())
+    assert [int(r[1][1]) for r in found] == [i for i in range(2000) if i % 50]
+    back = read_workbooks(spark, str(tmp_path), "k string, id bigint, t string").drop("workbook")
+    assert_same_rows(rows_of_spark(back), rows_of_spark(rows))
+
+
+def test_joined_checksums_equal_those_of_the_whole():
+    import zlib
+    from fabline.sources.workbook import joined_crc
+    for n in (0, 1, 2, 255, 70_001):
+        a, b = b"some bytes", bytes(i * i % 251 for i in range(n))
+        assert joined_crc(zlib.crc32(a), zlib.crc32(b), n) == zlib.crc32(a + b)
