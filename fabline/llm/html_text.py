@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 
 from fabline.llm.texts import arrow_texts
 
-#: Elements whose content is never shown as text; one closed by "/>" has none, unless the sign ends an unquoted address.
+#: Elements whose content is never shown as text.
 UNSEEN = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title|canvas|audio|video"
-TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:=[^\s"'>]*/[^\s"'>]+|[^>"'/]|/(?!>)|"[^"]*"|'[^']*')*+(?:/>|>.*?(?:</\1\s*>|\Z))"""
-                   r"""|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
+#: All up to the end of a tag.  A quote only counts right after an equals sign, and "/>" ends the tag unless it belongs to an unquoted value.
+INSIDE = r"""(?:=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?|/(?!>)|[^>=/])*+"""
+#: Every branch ends at the end of the page at the latest, so a page is read once, whatever it leaves open.
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({UNSEEN})(?![\w-]){INSIDE}(?:/>|(?:>|\Z).*?(?:</\1\s*>|\Z))"""
+                   rf"""|<(/?)([a-z][a-z0-9-]*+)({INSIDE})(?:/?>|\Z)|<[!?][^>]*(?:>|\Z)""", re.I | re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 #: Elements that stay within a line.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter nobr q rp rt ruby "
@@ -31,18 +35,25 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = {"article", "main"}
 ASIDE = {"nav", "aside", "footer", "button", "dialog", "menu", "head"}
-#: Class names, ids and roles that hint at something other than the article, alone or joined with each other and ``PLAIN_WORDS``.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that end an open paragraph, cell or item of their own kind.
+ENDS_OWN_KIND = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
+#: A form that holds one of these, more than so many words for each of its fields, or paragraphs and no field, is wrapped around a page.
+PAGE_PARTS = {"article", "main", "header", "footer", "nav", "h1"}
+WORDS_A_FIELD = 50
+#: Class names, ids and roles of what is never part of an article, alone or joined with each other, ``LAYOUT_WORDS`` and ``PLAIN_WORDS``.
 OTHER_WORDS = set("ad ads adv advert adverts advertisement adsense sponsor sponsored promo promotion promoted cookie cookies consent gdpr "
-                  "newsletter subscribe subscription signup login breadcrumb breadcrumbs sidebar menu nav navbar navigation related "
-                  "recommended recommendations share sharing social comment comments disqus reply replies respond footer masthead "
-                  "topbar popup modal overlay pagination pager toolbar widget widgets banner complementary contentinfo search "
-                  "copyright disclaimer notice notices notification alert skip".split())
+                  "newsletter subscribe subscription signup login related recommended recommendations share sharing social comment comments "
+                  "disqus reply replies respond popup modal overlay copyright disclaimer notice notices notification alert".split())
+#: The same for parts of a layout, which an article element can stand in.
+LAYOUT_WORDS = set("breadcrumb breadcrumbs sidebar menu nav navbar navigation footer masthead topbar pagination pager toolbar widget widgets "
+                   "banner complementary contentinfo search skip".split())
 PLAIN_WORDS = set("site page main top bottom left right box bar block area list item items links link buttons button icons section "
                   "container wrapper wrap inner posts post articles body form text primary secondary global".split())
 
 #: Labelled blocks: words and link density of the block, of the one before and of the one after in the same surroundings, place
-#: (1 in the article's element, 0 on a page without one, -1 beside it), hint (1 in an element whose name hints at something else,
-#: 2 in one that is for something else), article text.
+#: (1 in the article's element, 0 on a page without one, -1 beside it), hint (1 in an element named for a part of the layout,
+#: 2 in one that is or is named for something else), article text.
 LABELLED = """
 12 0.0 1 1.0 14 0.0 1 0 1
 1 0.0 9 0.0 31 0.0 1 0 1
@@ -153,9 +164,9 @@ LABELLED = """
 12 0.0 3 0.0 0 0.0 -1 0 0
 4 1.0 60 0.0 5 1.0 -1 0 0
 20 0.9 50 0.0 60 0.0 -1 0 0
-120 0.0 100 0.0 90 0.0 0 1 1
-150 0.0 5 0.0 110 0.0 -1 1 1
-130 0.0 90 0.0 0 0.0 1 1 1
+120 0.0 100 0.0 90 0.0 0 1 0
+150 0.0 5 0.0 110 0.0 -1 1 0
+130 0.0 90 0.0 0 0.0 1 1 0
 9 0.0 0 0.0 0 0.0 1 1 0
 9 0.0 0 0.0 0 0.0 -1 1 0
 22 0.0 0 0.0 0 0.0 -1 1 0
@@ -175,12 +186,17 @@ class Block:
     linked: int
     place: int
     hint: int
+    heading: bool
+    article: int
+    form: int
 
 
-def _hints(name: str) -> bool:
-    """Whether a whole class name, id or role stands for something other than the article."""
+def _hint(name: str) -> int:
+    """What a whole class name, id or role stands for, as in ``LABELLED``."""
     words = set(re.split(r"[-_0-9]+", name)) - {""}
-    return bool(words & OTHER_WORDS) and words <= OTHER_WORDS | PLAIN_WORDS
+    if not words <= OTHER_WORDS | LAYOUT_WORDS | PLAIN_WORDS:
+        return 0
+    return 2 if words & OTHER_WORDS else 1 if words & LAYOUT_WORDS else 0
 
 
 def _place(name: str, attributes: str, inside: tuple[int, int]) -> tuple[int, int]:
@@ -188,28 +204,28 @@ def _place(name: str, attributes: str, inside: tuple[int, int]) -> tuple[int, in
     place, hint = inside
     if hint == 3:
         return inside
-    if name in ARTICLE:
+    if name in ARTICLE and hint < 2:
         place, hint = 1, 0
     elif name in ASIDE or (name == "header" and place != 1):
         hint = 2
-    elif name == "form":
-        hint = max(hint, 1)
     for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and re.search(r"display\s*:\s*none", value)):
             return place, 3
-        if key in ("class", "id", "role") and name not in ("body", "html") and any(map(_hints, value.split())):
-            hint = max(hint, 1)
+        if key in ("class", "id", "role") and name not in ("body", "html"):
+            hint = max([hint, *map(_hint, value.split())])
     return place, hint
 
 
 def text_blocks(page: str) -> list[Block]:
     """Blocks of a page in order, character references decoded and white space joined."""
     blocks: list[Block] = []
-    open_: list[tuple[str, tuple[int, int]]] = []
+    open_: list[tuple[str, tuple[int, int], int, int]] = []  # name; place, article and form around it
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked: list[str] = []
-    place, in_link, at = (0, 0), False, 0
+    fields, wraps, told_in = [0], {0}, set()                 # by form; number 0 is no form
+    place, heading, article, articles, form, in_link, at = (0, 0), False, 0, 0, 0, False, 0
 
     def add(text: str) -> None:
         if text:
@@ -221,7 +237,7 @@ def text_blocks(page: str) -> list[Block]:
         if parts:
             words = html.unescape("".join(parts)).split()
             if words and place[1] < 3:
-                blocks.append(Block(" ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), *place))
+                blocks.append(Block(" ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), *place, heading, article, form))
             parts.clear()
             linked.clear()
 
@@ -229,6 +245,8 @@ def text_blocks(page: str) -> list[Block]:
         add(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
+        if (token[1] or name).lower() in ("input", "select", "textarea", "button") and not re.search("type=.?hidden", token[4] or "", re.I):
+            fields[form] += 1
         if not name:
             continue
         ends = token[2] == "/"
@@ -239,24 +257,49 @@ def text_blocks(page: str) -> list[Block]:
                 continue
             if not ends and _place(name, token[4], place) == place:
                 continue
-            if ends and not any(name == n for n, _ in open_):
+            if ends and not opened[name]:
                 continue
         close()
-        if name in VOID or name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and not token[4] and not ends:
+        if not ends and name not in INLINE and open_ and (open_[-1][0] == "p" or name in ENDS_OWN_KIND and open_[-1][0] == name):
+            last, place, article, form = open_.pop()
+            opened[last] -= 1
+        heading = name in HEADINGS and not ends
+        if not ends and name in PAGE_PARTS:
+            wraps.add(form)
+        elif heading or name == "p":
+            told_in.add(form)
+        if name in VOID or name in ENDS_OWN_KIND and not token[4] and not ends:
             continue
         if not ends:
-            open_.append((name, place))
+            open_.append((name, place, article, form))
+            opened[name] += 1
             place = _place(name, token[4], place)
-        else:
-            for k in range(len(open_) - 1, -1, -1):
-                if open_[k][0] == name:
-                    place = open_[k][1]
-                    del open_[k:]
+            if name in ARTICLE:
+                articles += 1
+                article = articles
+            elif name == "form":
+                form = len(fields)
+                fields.append(0)
+        elif opened[name]:
+            while True:                                      # what was left open inside ends too
+                last, place, article, form = open_.pop()
+                opened[last] -= 1
+                if last == name:
                     break
     add(page[at:])
     close()
-    if any(b.place == 1 for b in blocks):
-        for b in blocks:
+    words = Counter()
+    for b in blocks:
+        words[b.form] += b.words
+    wraps |= {f for f in words if words[f] > WORDS_A_FIELD * max(fields[f], f not in told_in)}
+    told = {b.article for b in blocks if 2 * b.linked < b.words}
+    beside = any(b.place == 1 for b in blocks)
+    for b in blocks:
+        if b.form not in wraps:
+            b.hint = 2
+        if b.heading and b.place == 1 and b.article in told:
+            b.linked = 0                                     # a heading that links to its article is part of it
+        if beside:
             b.place = b.place or -1
     return blocks
 
