@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -140,21 +141,39 @@ def slice_starts(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one slice: the pair with the lowest rank merges first, the leftmost among equals."""
+    """Ids of one slice: the pair with the lowest rank merges first, the leftmost among equals.
+
+    Parts know where they end and where the one before begins, and pairs wait in a heap,
+    so time grows in proportion to the slice but for a logarithm.
+    """
     if word in ranks:
         return [ranks[word]]
-    parts = [word[i:i + 1] for i in range(len(word))]
-    far = len(ranks) + 1
-    pair = [ranks.get(parts[i] + parts[i + 1], far) for i in range(len(parts) - 1)]
-    while pair and (low := min(pair)) < far:
-        i = pair.index(low)
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        del pair[i]
-        if i < len(pair):
-            pair[i] = ranks.get(parts[i] + parts[i + 1], far)
+    n, rank = len(word), ranks.get
+    end, before = list(range(1, n + 1)), list(range(-1, n))
+    pair = [rank(word[i:i + 2]) for i in range(n - 1)] + [None]
+    heap = [(r, i) for i, r in enumerate(pair) if r is not None]
+    heapify(heap)
+    while heap:
+        low, i = heappop(heap)
+        if pair[i] != low:
+            continue                                 # one of the two has merged since
+        after = end[i]
+        stop = end[i] = end[after]
+        pair[after] = pair[i] = None
+        before[stop] = i
+        if stop < n and (r := rank(word[i:end[stop]])) is not None:
+            pair[i] = r
+            heappush(heap, (r, i))
         if i:
-            pair[i - 1] = ranks.get(parts[i - 1] + parts[i], far)
-    return [ranks[p] for p in parts]
+            j = before[i]
+            pair[j] = r = rank(word[j:stop])
+            if r is not None:
+                heappush(heap, (r, j))
+    ids, i = [], 0
+    while i < n:
+        ids.append(ranks[word[i:end[i]]])
+        i = end[i]
+    return ids
 
 
 class SliceCache(dict):
