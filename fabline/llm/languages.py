@@ -9,6 +9,7 @@ text's language is the one with the highest sum over all of its words.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from fabline.llm.texts import arrow_texts
 from fabline.session import materialize
 
-WORDS = re.compile(r"[^\W\d_]+")
+#: Digits, fractions and other signs that stand for numbers; word characters without them are letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+WORDS = re.compile(rf"[^\W_{NUMERALS}]+")
 LONGEST = 5
 #: Words kept with their scores per worker process; beyond it the cache starts anew.
 CACHE_WORDS = 500_000
@@ -137,6 +140,10 @@ def fold(key: str, folds: int) -> Column:
 
 
 def label_languages(docs: DataFrame, held_out: int = 2, folds: int = 4) -> DataFrame:
-    """Predicted language of every document, learned from the documents outside the held-out fold."""
+    """Predicted language of every document, learned from the documents outside the held-out fold.
+
+    Each row gets a prediction, repeated ones too.  Languages that score the same give the first
+    by name.  Without rows to learn from every text is ``und``.
+    """
     docs = docs.select("doc_id", "text", "lang", (fold("doc_id", folds) == held_out).alias("held_out"))
     return predict_languages(docs, train(docs.where(~F.col("held_out"))), ["doc_id", "held_out"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fabline.llm.license_texts import NAMES, NOTICES, PASSAGES, SPELLINGS, TEXTS, TITLES, long_texts
 from fabline.session import materialize
 
-COPYRIGHT_LINE = r"(?im)^[\s#*/;-]*(?:copyright\b(?!\s+(?:holder|notice|owner))|\(c\)|©|all rights reserved\b).*$"
+COPYRIGHT_LINE = r"(?im)^[ \t\x0B\f#*/;-]*+(?:copyright\b(?!\s+(?:holder|notice|owner))|\(c\)|©|all rights reserved\b).*$"
 NAMES_A_LICENSE = r"(?i)licen[cs]e|spdx|\bcc[ -](?:by|0)"
 #: The phrases of standard notices with any signs and line breaks between their words.  Longer ones come first.
 PASSAGE = r"(?i)\b(?:" + "|".join(
