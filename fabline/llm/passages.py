@@ -188,21 +188,21 @@ def repeated_runs(docs: DataFrame, pieces: DataFrame, anchors: DataFrame, spread
 
     ``docs`` has doc, doc_id and text; ``pieces`` all stretches; ``anchors`` those that stand at several places.
     """
-    common = spread.rows(pieces, "digest").join(spread.everywhere(anchors.select("key")).hint("merge"), ["key", "salt"], "left_semi")
-    classes = materialize(common.groupBy("key", "salt", "digest").agg(
+    common = spread.rows(pieces, "doc").join(spread.everywhere(anchors.select("key")).hint("merge"), ["key", "salt"], "left_semi")
+    classes = materialize(common.groupBy("key", "digest").agg(
         F.count("*").alias("places"), F.min(F.struct("doc", "start", "runs")).alias("at")), "stretches")
     size = F.col("at.runs") + window - 1
     total = classes.agg(F.sum(size)).first()[0] or 0
     groups = spread.everywhere(classes.groupBy("key").agg(F.sum(size).alias("words")))
     shard = F.when(F.col("words") <= SHARD_WORDS, F.pmod(F.xxhash64("key"), F.lit(total // SHARD_WORDS + 1)))
-    hosts = (classes.join(groups, ["key", "salt"]).groupBy(F.col("at.doc").alias("doc"))
+    hosts = (spread.rows(classes, "digest").join(groups, ["key", "salt"]).groupBy(F.col("at.doc").alias("doc"))
              .agg(F.collect_list(F.struct("at.start", "at.runs", "key", "digest", "places", shard.alias("shard"))).alias("wanted")))
     row = "key long, digest long, places long, shard long"
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words of each stretch; of one without a shard, the hashes of its runs."""
-        for wanted, texts in arrow_texts(batches, 200):
-            at = 0
+        for rows, texts in arrow_texts(batches, 200):
+            wanted, at = rows.field(0), 0
             for words, ends in word_hashes(texts):
                 found, begin = [], 0
                 for end in ends:
@@ -226,7 +226,8 @@ def repeated_runs(docs: DataFrame, pieces: DataFrame, anchors: DataFrame, spread
         found = np.array([automaton.repeated(w, window) for w in words], np.uint64)
         return pa.table({"key": table["key"], "digest": table["digest"], "found": found.view(np.int64)})
 
-    fetched = (docs.join(hosts.hint("merge"), "doc").select("wanted", "text")
+    # With all columns of ``docs``, the shuffle of texts serves the removal too.
+    fetched = (docs.join(hosts.hint("merge"), "doc").select(F.struct("wanted", "doc_id").alias("row"), "text")
                .mapInArrow(fetch, f"{row}, words array<long>"))
     matched = fetched.where("shard is not null").groupBy("shard").applyInArrow(match, "key long, digest long, found long")
     runs = fetched.where("shard is null").select("key", "digest", "places", F.posexplode("words").alias("i", "run"))
