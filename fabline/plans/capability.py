@@ -91,8 +91,9 @@ def measurement_folder_summary(spark: SparkSession, root: str, usl: float = DEFA
     among ``files``; ``accepted`` ones give the readings.
     """
     folder = F.regexp_replace("path", "/?[^/]*$", "").alias("folder")
-    listed = M.list_measurement_tree(spark, root).groupBy(folder).agg(F.count("*").alias("files"))
-    stats = process_capability(file_distances(M.read_measurement_tree(spark, root)).withColumn("folder", folder), ["folder"],
+    tree = M.list_measurement_tree(spark, root)
+    listed = tree.groupBy(folder).agg(F.count("*").alias("files"))
+    stats = process_capability(file_distances(M.with_content(tree, root)).withColumn("folder", folder), ["folder"],
                                "value_um", usl, extra=[F.countDistinct("path").alias("accepted")])
     none = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
     return listed.join(stats, "folder", "left").select(

@@ -12,15 +12,18 @@ partial aggregate has reduced them to one buffer per file.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pa_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from fabline.functions.columns import DECIMAL_NUMBER, is_measurement_name, key_from_path
+from fabline.session import materialize
+from fabline.sources.files import file_system
 
 # Prefix of the names of distance readings (距離 = "distance").
 DISTANCE_PREFIX = "距離"
@@ -93,34 +96,57 @@ def _parser(outputs: Sequence[str]):
     return parse
 
 
-def _tree(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob).load(root))
-
+def list_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv") -> DataFrame:
+    """Every file at any depth below ``root`` whose name fits ``glob``, zero-byte ones included:
+    path (relative to ``root``), modification_time (zone-less, in the session time zone), length.
 
-def _below(root: str) -> Column:
-    """``path`` relative to ``root``, however the file system writes its own name before it."""
-    marker = F.lit(root.split(":", 1)[-1].rstrip("/") + "/")
-    at = F.instr("path", marker)
-    return F.when(at > 0, F.substring("path", at + F.length(marker), F.length("path"))).otherwise(F.col("path")).alias("path")
+    The tree is listed level by level, each folder by a task, and every level is stored, so
+    the driver never holds a path.  Names that start with a dot or an underscore are left
+    out with all below them, as Spark's own sources do.
+    """
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, top = file_system(root)
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                found = [f for f in fs.get_file_info(pa_fs.FileSelector(f"{top}/{folder}".rstrip("/"))) if f.base_name[0] not in "._"]
+                inner = [f.type == pa_fs.FileType.Directory for f in found]
+                kept = [(f"{folder}/{f.base_name}".lstrip("/"), d, f.mtime, f.size or 0) for f, d in zip(found, inner)
+                        if d or fnmatchcase(f.base_name, glob)]
+                yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], t) for i, t in enumerate(
+                    (pa.string(), pa.bool_(), pa.timestamp("us", "UTC"), pa.int64()))], ["path", "is_folder", "at", "length"])
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folders, files = spark.createDataFrame([("",)], "path string"), None
+    while True:
+        level = materialize(folders.repartition(tasks, "path").mapInArrow(
+            entries, "path string, is_folder boolean, at timestamp, length long"), "tree-level")
+        found = level.where("not is_folder").select("path", F.col("at").cast("timestamp_ntz").alias("modification_time"), "length")
+        files = found if files is None else files.unionByName(found)
+        folders = level.where("is_folder").select("path")
+        if folders.isEmpty():
+            return files
+
+
+def with_content(listed: DataFrame, root: str) -> DataFrame:
+    """Adds the ``content`` of each listed file below ``root``, read by the tasks."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, top = file_system(root)
+        for batch in batches:
+            for i, path in enumerate(batch.column(0).to_pylist()):
+                with fs.open_input_stream(f"{top}/{path}") as file:
+                    content = pa.array([file.read()], pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, content], [*batch.schema.names, "content"])
+
+    return listed.select("path", "modification_time", "length").mapInArrow(
+        read, "path string, modification_time timestamp_ntz, length long, content binary")
 
 
 def read_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv") -> DataFrame:
-    """List measurement files at any depth below ``root`` as a binary table.
+    """Measurement files at any depth below ``root`` as a binary table.
 
-    ``path`` is made relative to ``root`` so that its first folder is the lot
-    prefix, and the modification time becomes a zone-less timestamp in the
-    session time zone.  Zero-byte files are not among them, since the binary
-    source skips these; :func:`list_measurement_tree` has them.
+    ``path`` is relative to ``root``, so that its first folder is the lot prefix.
     """
-    return _tree(spark, root, glob).select(
-        _below(root), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")
-
-
-def list_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv") -> DataFrame:
-    """Relative ``path`` of every file that Spark's listing of ``root`` has, zero-byte ones included."""
-    names = pd.DataFrame({"path": [unquote(f) for f in _tree(spark, root, glob).inputFiles()]}, dtype="object")
-    return spark.createDataFrame(names, "path string").select(_below(root))
+    return with_content(list_measurement_tree(spark, root, glob), root)
 
 
 def has_bom(content: str | Column = "content") -> Column:

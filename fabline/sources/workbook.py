@@ -22,7 +22,6 @@ import datetime as dt
 import hashlib
 import io
 import numbers
-import os
 import re
 import struct
 import uuid
@@ -41,6 +40,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from fabline.sources.files import file_system
+
 MAX_ROWS = 1_048_576  # rows of one sheet, header included
 MAX_COLS = 16_384
 FRAGMENT_ROWS = 5_000  # rows that are compressed together
@@ -408,12 +409,6 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType | str, she
     return files.mapInPandas(parse, out_schema)
 
 
-def _file_system(root: str) -> tuple[pa_fs.FileSystem, str]:
-    """File system of a path or URI (local, HDFS or object store) and the path within it."""
-    root = re.sub(r"^file:/+", "/", root)
-    return pa_fs.FileSystem.from_uri(root) if "://" in root else (pa_fs.LocalFileSystem(), os.path.abspath(root))
-
-
 def _book_name(key: Sequence) -> str:
     """Readable file name of a group; a digest of the exact key keeps keys apart that read alike."""
     readable = "__".join("null" if k is None else re.sub(r"[^\w.-]", "_", str(k)) for k in key)
@@ -464,7 +459,7 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
             yield finished()
 
     def write(batches):
-        fs, folder = _file_system(root)
+        fs, folder = file_system(root)
         fs.create_dir(folder, recursive=True)
         key = book = stream = None
         part, count = "", 0

@@ -128,3 +128,15 @@ def test_daily_intake(spark, folder):
             per_day[d]["readings"] += len(plain.distances(fields))
     want = [(d, c["files"], *[c[s] for s in STATUSES], c["readings"]) for d, c in per_day.items()]
     assert_same_rows(rows_of_spark(C.measurement_daily_intake_job(spark, root)), want)
+
+
+def test_tree_is_listed_at_any_depth(spark, tmp_path):
+    from fabline.sources import measurement as M
+    files = {"F1.csv": b"x", "a/F 2%.csv": b"", "a/b/c/Fé.csv": b"yz", "a/b/f3.csv": b"n", "a/F4.CSV": b"n", "_a/F5.csv": b"n", "a/.F6.csv": b"n"}
+    for path, content in files.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    (tmp_path / "empty").mkdir()
+    for root in (str(tmp_path), f"file://{tmp_path}/"):
+        found = {r.path: (r.length, bytes(r.content)) for r in M.read_measurement_tree(spark, root).collect()}
+        assert found == {p: (len(files[p]), files[p]) for p in ("F1.csv", "a/F 2%.csv", "a/b/c/Fé.csv")}
