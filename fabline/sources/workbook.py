@@ -27,7 +27,7 @@ import struct
 import uuid
 import zipfile
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -184,15 +184,13 @@ _STYLES = (f'{_XML}<styleSheet xmlns="{_NS}"><fonts count="1"><font/></fonts><fi
 class WorkbookWriter:
     """Joins fragments of rows into a workbook as they come, so memory holds one fragment at a time.
 
-    Every sheet starts with ``header``.  A fragment that no longer fits goes on in a
+    Every sheet starts with ``header``, a fragment of one row.  A fragment that no longer fits goes on in a
     further sheet, named like the first with a number.
     """
 
-    def __init__(self, file, header: Sequence[str], sheet_name: str = "Sheet1", max_rows: int = MAX_ROWS):
-        if len(header) > MAX_COLS:
-            raise ValueError("too many columns for one sheet")
+    def __init__(self, file, header: tuple[int, int, int, bytes], sheet_name: str = "Sheet1", max_rows: int = MAX_ROWS):
         self.zip = FragmentZip(file)
-        self.header, self.sheet_name, self.max_rows = sheet_fragment([header]), sheet_name, max_rows
+        self.header, self.sheet_name, self.max_rows = header, sheet_name, max_rows
         self.sheets = 0
         self._next_sheet()
 
@@ -250,7 +248,7 @@ class WorkbookWriter:
 def workbook_bytes(header: Sequence[str], rows, sheet_name: str = "Sheet1") -> bytes:
     """A workbook with ``header`` in row 1 and ``rows`` below it."""
     buf = io.BytesIO()
-    book = WorkbookWriter(buf, header, sheet_name)
+    book = WorkbookWriter(buf, sheet_fragment([header]), sheet_name)
     book.add(*sheet_fragment(rows))
     book.close()
     return buf.getvalue()
@@ -433,6 +431,38 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
         too_big = df.groupBy(*by).count().where(F.col("count") > max_rows - 1).limit(5).collect()
         if too_big:
             raise ValueError(f"groups larger than one sheet: {[tuple(r)[:-1] for r in too_big]}")
+    if len(cols) > MAX_COLS:
+        raise ValueError("too many columns for one sheet")
+    return _write_books(df, by, order_by, out_root, _book_name, lambda row: row, cols, sheet_name, max_rows)
+
+
+def export_sparse_workbooks(rows: DataFrame, out_root: str, sheet_name: str = "Sheet1", max_rows: int = MAX_ROWS) -> DataFrame:
+    """Writes workbooks that each have columns of their own; returns ``book, rows, path``.
+
+    ``rows`` has ``book`` (a file name), ``place`` and ``cells``, an array of ``at`` (the
+    column from 0 on) and ``whole``, ``number`` or ``text``, ordered by ``at``.  Place 0 is
+    the header, further ones are rows; so no table is ever as wide as the widest workbook.
+    """
+    def dense(row: tuple) -> list:
+        out: list = []
+        for cell in row[2]:
+            out += [None] * (cell["at"] - len(out))
+            out.append(next((cell[k] for k in ("whole", "number", "text") if cell[k] is not None), None))
+        if len(out) > MAX_COLS:
+            raise ValueError(f"too many columns for one sheet: {row[0]}")
+        return out
+
+    made = _write_books(rows.select("book", "place", "cells"), ["book"], ["place"], out_root, lambda key: key[0], dense, None, sheet_name, max_rows)
+    return made.select("book", "rows", "path")
+
+
+def _write_books(df: DataFrame, by: list[str], order_by: Sequence[str], out_root: str, name_of: Callable[[Sequence], str],
+                 cells_of: Callable[[tuple], Sequence], header: Sequence[str] | None, sheet_name: str, max_rows: int) -> DataFrame:
+    """Formats the sorted rows of all groups as fragments and joins those of each group into a workbook.
+
+    Without a ``header`` the first row of a group is its own, and its second column is 0.
+    """
+    cols = df.columns
     root = out_root.rstrip("/")
     keys = [cols.index(b) for b in by]
     most = min(FRAGMENT_ROWS, max_rows - 1)
@@ -446,12 +476,14 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
 
         def finished() -> pa.RecordBatch:
             fields = [pa.array([rows[0][i]], batch.schema.field(i).type) for i in places]
-            fields += [pa.array([v], t) for v, t in zip((part, order, *sheet_fragment(rows)), (pa.int64(),) * 5 + (pa.binary(),))]
+            made = part, order, *sheet_fragment(map(cells_of, rows))
+            fields += [pa.array([v], t) for v, t in zip(made, (pa.int64(),) * 5 + (pa.binary(),))]
             return pa.RecordBatch.from_arrays(fields, [*names, "__part", "__order", "__rows", "__crc", "__length", "__data"])
 
         for batch in batches:
             for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if rows and (len(rows) == most or any(repr(row[i]) != repr(rows[0][i]) for i in places)):
+                alone = header is None and rows and rows[-1][1] == 0
+                if rows and (alone or len(rows) == most or any(repr(row[i]) != repr(rows[0][i]) for i in places)):
                     yield finished()
                     rows, order = [], order + 1
                 rows.append(row)
@@ -467,7 +499,7 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
         def finish() -> pa.RecordBatch:
             book.close()
             stream.close()
-            name = _book_name([key[names.index(b)] for b in by])
+            name = name_of([key[names.index(b)] for b in by])
             if fs.get_file_info(f"{folder}/{name}").type == pa_fs.FileType.File:
                 fs.delete_file(part)                 # an earlier attempt of this task had finished it
             else:
@@ -485,7 +517,10 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
                     key, count = own, 0
                     part = f"{folder}/{uuid.uuid4().hex}.tmp"
                     stream = fs.open_output_stream(part)
-                    book = WorkbookWriter(stream, cols, sheet_name, max_rows)
+                    first = (rows, crc, length, data) if header is None else sheet_fragment([header])
+                    book = WorkbookWriter(stream, first, sheet_name, max_rows)
+                    if header is None:
+                        continue
                 book.add(rows, crc, length, data)
                 count += rows
         if book:

@@ -140,3 +140,40 @@ def test_joined_checksums_equal_those_of_the_whole():
     for n in (0, 1, 2, 255, 70_001):
         a, b = b"some bytes", bytes(i * i % 251 for i in range(n))
         assert joined_crc(zlib.crc32(a), zlib.crc32(b), n) == zlib.crc32(a + b)
+
+
+def test_books_with_columns_of_their_own(spark, tmp_path):
+    from fabline.sources.workbook import export_sparse_workbooks
+    cell = "struct(int({0}) AS at, {1} AS whole, cast(null AS double) AS number, {2} AS text)"
+    every = "transform(sequence(0, {n}), i -> " + cell + ")"
+    head = lambda book, n: f"SELECT '{book}' AS book, 0L AS place, " + every.format("i", "cast(null AS long)", "concat('c', i)", n=n) + " AS cells"
+    rows = spark.sql(" UNION ALL ".join([
+        head("wide.xlsx", 5000), head("empty.xlsx", 1),
+        "SELECT 'wide.xlsx', 1L, " + every.format("i", "i * 2L", "cast(null AS string)", n=5000),
+        "SELECT 'wide.xlsx', 2L, array(" + cell.format("4999", "cast(null AS long)", "'last'") + ")"]))
+    found = {r.book: r for r in export_sparse_workbooks(rows, str(tmp_path)).collect()}
+    assert {b: r.rows for b, r in found.items()} == {"wide.xlsx": 2, "empty.xlsx": 0}
+    with open(found["wide.xlsx"].path, "rb") as file:
+        header, body = parse_workbook(file.read())
+    assert header == [f"c{i}" for i in range(5001)]
+    assert body[0] == [("num", str(2 * i)) for i in range(5001)] and body[1] == [None] * 4999 + ["last", None]
+
+
+def test_step_workbooks_are_widened_under_derived_names(spark, tmp_path):
+    """Two made-up sources: one with pass numbers, one of a lot without measured panels."""
+    from fabline.plans.exports import widen_step_workbooks
+    schema = spark.createDataFrame([], "material_id string, unit_name string, st_time timestamp_ntz, log_num int, v double").schema
+    at = lambda h: dt.datetime(2024, 1, 8, h)
+    (tmp_path / "in").mkdir()
+    books = {"S1_7.xlsx": [["A", "U", at(2), 1, 2.5], ["A", "U", at(1), 1, 1.5], ["A", "U", at(1), None, None], ["C", "U", at(1), 3, 9.0]],
+             "S2_8.xlsx": [["X", "U", at(1), None, 1.0]]}
+    for name, rows in books.items():
+        (tmp_path / "in" / name).write_bytes(workbook_bytes(schema.names, rows))
+    spine = spark.createDataFrame([("A", 7), ("B", 7)], "material_id string, lot_id long")
+    found = {r.source: r for r in widen_step_workbooks(spark, str(tmp_path / "in"), spine, schema, str(tmp_path / "out")).collect()}
+    assert (found["S1_7.xlsx"].output, found["S1_7.xlsx"].panels) == ("S1_7_processed.xlsx", 2)
+    assert found["S1_7.xlsx"].columns == ["material_id", "st_time_U_1", "st_time_U_nan", "v_U_1"]
+    assert tuple(found["S2_8.xlsx"])[1:] == ("S2_8_processed.xlsx", 0, ["material_id"])
+    header, rows = parse_workbook((tmp_path / "out" / "S1_7_processed.xlsx").read_bytes())
+    assert header == ["material_id", "st_time_U_1", "st_time_U_nan", "v_U_1"]
+    assert rows == [["A", "2024-01-08 01:00:00.000000", "2024-01-08 01:00:00.000000", ("num", "1.5")], ["B", None, None, None]]
