@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a text (blank, tab, U+3000, ...).
-# (?U) makes \s match every Unicode white-space character, not only ASCII.
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# All white space of Unicode: blank, tab, U+3000, ...
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # A decimal number: optional sign, digits with an optional fraction, ASCII only.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -46,8 +45,8 @@ def quote(name: str) -> str:
 
 
 def strip_key(c: str | Column) -> Column:
-    """Strip Unicode white space from both ends (``trim`` only removes blanks)."""
-    return F.regexp_replace(col_of(c), EDGE_SPACE, "")
+    """Strip Unicode white space from both ends (plain ``trim`` only removes blanks)."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -394,8 +394,12 @@ def widen_process_log_job(spark: SparkSession, root: str, process_code: str | No
     if process_code is None:
         first = t.process_labels.orderBy("route_seq").select("process_code").first()
         process_code = first[0]
-    fp = first_pass_per_unit(clean_log(t))
-    return widen_process_log(fp, panel_spine(t.measurement_files, t.panels), process_code)
+    # Stored first: the columns are found in one pass over them and filled in another.
+    inputs = {"first-pass": first_pass_per_unit(clean_log(t)).where(F.col("process_code") == process_code),
+              "spine": panel_spine(t.measurement_files, t.panels).select("material_id")}
+    stored: dict[str, DataFrame] = {}
+    run_concurrently(lambda name: stored.update({name: materialize(inputs[name], name)}), list(inputs))
+    return widen_process_log(stored["first-pass"], stored["spine"], process_code)
 
 
 # --- reference SQL (DuckDB, tables as views) -------------------------------------
