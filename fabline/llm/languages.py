@@ -9,7 +9,6 @@ text's language is the one with the highest sum over all of its words.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,9 +20,8 @@ from pyspark.sql import functions as F
 from fabline.llm.texts import arrow_texts
 from fabline.session import materialize
 
-#: Digits, fractions and other signs that stand for numbers; word characters without them are letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-WORDS = re.compile(rf"[^\W_{NUMERALS}]+")
+#: Letters, and signs such as fractions and Roman numerals, which are taken out when a word is first seen.
+WORDS = re.compile(r"[^\W\d_]+")
 LONGEST = 5
 #: Words kept with their scores per worker process; beyond it the cache starts anew.
 CACHE_WORDS = 500_000
@@ -49,20 +47,31 @@ class LanguageModel:
                 return np.mean(known, 0)
         return np.zeros(len(self.languages))
 
+    def run_scores(self, run: str) -> np.ndarray | None:
+        """Scores of the words that a run of word characters holds, None without a letter."""
+        if run.isalpha():
+            return self.word_scores(run)
+        words = "".join(c if c.isalpha() else " " for c in run).split()
+        return np.sum([self.word_scores(w) for w in words], 0) if words else None
+
     def predict(self, text: str) -> tuple[str, float]:
         """Language and its probability among the known ones; (und, 0) without a letter."""
-        words = WORDS.findall(text.lower())
-        if not words or not self.languages:
+        if not self.languages:
             return UNKNOWN, 0.0
         if len(self.cache) > CACHE_WORDS:
             self.cache.clear()
         cache = self.cache
         rows = []
-        for word in words:
-            row = cache.get(word)
+        for run in WORDS.findall(text.lower()):
+            row = cache.get(run)
             if row is None:
-                row = cache[word] = self.word_scores(word)
+                row = self.run_scores(run)
+                if row is None:
+                    continue
+                cache[run] = row
             rows.append(row)
+        if not rows:
+            return UNKNOWN, 0.0
         total = np.sum(rows, 0)
         chance = np.exp(total - total.max())
         best = int(chance.argmax())
