@@ -145,8 +145,9 @@ def read_measurement_tree(spark: SparkSession, root: str, glob: str = "F*.csv")
     """Measurement files at any depth below ``root`` as a binary table.
 
     ``path`` is relative to ``root``, so that its first folder is the lot prefix.
+    Zero-byte files are not among them; :func:`list_measurement_tree` has them.
     """
-    return with_content(list_measurement_tree(spark, root, glob), root)
+    return with_content(list_measurement_tree(spark, root, glob).where("length > 0"), root)
 
 
 def has_bom(content: str | Column = "content") -> Column:

@@ -139,4 +139,5 @@ def test_tree_is_listed_at_any_depth(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     for root in (str(tmp_path), f"file://{tmp_path}/"):
         found = {r.path: (r.length, bytes(r.content)) for r in M.read_measurement_tree(spark, root).collect()}
-        assert found == {p: (len(files[p]), files[p]) for p in ("F1.csv", "a/F 2%.csv", "a/b/c/Fé.csv")}
+        assert found == {p: (len(files[p]), files[p]) for p in ("F1.csv", "a/b/c/Fé.csv")}
+        assert {r.path for r in M.list_measurement_tree(spark, root).collect()} == {*found, "a/F 2%.csv"}
