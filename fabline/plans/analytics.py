@@ -13,17 +13,17 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from fabline.functions.columns import PROCESS_VALUES, row_digest
 from fabline.plans.capability import panel_capability_pooled, panel_spine
 from fabline.plans.equipment import distinct_log, parameter_daily_drift
-from fabline.plans.features import lot_attributes
+from fabline.plans.features import ATTRIBUTES, panel_attributes
 from fabline.plans.process_log import all_process_values_long, clean_log, first_pass_per_unit
 from fabline.plans.quality import first_machine, latest_verdict
 from fabline.session import materialize
@@ -39,12 +39,12 @@ def feature_long(values_long: DataFrame) -> DataFrame:
 def parameter_cpk_correlation(values_long: DataFrame, pooled: DataFrame, min_panels: int = 3) -> DataFrame:
     pairs = values_long.join(pooled.where(F.col("mean").isNotNull()).select("material_id", "mean"), "material_id")
     g = pairs.groupBy("process_code", "unit_label", "column_name").agg(
-        F.count("*").alias("n"), F.corr("value", "mean").alias("r"), F.regr_slope("mean", "value").alias("b"),
+        F.count("*").alias("n"), F.covar_pop("value", "mean").alias("c"),
         F.var_pop("value").alias("vx"), F.var_pop("mean").alias("vy"))
     ok = (F.col("vx") > 0) & (F.col("vy") > 0)
     return (g.where(F.col("n") >= min_panels)
             .select("process_code", "unit_label", F.col("column_name").alias("parameter"), "n",
-                    F.when(ok, F.col("r")).alias("pearson"), F.when(ok, F.col("b")).alias("slope")))
+                    F.when(ok, F.col("c") / F.sqrt("vx") / F.sqrt("vy")).alias("pearson"), F.when(ok, F.col("c") / F.col("vx")).alias("slope")))
 
 
 def adjusted_machine_effects(machines: DataFrame, pooled: DataFrame, panels: DataFrame, lots: DataFrame) -> DataFrame:
@@ -159,29 +159,42 @@ def _panel_matrix(values_long: DataFrame) -> tuple[DataFrame, list[str]]:
 def verdict_classifier(values_long: DataFrame, inspections: DataFrame, panels: DataFrame, lots: DataFrame,
                        product_specs: DataFrame, seed: int = 11, test_share: float = 0.25) -> DataFrame:
     """Logistic model of a final NG verdict from standardized first-pass values
-    and numeric product attributes.  Inspected panels are split by a hash of
-    the key into training and held-out rows; every panel is scored.
+    and all product attributes.  Inspected panels are split by a hash of the key
+    into training and held-out rows; every panel is scored.
+
+    Most values have no bearing on the verdict, so the sum of absolute coefficients
+    is penalized, just enough that a value without influence seldom gets one.
+    NG panels are few: ``predicted_ng`` marks those at or above the probability that
+    as many training panels reach as were NG.
 
     Returns ``material_id, verdict, split, p_ng, predicted_ng``; held-out rows
-    give the accuracy of the model.
+    show how well the model ranks panels it has not seen.
     """
-    x, _ = _panel_matrix(values_long)
-    attrs = (panels.select("material_id", "lot_id").join(lot_attributes(lots, product_specs), "lot_id", "left")
-             .select("material_id", F.coalesce(F.col("pieces_per_panel").cast("double"), F.lit(0.0)).alias("a0"),
-                     F.coalesce(F.col("parts_per_piece").cast("double"), F.lit(0.0)).alias("a1")))
+    x, features = _panel_matrix(values_long)
+    attrs = panel_attributes(panels, lots, product_specs).select(
+        "material_id", *[F.coalesce(F.col(a).cast("string"), F.lit("unknown")).alias(a) for a in ATTRIBUTES])
     v = latest_verdict(inspections).select("material_id", "verdict")
-    d = x.join(attrs, "material_id", "left").fillna(0.0, ["a0", "a1"]).join(v, "material_id", "left")
+    d = x.join(attrs, "material_id", "left").fillna("unknown", list(ATTRIBUTES)).join(v, "material_id", "left")
     u = F.pmod(F.xxhash64("material_id", F.lit(seed)), F.lit(1000)) / 1000.0
     d = d.withColumn("label", F.when(F.col("verdict") == "NG", 1.0).when(F.col("verdict") == "OK", 0.0))
     d = d.withColumn("split", F.when(F.col("label").isNull(), "score").when(u < test_share, "test")
                      .otherwise("train"))
-    vec = VectorAssembler(inputCols=["features", "a0", "a1"], outputCol="all_features").transform(d)
-    model = LogisticRegression(featuresCol="all_features", labelCol="label", regParam=0.1, maxIter=50).fit(
-        vec.where(F.col("split") == "train"))
-    scored = model.transform(vec)
-    return scored.select("material_id", "verdict", "split",
-                         vector_to_array("probability")[1].alias("p_ng"),
-                         (F.col("prediction") == 1.0).alias("predicted_ng"))
+    index, flags = [f"{a}_index" for a in ATTRIBUTES], [f"{a}_flags" for a in ATTRIBUTES]
+    coded = StringIndexer(inputCols=list(ATTRIBUTES), outputCols=index).fit(d).transform(d)
+    coded = OneHotEncoder(inputCols=index, outputCols=flags, dropLast=False).fit(coded).transform(coded)
+    vec = materialize(VectorAssembler(inputCols=["features", *flags], outputCol="all_features").transform(coded)
+                      .select("material_id", "verdict", "split", "label", "all_features"), "verdict-vectors")
+    train = vec.where(F.col("split") == "train")
+    n, share = train.agg(F.count("*"), F.avg("label")).first()
+    if not n or share in (0.0, 1.0):
+        p = F.lit(share).cast("double")
+        return vec.select("material_id", "verdict", "split", p.alias("p_ng"), (p == 1.0).alias("predicted_ng"))
+    penalty = np.sqrt(share * (1 - share) * 2 * np.log(len(features) + 2) / n)
+    model = LogisticRegression(featuresCol="all_features", labelCol="label", regParam=float(penalty), elasticNetParam=1.0,
+                               maxIter=100).fit(train)
+    scored = model.transform(vec).withColumn("p_ng", vector_to_array("probability")[1])
+    level = scored.where(F.col("split") == "train").approxQuantile("p_ng", [1 - share], 0.001)[0]
+    return scored.select("material_id", "verdict", "split", "p_ng", (F.col("p_ng") >= level).alias("predicted_ng"))
 
 
 def panel_clustering(values_long: DataFrame, k: int = 5, seed: int = 3) -> DataFrame:
@@ -254,23 +267,78 @@ def parameter_changepoints(process_log: DataFrame, min_seg: int = 3, threshold:
     return out.withColumn("day", F.to_date("day"))
 
 
+_VALUE_PAIRS = [(i, j) for i in range(len(PROCESS_VALUES)) for j in range(i)]
+
+
+def _misfit(z: np.ndarray, r: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How badly each row of standardized values ``z`` fits the correlations ``r``
+    (one column per pair of values) seen in ``n`` passes; gaps are NaN.
+
+    Returns the number of values, their distance, and the place and size of the
+    value that deviates most from what the others let expect, in deviations.
+    """
+    known = np.isfinite(z)
+    z = np.where(known, z, 0.0)
+    k = known.sum(axis=1)
+    prior = z.shape[1] / (n + z.shape[1])                 # few passes say little about how values belong together
+    m = np.broadcast_to(np.eye(z.shape[1]), (len(z), z.shape[1], z.shape[1])).copy()
+    for c, (i, j) in enumerate(_VALUE_PAIRS):
+        both = known[:, i] & known[:, j] & np.isfinite(r[:, c])
+        m[:, i, j] = m[:, j, i] = np.where(both, r[:, c], 0.0) * (1 - prior)
+    w, v = np.linalg.eigh(m)
+    w = np.maximum(w, prior[:, None])                     # pairs with gaps may contradict each other
+    inverse = np.einsum("nik,nk,njk->nij", v, 1 / w, v)
+    pull = np.einsum("nij,nj->ni", inverse, z)
+    distance = np.sqrt(np.maximum((pull * z).sum(axis=1), 0.0) / np.maximum(k, 1))
+    apart = np.where(known, np.abs(pull) / np.sqrt(np.einsum("nii->ni", inverse)), -1.0)
+    top = apart.argmax(axis=1)
+    return k, distance, top, apart[np.arange(len(z)), top]
+
+
 def process_anomaly_scores(process_log: DataFrame) -> DataFrame:
-    """Per distinct pass, the root mean square of its values' z-scores against
-    the (machine, unit, parameter) distribution, and its most unusual value."""
-    d = distinct_log(process_log).withColumn("pass_id", row_digest(process_log.columns))
-    ids = ["pass_id", "material_id", "process_code", "eqp_id", "unit_name", "st_time"]
-    long = (d.select(*ids, *PROCESS_VALUES).unpivot(ids, list(PROCESS_VALUES), "parameter", "value")
-            .where(F.col("value").isNotNull()))
+    """Per distinct pass, how unusual its combination of values is for its machine and unit.
+
+    ``score`` is the Mahalanobis distance of the pass from the machine's and unit's
+    mean, divided by the root of the number of values: values that are each usual
+    score high if they do not go together as they do in other passes.
+    ``top_parameter`` is the value that deviates most from what the pass's other
+    values let expect, by ``top_abs_z`` standard deviations.  Values that never vary
+    tell nothing; passes without other values are left out.
+
+    Means, deviations and correlations are merged from partial sums, so a machine
+    with a large share of the passes is no group of its own in any task.
+    """
+    def number(c: str) -> Column:
+        return F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+
+    columns = process_log.columns
+    d = (distinct_log(process_log).withColumn("pass_id", row_digest(columns))
+         .select("pass_id", "material_id", "process_code", "eqp_id", "unit_name", "st_time",
+                 *[number(c).alias(c) for c in PROCESS_VALUES]))
+    usual = d.groupBy("eqp_id", "unit_name").agg(
+        F.count("*").alias("passes"),
+        F.array(*[F.avg(c) for c in PROCESS_VALUES]).alias("mu"),
+        F.array(*[F.stddev_samp(c) for c in PROCESS_VALUES]).alias("sd"),
+        F.array(*[F.covar_samp(PROCESS_VALUES[i], PROCESS_VALUES[j]) for i, j in _VALUE_PAIRS]).alias("cov"))
+    r = [F.try_divide(F.col("cov")[c], F.col("sd")[i] * F.col("sd")[j]) for c, (i, j) in enumerate(_VALUE_PAIRS)]
+    usual = usual.withColumn("r", F.array(*r)).drop("cov")
     # Stored first, so the planner sees how few rows the statistics have and need not shuffle by machine.
-    stats = materialize(long.groupBy("eqp_id", "unit_name", "parameter").agg(
-        F.avg("value").alias("mu"), F.stddev_samp("value").alias("sd")), "parameter-statistics")
-    z = (long.join(stats, ["eqp_id", "unit_name", "parameter"])
-         .where(F.col("sd") > 0).withColumn("z", (F.col("value") - F.col("mu")) / F.col("sd")))
-    g = z.groupBy(*ids).agg(
-        F.count("*").alias("n_params"), F.sqrt(F.avg(F.col("z") * F.col("z"))).alias("score"),
-        F.max(F.struct(F.abs("z").alias("a"), F.col("parameter"))).alias("top"))
-    return g.select("pass_id", "material_id", "process_code", "eqp_id", "unit_name", "st_time", "n_params", "score",
-                    F.col("top.parameter").alias("top_parameter"), F.col("top.a").alias("top_abs_z"))
+    usual = materialize(usual, "machine-correlations")
+    z = F.array(*[F.when(F.col("sd")[i] > 0, (F.col(c) - F.col("mu")[i]) / F.col("sd")[i])
+                  for i, c in enumerate(PROCESS_VALUES)])
+
+    @F.pandas_udf("n_params long, score double, top int, top_abs_z double")
+    def misfit(z: pd.Series, r: pd.Series, n: pd.Series) -> pd.DataFrame:
+        if not len(z):
+            return pd.DataFrame({"n_params": [], "score": [], "top": [], "top_abs_z": []})
+        found = _misfit(np.stack(z.to_numpy()).astype(float), np.stack(r.to_numpy()).astype(float), n.to_numpy(float))
+        return pd.DataFrame(dict(zip(("n_params", "score", "top", "top_abs_z"), found)))
+
+    ids = ["pass_id", "material_id", "process_code", "eqp_id", "unit_name", "st_time"]
+    scored = (d.join(usual, ["eqp_id", "unit_name"]).withColumn("z", z)
+              .where(F.exists("z", lambda x: x.isNotNull())).select(*ids, misfit("z", "r", "passes").alias("m")))
+    names = F.array(*[F.lit(c) for c in PROCESS_VALUES])
+    return scored.select(*ids, "m.n_params", "m.score", names[F.col("m.top")].alias("top_parameter"), "m.top_abs_z")
 
 
 # --- jobs over a data folder ---------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabline.functions.columns import CLOCK_TIME, entry_timestamp, from_micros, micros_of, seconds_between
@@ -41,14 +41,27 @@ def usable_entries(op_log: DataFrame, kinds: Sequence[str] = ("OPST", "COMP"),
 def operation_wait_times(op_log: DataFrame, cutoff: str | None = DEFAULT_CUTOFF) -> DataFrame:
     """Per (lot, operation) with a start: its latest start, the latest
     completion of any operation of the lot strictly before it, and the wait
-    in whole seconds (NULL without such a completion)."""
-    e = usable_entries(op_log, cutoff=cutoff)
-    starts = (e.where(F.col("kind") == "OPST").groupBy("lot_id", "op_no")
-              .agg(F.max("t").alias("start_time")))
-    comps = e.where(F.col("kind") == "COMP").select("lot_id", F.col("t").alias("comp_time")).distinct()
-    m = asof_prior(starts, comps, ["lot_id"], "start_time", "comp_time")
-    return m.select("lot_id", "op_no", "start_time", F.col("match_ts").alias("comp_time"),
-                    seconds_between("match_ts", "start_time").alias("wait_s"))
+    in whole seconds (NULL without such a completion).
+
+    Starts and completions are matched in one scan of the log.  A window over each
+    day of a lot looks back within the day; what is left then is a row per lot, day
+    and operation, over which a second window looks back to earlier days.
+    """
+    t = micros_of("t")
+    e = usable_entries(op_log, cutoff=cutoff).select(
+        "lot_id", "op_no", F.to_date("t").alias("day"), t.alias("at"),
+        F.when(F.col("kind") == "OPST", t).alias("start"), F.when(F.col("kind") == "COMP", t).alias("comp"))
+    within = Window.partitionBy("lot_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    last_start = F.max(F.when(F.col("start").isNotNull(), F.struct("start", "before"))).alias("last")
+    days = (e.withColumn("before", F.max("comp").over(within))
+            .groupBy("lot_id", "day", "op_no").agg(last_start, F.max("comp").alias("comp"))
+            .withColumn("day", F.unix_date("day")))
+    earlier = Window.partitionBy("lot_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    found = (days.withColumn("before", F.coalesce("last.before", F.max("comp").over(earlier)))
+             .where(F.col("last").isNotNull())
+             .groupBy("lot_id", "op_no").agg(F.max(F.struct("last.start", "before")).alias("m"))
+             .select("lot_id", "op_no", from_micros(F.col("m.start")).alias("start_time"), from_micros(F.col("m.before")).alias("comp_time")))
+    return found.withColumn("wait_s", seconds_between("comp_time", "start_time"))
 
 
 def lot_finish_forecast(op_log: DataFrame, lots: DataFrame, at: str = "2024-01-20 12:00:00") -> DataFrame:

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fabline.functions.columns import PROCESS_VALUES, day_of, strip_key, row_digest
+from fabline.functions.columns import PROCESS_VALUES, day_of, from_micros, micros_of, row_digest, strip_key
 from fabline.functions.sqltext import strip_sql
 from fabline.operators.capability import DEFAULT_USL, capability_state, merged_capability
-from fabline.operators.relational import first_row_per_key
+from fabline.operators.relational import bucketed_prefix, first_row_per_key
 from fabline.plans.capability import distance_values, panel_capability_pooled
 from fabline.plans.operations import usable_entries
 from fabline.plans.process_log import CLEAN_SQL_CTE, clean_log
-from fabline.session import storage_dir
+from fabline.session import materialize, storage_dir
 from fabline.sources import measurement as M
 from fabline.sources.tables import Tables
 
@@ -69,6 +69,41 @@ def defect_rate_by_equipment(clean: DataFrame, inspections: DataFrame) -> DataFr
         .withColumn("ng_rate", F.col("ng") / F.col("panels")))
 
 
+def defect_excursions(clean: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Each machine's worst period: when its NG panels most exceeded what its usual
+    share lets expect, and how many panels without a verdict ran then.
+
+    A period begins and ends with a judged panel.  Among equal excesses the earliest
+    start counts, then the earliest end.  Every NG panel adds the machine's OK panels
+    to a running sum and every OK panel takes its NG panels away, all whole numbers;
+    the worst period is the largest rise of that sum.  It is found from running sums
+    and a running minimum per day, so no machine is scanned as one task.
+    """
+    key = ["process_code", "eqp_id"]
+    passes = (first_row_per_key(clean, ["process_code", "material_id"], ["st_time", "eqp_id"], ["eqp_id", "st_time"])
+              .where(F.col("st_time").isNotNull()).join(_final_ok_ng(inspections), "material_id", "left"))
+    moments = materialize(passes.groupBy(*key, "st_time").agg(
+        F.count("is_ng").alias("judged"), F.count(F.when(F.col("is_ng"), 1)).alias("ng"),
+        F.count(F.when(F.col("is_ng").isNull(), 1)).alias("unjudged")), "machine-verdicts")
+    total = (moments.groupBy(*key).agg(F.sum("judged").alias("all_judged"), F.sum("ng").alias("all_ng"))
+             .where((F.col("all_ng") > 0) & (F.col("all_ng") < F.col("all_judged"))))
+    rise = F.col("ng") * F.col("all_judged") - F.col("judged") * F.col("all_ng")
+    day = F.to_date("st_time")
+    steps = (moments.where("judged > 0").join(total, key)
+             .select(*key, "st_time", "all_judged", "all_ng", rise.alias("rise"), micros_of("st_time").alias("at")))
+    sums = bucketed_prefix(steps, key, ["st_time"], "rise", "sum", day, "level")
+    sums = sums.withColumn("from", F.struct((F.col("rise") - F.col("level")).alias("depth"), (-F.col("at")).alias("start")))
+    lows = bucketed_prefix(sums, key, ["st_time"], "from", "max", day, "low")
+    worst = lows.groupBy(*key, "all_judged", "all_ng").agg(F.max(F.struct(
+        (F.col("level") + F.col("low.depth")).alias("excess"), F.col("low.start").alias("start"), (-F.col("at")).alias("end"))).alias("w"))
+    periods = worst.select(*key, from_micros(-F.col("w.start")).alias("period_start"), from_micros(-F.col("w.end")).alias("period_end"),
+                           (F.col("w.excess") / F.col("all_judged")).alias("excess"))
+    return (moments.join(periods, key).where(F.col("st_time").between(F.col("period_start"), F.col("period_end")))
+            .groupBy(*key, "period_start", "period_end", "excess")
+            .agg(F.sum("judged").alias("judged"), F.sum("ng").alias("ng"), F.sum("unjudged").alias("unjudged"))
+            .select(*key, "period_start", "period_end", "judged", "ng", "excess", "unjudged"))
+
+
 def top_defect_lots(inspections: DataFrame, panels: DataFrame, lots: DataFrame, k: int = 20,
                     min_panels: int = 10) -> DataFrame:
     """The ``k`` lots with the highest NG share: a top-k report."""
@@ -211,6 +246,11 @@ def defect_rate_by_equipment_job(spark: SparkSession, root: str) -> DataFrame:
     return defect_rate_by_equipment(clean_log(t), t.inspection_results)
 
 
+def defect_excursions_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return defect_excursions(clean_log(t), t.inspection_results)
+
+
 def top_defect_lots_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return top_defect_lots(t.inspection_results, t.panels, t.lots)
@@ -280,3 +320,23 @@ SELECT m.process_code, m.eqp_id, count(*) AS panels, count(*) FILTER (WHERE v.ve
        count(*) FILTER (WHERE v.verdict = 'NG') / count(*) AS ng_rate
 FROM m JOIN v ON v.material_id = m.material_id
 WHERE m.rn = 1 AND v.verdict IN ('OK', 'NG') GROUP BY m.process_code, m.eqp_id"""
+
+# Every pair of a start and an end is compared.
+DEFECT_EXCURSIONS_SQL = "WITH" + CLEAN_SQL_CTE + """,
+m AS (SELECT process_code, material_id, eqp_id, st_time, row_number() OVER (PARTITION BY process_code, material_id
+                                   ORDER BY st_time NULLS LAST, eqp_id NULLS LAST) AS rn FROM clean),
+v AS (""" + LATEST_VERDICT_SQL + """),
+g AS (SELECT process_code, eqp_id, st_time AS t, count(*) FILTER (WHERE verdict IN ('OK', 'NG')) AS judged,
+             count(*) FILTER (WHERE verdict = 'NG') AS ng, count(*) AS panels
+      FROM m LEFT JOIN v ON v.material_id = m.material_id WHERE rn = 1 AND st_time IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, sum(judged) OVER w AS j, sum(ng) OVER w AS n, sum(panels) OVER w AS p,
+             sum(judged) OVER (PARTITION BY process_code, eqp_id) AS all_j, sum(ng) OVER (PARTITION BY process_code, eqp_id) AS all_n
+      FROM g WINDOW w AS (PARTITION BY process_code, eqp_id ORDER BY t)),
+pairs AS (SELECT a.process_code, a.eqp_id, a.t AS period_start, b.t AS period_end, b.j - a.j + a.judged AS judged,
+                 b.n - a.n + a.ng AS ng, b.p - a.p + a.panels AS panels, a.all_j, a.all_n
+          FROM c a JOIN c b ON a.process_code = b.process_code AND a.eqp_id = b.eqp_id AND a.t <= b.t
+          WHERE a.judged > 0 AND b.judged > 0 AND a.all_n > 0 AND a.all_n < a.all_j)
+SELECT process_code, eqp_id, period_start, period_end, CAST(judged AS BIGINT) AS judged, CAST(ng AS BIGINT) AS ng,
+       CAST(ng * all_j - judged * all_n AS DOUBLE) / all_j AS excess, CAST(panels - judged AS BIGINT) AS unjudged
+FROM pairs QUALIFY row_number() OVER (PARTITION BY process_code, eqp_id
+                                      ORDER BY ng * all_j - judged * all_n DESC, period_start, period_end) = 1"""

@@ -55,18 +55,27 @@ def test_regression_matches_numpy(spark):
     assert np.isclose(got["intercept"][2], r2, rtol=1e-6)
 
 
-def test_classifier_scores_every_panel_and_beats_chance_floor(spark):
+def test_classifier_ranks_unseen_ng_panels_first(spark):
     t = Tables(spark, os.path.join(data_root(), "sf0.01"))
-    long = all_process_values_long(first_pass_per_unit(clean_log(t)), panel_spine(t.measurement_files, t.panels))
-    out = AN.verdict_classifier(long, t.inspection_results, t.panels, t.lots, t.product_specs)
-    rows = out.collect()
+    long = all_process_values_long(first_pass_per_unit(clean_log(t)), t.panels)
+    rows = AN.verdict_classifier(long, t.inspection_results, t.panels, t.lots, t.product_specs).collect()
     assert len(rows) == long.select("material_id").distinct().count()
     assert all(0.0 <= r.p_ng <= 1.0 for r in rows)
     test = [r for r in rows if r.split == "test"]
-    acc = sum((r.verdict == "NG") == r.predicted_ng for r in test) / len(test)
-    majority = max(sum(r.verdict == "NG" for r in test), sum(r.verdict != "NG" for r in test)) / len(test)
-    # Held-out accuracy is at least the majority-class rate minus noise.
-    assert acc >= majority - 0.05
+    ng, ok = ([r.p_ng for r in test if r.verdict == v] for v in ("NG", "OK"))
+    ranked = np.mean([(a > b) + (a == b) / 2 for a in ng for b in ok])      # a constant model gives 0.5
+    assert ranked > 0.6
+    marked = [r.verdict == "NG" for r in test if r.predicted_ng]
+    assert np.mean(marked) > 1.5 * len(ng) / len(test)                      # marked panels fail more often than others
+
+
+def test_classifier_without_both_verdicts_gives_their_share(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.001"))
+    long = all_process_values_long(first_pass_per_unit(clean_log(t)), t.panels)
+    only_ok = AN.verdict_classifier(long, t.inspection_results.where("verdict = 'OK'"), t.panels, t.lots, t.product_specs)
+    assert {(r.p_ng, r.predicted_ng) for r in only_ok.collect()} == {(0.0, False)}
+    none = AN.verdict_classifier(long, t.inspection_results.limit(0), t.panels, t.lots, t.product_specs)
+    assert {(r.p_ng, r.predicted_ng) for r in none.collect()} == {(None, None)}
 
 
 def test_change_point_found_at_planted_shift():
@@ -97,6 +106,47 @@ def test_changepoints_and_anomalies_on_a_made_up_log(spark):
     assert top.material_id == "P203" and top.top_parameter == "temp_c"
 
 
+def _passes(spark, temp, pressure, unit="U"):
+    """A made-up log of one machine with two process values per pass."""
+    import datetime as dt
+    from tests.test_fixtures import LOG_SCHEMA
+    names = [c.split()[0] for c in LOG_SCHEMA.split(",")]
+    t = dt.datetime(2024, 1, 1)
+    rows = []
+    for i, (a, b) in enumerate(zip(temp, pressure)):
+        row = dict.fromkeys(names) | {"material_id": f"P{i}", "process_code": "C99", "unit_name": unit, "log_num": i,
+                                      "measured_dt": t, "st_time": t, "end_time": t, "eqp_id": "EQ1", "temp_c": a, "pressure_kpa": b}
+        rows.append(tuple(row[c] for c in names))
+    return spark.createDataFrame(rows, LOG_SCHEMA)
+
+
+def test_usual_values_in_an_unusual_combination_rank_first(spark):
+    rng = np.random.default_rng(5)
+    temp = rng.normal(100, 2, 300)
+    pressure = 3 * temp + rng.normal(0, 0.5, 300)
+    temp[7], pressure[7] = 102.5, 3 * 97.5                   # each within 1.3 deviations of its mean
+    log = _passes(spark, map(float, temp), map(float, pressure))
+    best = AN.process_anomaly_scores(log).orderBy(F.desc("score")).first()
+    assert best.material_id == "P7" and best.n_params == 2 and best.top_abs_z > 5
+
+
+def test_anomaly_scores_equal_the_distance_by_covariance(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(0, 1, (50, 2)) @ np.array([[2.0, 1.0], [0.0, 0.5]]) + [70, 600]
+    got = {r.material_id: r.score for r in AN.process_anomaly_scores(_passes(spark, *x.T.tolist())).collect()}
+    r = np.corrcoef(x.T) * 50 / 58 + np.eye(2) * 8 / 58      # eight passes' worth of unrelated values
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    want = np.sqrt(np.einsum("ni,ij,nj->n", z, np.linalg.inv(r), z) / 2)
+    assert np.allclose([got[f"P{i}"] for i in range(50)], want)
+
+
+def test_anomaly_scores_of_passes_with_gaps(spark):
+    temp, pressure = [1.0, 2.0, None, 4.0, float("nan")], [5.0, 5.0, 5.0, None, 5.0]
+    got = {r.material_id: (r.n_params, r.top_parameter) for r in AN.process_anomaly_scores(_passes(spark, temp, pressure)).collect()}
+    assert got == {p: (1, "temp_c") for p in ("P0", "P1", "P3")}      # pressure never varies
+    assert AN.process_anomaly_scores(_passes(spark, [], [])).count() == 0
+
+
 def test_bootstrap_is_deterministic_and_brackets_the_estimate(spark):
     t = Tables(spark, os.path.join(data_root(), "sf0.01"))
     from fabline.plans.capability import lot_cpk_bootstrap_interval
@@ -115,6 +165,25 @@ def test_clusters_cover_every_panel(spark):
     assert {r.cluster for r in out} <= {0, 1, 2, 3} and all(r.distance >= 0 for r in out)
 
 
+def test_panels_of_one_profile_share_a_cluster(spark):
+    """Three made-up profiles of two values, far apart from each other."""
+    rng = np.random.default_rng(4)
+    centre = [(0, 0), (50, 0), (0, 50)]
+    rows = [(f"P{i}", "C99", "U_1", c, float(centre[i % 3][j] + rng.normal())) for i in range(60) for j, c in enumerate(("a", "b"))]
+    long = spark.createDataFrame(rows, "material_id string, process_code string, unit_label string, column_name string, value double")
+    cluster = {r.material_id: r.cluster for r in AN.panel_clustering(long, k=3).collect()}
+    groups = [{cluster[f"P{i}"] for i in range(g, 60, 3)} for g in range(3)]
+    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+
+
+def test_correlation_of_a_value_that_never_varies_is_null(spark):
+    pooled = spark.createDataFrame([(f"P{i}", float(i)) for i in range(4)], "material_id string, mean double")
+    rows = [(f"P{i}", "C99", "U_1", c, v) for i in range(4) for c, v in (("flat", 1.0), ("rising", 2.0 * i))]
+    long = spark.createDataFrame(rows, "material_id string, process_code string, unit_label string, column_name string, value double")
+    got = {r.parameter: (r.pearson, r.slope) for r in AN.parameter_cpk_correlation(long, pooled).collect()}
+    assert got["flat"] == (None, None) and np.allclose(got["rising"], (1.0, 0.5))
+
+
 def test_every_shift_of_a_series_is_found():
     import numpy as np
     from fabline.plans import analytics as AN

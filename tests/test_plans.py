@@ -21,6 +21,11 @@ def test_cutoff_and_kinds_reach_the_scan(spark):
     assert "In(kind, [COMP,OPST])" in p
 
 
+def test_waits_match_starts_and_completions_in_one_scan(spark):
+    p = plan_of(operations.operation_wait_times_job(spark, ROOT))
+    assert p.count("FileScan") == 1 and "Join" not in p
+
+
 def test_waits_read_only_needed_columns(spark):
     p = plan_of(operations.operation_wait_times_job(spark, ROOT))
     for col in ("remark", "operator_id", "loaded_at"):
