@@ -21,6 +21,7 @@ from fabline.functions.columns import LEAD_COLUMNS, PROCESS_VALUES, nan_to_null,
 from fabline.functions.sqltext import nan_null_sql, strip_sql
 from fabline.operators.relational import first_row_per_key, non_null_counts, sort_by_key
 from fabline.session import materialize, storage_dir
+from fabline.sources.published import new_delivery, publish
 from fabline.sources.tables import Tables
 
 # Columns of the cleaned log, in order.
@@ -240,16 +241,18 @@ def dataset_folder(code: str, label: str) -> str:
 
 
 def write_per_process(clean: DataFrame, out_root: str, lead: Sequence[str] = LEAD_COLUMNS) -> list[dict]:
-    """Write one dataset per process, named by its label, overwriting.
+    """Write one dataset per process, named by its label, and publish them together.
 
-    Each dataset omits the columns with no value in its process and starts
+    A reader of :func:`fabline.sources.published.published` sees the datasets of the
+    last complete run until all new ones are written.  Each dataset omits the columns with no value in its process and starts
     with the leading columns.  The log is staged once, partitioned by process,
     so each process dataset reads only its own partition.  Returns one manifest
     entry per process.
     """
     spark = clean.sparkSession
     cols = [c for c in clean.columns if c not in ("process_code", "process_label")]
-    stage = f"{out_root}/_staged"
+    delivery = new_delivery(out_root)
+    stage = f"{delivery}/_staged"
     clean.write.mode("overwrite").partitionBy("process_code").parquet(stage)
     staged = spark.read.schema(clean.schema).parquet(stage)      # else codes such as 003 come back as numbers
     counts = non_null_counts(staged, ["process_code", "process_label"], cols).collect()
@@ -258,7 +261,7 @@ def write_per_process(clean: DataFrame, out_root: str, lead: Sequence[str] = LEA
         keep = [c for c in cols if row[c] > 0 or c in lead]
         order = [c for c in lead if c in keep] + [c for c in keep if c not in lead]
         manifest.append({"process_code": row["process_code"], "process_label": row["process_label"],
-                         "path": f"{out_root}/{dataset_folder(row['process_code'], row['process_label'])}", "columns": order})
+                         "path": f"{delivery}/{dataset_folder(row['process_code'], row['process_label'])}", "columns": order})
 
     def write(m: dict) -> None:
         part = staged.where(F.col("process_code") == m["process_code"])
@@ -266,6 +269,7 @@ def write_per_process(clean: DataFrame, out_root: str, lead: Sequence[str] = LEA
          .write.mode("overwrite").parquet(m["path"]))
 
     run_concurrently(write, manifest)
+    publish(spark, out_root, delivery, manifest)
     return manifest
 
 

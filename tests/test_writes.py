@@ -3,12 +3,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fabline.functions.columns import LEAD_COLUMNS
 from fabline.plans import operations as O
 from fabline.plans import process_log as P
 from fabline.plans import quality as Q
+from fabline.sources.published import published
 from fabline.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -78,3 +80,35 @@ def test_equal_labels_and_numeric_codes_stay_apart(spark, tmp_path):
     rows = rows.withColumn("process_label", F.lit("Drill"))
     back = P.read_per_process(spark, P.write_per_process(rows, str(tmp_path)), rows)
     assert sorted((r.process_code, r.material_id) for r in back.collect()) == [(c, f"P{i}") for c in ("003", "012") for i in range(3)]
+
+
+def test_readers_see_the_old_or_the_new_delivery(spark, tmp_path):
+    """A rerun that fails after its first datasets leaves the old delivery in place (rows made up for the test)."""
+    root = str(tmp_path / "out")
+    assert published(spark, root) == []
+
+    def rows(value: float):
+        base = spark.range(3).select(F.concat(F.lit("P"), "id").alias("material_id"), F.lit(value).alias("temp_c"))
+        both = base.withColumn("process_code", F.lit("A")).unionByName(base.withColumn("process_code", F.lit("B")))
+        return both.withColumn("process_label", F.lit("Drill"))
+
+    def seen() -> set:
+        back = P.read_per_process(spark, published(spark, root), rows(0.0))
+        return {(r.process_code, r.temp_c) for r in back.collect()}
+
+    P.write_per_process(rows(1.0), root)
+    assert seen() == {("A", 1.0), ("B", 1.0)}
+    old, write_all = P.read_per_process(spark, published(spark, root), rows(0.0)), P.run_concurrently
+
+    def first_only(write, items):
+        write_all(write, items[:1])
+        assert seen() == {("A", 1.0), ("B", 1.0)}
+        raise RuntimeError("lost in the middle of the run")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(P, "run_concurrently", first_only)
+        P.write_per_process(rows(2.0), root)
+    assert seen() == {("A", 1.0), ("B", 1.0)}
+    P.write_per_process(rows(3.0), root)
+    assert seen() == {("A", 3.0), ("B", 3.0)}
+    assert {r.temp_c for r in old.collect()} == {1.0}
