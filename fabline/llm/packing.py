@@ -11,6 +11,8 @@ stay whole.  Packing is a grouping genetic algorithm:
 * Documents are dealt into blocks of bounded size.  Several islands evolve
   each block apart from each other; between epochs the best solution of every
   island moves to the next island.
+* Sequences that a block leaves partly empty meet those of other blocks in
+  further rounds, so what stays empty does not grow with the number of blocks.
 
 Islands are table rows with the lengths of their block, so evolution is a map
 over rows and migration a join on (block, island).  All randomness is seeded
@@ -30,7 +32,6 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from fabline.llm.bpe import Encoder, ship_file
@@ -43,6 +44,8 @@ ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 6
 POPULATION = 4
+#: Share of a sequence from which on it counts as well filled.
+WELL_FILLED = 0.98
 
 
 def byte_symbols() -> dict[str, int]:
@@ -153,11 +156,11 @@ def fitness(sizes: np.ndarray, places: np.ndarray, capacity: int) -> tuple[int,
 def crossover(sizes: np.ndarray, one: np.ndarray, other: np.ndarray, capacity: int, rng) -> np.ndarray:
     """Child of two solutions that keeps whole well-filled sequences of both."""
     fill = np.bincount(one, sizes)
-    good = (fill == capacity) | ((fill >= 0.98 * capacity) & (rng.random(len(fill)) < 0.7))
+    good = (fill == capacity) | ((fill >= WELL_FILLED * capacity) & (rng.random(len(fill)) < 0.7))
     held = good[one]
     fill = np.bincount(other, sizes)
     clashes = np.bincount(other, held, len(fill)) > 0          # these hold a document twice: dissolved
-    good_other = ~clashes & (fill >= 0.98 * capacity)
+    good_other = ~clashes & (fill >= WELL_FILLED * capacity)
     held_other = good_other[other]
     places = np.full(len(sizes), -1)
     _, places[held] = np.unique(one[held], return_inverse=True)
@@ -204,45 +207,73 @@ def _evolved(islands: DataFrame, capacity: int, epoch: int) -> DataFrame:
             for i in range(batch.num_rows):
                 block, island, sizes, elites = (c.slice(i, 1).to_pylist()[0] for c in batch.columns)
                 sizes = np.array(sizes, np.int64)
-                best = evolve(sizes, [np.array(e) for e in elites or []], capacity, [block, island, epoch])
+                elites = [np.unique(e, return_inverse=True)[1] for e in elites or []]
+                best = evolve(sizes, elites, capacity, [block, island, epoch])
                 score = fitness(sizes, best, capacity)
+                fill = np.bincount(best, sizes)[best].astype(np.int64)
                 yield pa.RecordBatch.from_pydict(
                     {"block": pa.array([block], pa.int64()), "island": pa.array([island], pa.int32()),
                      "sizes": pa.array([sizes], pa.list_(pa.int64())), "best": pa.array([best], pa.list_(pa.int64())),
+                     "fill": pa.array([fill], pa.list_(pa.int64())),
                      "score": pa.array([score[0] + score[1] / (1 - score[0])], pa.float64())})
 
     return islands.select("block", "island", "sizes", "elites").mapInArrow(
-        run, "block long, island int, sizes array<long>, best array<long>, score double")
+        run, "block long, island int, sizes array<long>, best array<long>, fill array<long>, score double")
+
+
+def _packed_blocks(rows: DataFrame, capacity: int, count: int) -> DataFrame:
+    """Packs every block of ``rows``: block, row and, unless null, the sequence_id it has so far.
+
+    Returns row, sequence_id and fill, the number of ids in that sequence.
+    """
+    width = min(count * ISLANDS, 10_000)
+    blocks = materialize(rows.groupBy("block").agg(F.collect_list("row").alias("rows"), F.collect_list("sequence_id").alias("now")),
+                         "packing-blocks")
+    islands = (blocks.select("block", F.col("rows.length").alias("sizes"),
+                             F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
+                             F.when(F.size("now") > 0, F.array("now")).alias("elites")))
+    for epoch in range(EPOCHS):
+        evolved = materialize(_evolved(islands.repartition(width, "block", "island"), capacity, epoch), "packing-islands")
+        migrants = evolved.select("block", ((F.col("island") + 1) % ISLANDS).alias("island"), F.col("best").alias("migrant"))
+        islands = evolved.join(migrants, ["block", "island"]).withColumn("elites", F.array("best", "migrant"))
+    best = evolved.groupBy("block").agg(F.max_by(F.struct("best", "fill"), F.struct("score", "island")).alias("b"))
+    zipped = F.arrays_zip(F.col("rows").alias("row"), F.col("b.best").alias("place"), F.col("b.fill").alias("fill"))
+    return (blocks.join(best, "block").select("block", F.explode(zipped).alias("x"))
+            .select("x.row", (F.col("block") * BLOCK_PIECES * 1000 + F.col("x.place")).alias("sequence_id"), "x.fill"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
     Pieces that fill a sequence get one of their own; the others are packed in
-    blocks.  Rows are told apart by position, so repeated rows are packed each.
+    blocks, and sequences left partly empty in ever fewer blocks, until one block
+    holds them or no block is saved.  Rows are told apart by position, so repeated
+    rows are packed each.
     """
-    spark = pieces.sparkSession
     pieces = materialize(pieces, "packing-pieces")
     row = F.struct(*pieces.columns)
     full = (pieces.where(F.col("length") == capacity)
             .withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
     short = pieces.where(F.col("length") < capacity)
-    count = max(1, math.ceil(short.count() / BLOCK_PIECES))
-    width = min(count * ISLANDS, 10_000)
-    blocks = materialize(
-        short.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count)).alias("block"), row.alias("row"))
-        .groupBy("block").agg(F.collect_list("row").alias("rows")), "packing-blocks")
-    islands = (blocks.select("block", F.col("rows.length").alias("sizes"),
-                             F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"))
-               .withColumn("elites", F.lit(None).cast(T.ArrayType(T.ArrayType(T.LongType())))))
-    for epoch in range(EPOCHS):
-        evolved = materialize(_evolved(islands.repartition(width, "block", "island"), capacity, epoch), "packing-islands")
-        migrants = evolved.select("block", ((F.col("island") + 1) % ISLANDS).alias("island"), F.col("best").alias("migrant"))
-        islands = evolved.join(migrants, ["block", "island"]).withColumn("elites", F.array("best", "migrant"))
-    best = evolved.groupBy("block").agg(F.max_by("best", F.struct("score", "island")).alias("best"))
-    placed = (blocks.join(best, "block")
-              .select("block", F.explode(F.arrays_zip(F.col("rows").alias("row"), F.col("best").alias("place"))).alias("x"))
-              .select("x.row.*", (F.col("block") * BLOCK_PIECES * 1000 + F.col("x.place")).alias("sequence_id")))
+    count, first = max(1, math.ceil(short.count() / BLOCK_PIECES)), 0
+    rows = short.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count)).alias("block"), row.alias("row"),
+                        F.lit(None).cast("long").alias("sequence_id"))
+    placed = None
+    while True:
+        packed = _packed_blocks(rows, capacity, count)
+        well = F.col("fill") >= WELL_FILLED * capacity
+        again = 0
+        if count > 1:
+            loose = materialize(packed.where(~well), "packing-loose")
+            again = math.ceil(loose.count() / BLOCK_PIECES)
+        last = not 0 < again < count
+        done = packed if last else packed.where(well)
+        placed = done if placed is None else placed.unionByName(done)
+        if last:
+            break
+        first, count = first + count, again          # blocks are numbered on, so sequences keep different ids
+        rows = loose.select((F.pmod(F.xxhash64("sequence_id"), F.lit(count)) + first).alias("block"), "row", "sequence_id")
+    placed = placed.select("row.*", "sequence_id")
     order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *[c for c in pieces.columns if c != "length"])
     before = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return placed.withColumn("offset", F.coalesce(before, F.lit(0)).cast("long")).unionByName(full)
