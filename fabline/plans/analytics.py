@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from fabline.functions.columns import PROCESS_VALUES, row_digest
-from fabline.plans.capability import panel_capability_pooled, panel_spine
+from fabline.plans.capability import panel_capability_pooled, panel_file_stats, panel_spine
 from fabline.plans.equipment import distinct_log, parameter_daily_drift
 from fabline.plans.features import ATTRIBUTES, panel_attributes
 from fabline.plans.process_log import all_process_values_long, clean_log, first_pass_per_unit
@@ -91,32 +91,51 @@ def adjusted_machine_effects(machines: DataFrame, pooled: DataFrame, panels: Dat
                       F.round(F.col("effect") - average, 6).alias("effect"))
 
 
-def standardized_vectors(long: DataFrame, features: list[str], complete: bool) -> tuple[DataFrame, list[str]]:
-    """``material_id, features`` (a dense vector in ``features`` order) from
-    long ``material_id, feature, value`` rows, without a wide pivot.
+def panel_cells(long: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``material_id, cells``: each panel's values of long ``material_id, feature, value``
+    rows as (place of the feature, value), stored once; and the features, sorted.
+
+    A panel has one value per feature, so its list is bounded by the feature count.
+    """
+    features = sorted(r[0] for r in long.select("feature").distinct().collect())
+    places = long.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, idx int")
+    cells = (long.join(F.broadcast(places), "feature").groupBy("material_id")
+             .agg(F.collect_list(F.struct("idx", "value")).alias("cells")))
+    return materialize(cells, "panel-cells"), features
+
+
+def standardized_vectors(cells: DataFrame, features: list[str], chosen: list[str], complete: bool
+                         ) -> tuple[DataFrame, list[str]]:
+    """``material_id, features`` (a dense vector in the order of ``chosen``) from
+    the ``cells`` of :func:`panel_cells`, without a wide pivot.
 
     Each feature is standardized by its mean and population deviation over
     the panels used; features with zero deviation are dropped.  With
     ``complete`` only panels holding every feature are kept, else gaps become
-    0 (the feature mean).  A panel's vector holds one entry per feature, so
-    the per-panel list is bounded by the feature count.
+    0 (the feature mean).  The vectors are stored, since models read them many times.
     """
-    idx = long.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, idx int")
-    rows = long.join(F.broadcast(idx), "feature")
+    wanted = {features.index(f) for f in chosen}
+    asked = F.array(*[F.lit(i in wanted) for i in range(len(features))])
+    used = cells.withColumn("cells", F.filter("cells", lambda c: asked[c["idx"]]))
     if complete:
-        full = rows.groupBy("material_id").agg(F.countDistinct("idx").alias("k")).where(F.col("k") == len(features))
-        rows = rows.join(full.select("material_id"), "material_id", "left_semi")
-    stats = rows.groupBy("idx").agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd"))
-    keep = stats.where(F.col("sd") > 0)
-    kept = keep.select("idx").withColumn("pos", F.row_number().over(Window.orderBy("idx")) - 1)
-    z = (rows.join(F.broadcast(keep), "idx").join(F.broadcast(kept), "idx")
-         .withColumn("z", (F.col("value") - F.col("mu")) / F.col("sd")))
-    n = kept.count()
-    per = z.groupBy("material_id").agg(F.map_from_entries(F.collect_list(F.struct("pos", "z"))).alias("m"))
-    arr = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda p: F.coalesce(F.element_at("m", p), F.lit(0.0)))
-    order = [r[0] for r in kept.orderBy("pos").select("idx").collect()]
-    out = per.select("material_id", array_to_vector(arr).alias("features"))
-    return out, [features[i] for i in order]
+        used = used.where(F.size("cells") == len(chosen))
+    found = {r.idx: r for r in used.select(F.inline("cells")).groupBy("idx")
+             .agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd")).where("sd > 0").collect()}
+    kept = [i for i in map(features.index, chosen) if i in found]
+    place = {i: p for p, i in enumerate(kept)}
+
+    def known(value, kind: str) -> Column:
+        return F.array(*[F.lit(value(i) if i in found else None).cast(kind) for i in range(len(features))])
+
+    at, mu, sd = known(place.get, "int"), known(lambda i: found[i].mu, "double"), known(lambda i: found[i].sd, "double")
+    z = F.transform(F.filter("cells", lambda c: at[c["idx"]].isNotNull()), lambda c: F.struct(
+        at[c["idx"]].alias("at"), ((c["value"] - mu[c["idx"]]) / sd[c["idx"]]).alias("z")))
+    every = F.array(*[F.lit(p) for p in range(len(kept))]).cast("array<int>")
+    gaps = F.transform(F.array_except(every, F.col("z.at")), lambda p: F.struct(p.alias("at"), F.lit(0.0).alias("z")))
+    dense = F.sort_array(F.concat("z", gaps))["z"]
+    out = (used.select("material_id", z.alias("z")).where(F.size("z") > 0)
+           .select("material_id", array_to_vector(dense).alias("features")))
+    return materialize(out, "panel-vectors"), [features[i] for i in kept]
 
 
 def distance_mean_regression(values_long: DataFrame, pooled: DataFrame, coverage: float = 0.95) -> DataFrame:
@@ -130,13 +149,14 @@ def distance_mean_regression(values_long: DataFrame, pooled: DataFrame, coverage
     target = pooled.where(F.col("mean").isNotNull()).select("material_id", "mean")
     long = feature_long(values_long).join(target.select("material_id"), "material_id", "left_semi")
     n_panels = target.count()
-    cover = long.groupBy("feature").agg(F.countDistinct("material_id").alias("c"))
-    feats = sorted(r[0] for r in cover.where(F.col("c") >= coverage * n_panels).select("feature").collect())
+    cells, features = panel_cells(long)
+    cover = cells.select(F.explode("cells.idx").alias("idx")).groupBy("idx").agg(F.count("*").alias("c"))
+    feats = sorted(features[r.idx] for r in cover.where(F.col("c") >= coverage * n_panels).collect())
     schema = "feature string, coefficient double, n bigint, r2 double"
     if not feats:
         return spark.createDataFrame([], schema)
-    vec, kept = standardized_vectors(long.where(F.col("feature").isin(feats)), feats, complete=True)
-    data = vec.join(target, "material_id")
+    vec, kept = standardized_vectors(cells, features, feats, complete=True)
+    data = materialize(vec.join(target, "material_id"), "regression-rows")
     n = data.count()
     if n == 0 or not kept:
         return spark.createDataFrame([], schema)
@@ -151,9 +171,8 @@ def distance_mean_regression(values_long: DataFrame, pooled: DataFrame, coverage
 def _panel_matrix(values_long: DataFrame) -> tuple[DataFrame, list[str]]:
     """Standardized first-pass vectors of all panels over every feature; gaps
     sit at the feature mean."""
-    long = feature_long(values_long)
-    feats = sorted(r[0] for r in long.select("feature").distinct().collect())
-    return standardized_vectors(long, feats, complete=False)
+    cells, features = panel_cells(feature_long(values_long))
+    return standardized_vectors(cells, features, features, complete=False)
 
 
 def verdict_classifier(values_long: DataFrame, inspections: DataFrame, panels: DataFrame, lots: DataFrame,
@@ -344,20 +363,11 @@ def process_anomaly_scores(process_log: DataFrame) -> DataFrame:
 # --- jobs over a data folder ---------------------------------------------------
 
 
-def _values_long(t: Tables) -> DataFrame:
-    long = all_process_values_long(first_pass_per_unit(clean_log(t)), panel_spine(t.measurement_files, t.panels))
-    return materialize(long, "values_long")
-
-
 def _all_panel_values(t: Tables) -> DataFrame:
     """First-pass values of every registered panel, measured or not."""
     return materialize(all_process_values_long(first_pass_per_unit(clean_log(t)), t.panels), "all-panel-values")
 
 
-def _pooled(t: Tables) -> DataFrame:
-    return materialize(panel_capability_pooled(t.measurement_files), "pooled")
-
-
 def parameter_cpk_correlation_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     long = all_process_values_long(first_pass_per_unit(clean_log(t)), panel_spine(t.measurement_files, t.panels))
@@ -371,7 +381,9 @@ def adjusted_machine_effects_job(spark: SparkSession, root: str) -> DataFrame:
 
 def distance_mean_regression_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return distance_mean_regression(_values_long(t), _pooled(t))
+    stats = materialize(panel_file_stats(t.measurement_files), "file-stats")      # files are parsed once
+    long = all_process_values_long(first_pass_per_unit(clean_log(t)), panel_spine(t.measurement_files, t.panels, stats))
+    return distance_mean_regression(materialize(long, "values_long"), panel_capability_pooled(t.measurement_files, stats=stats))
 
 
 def verdict_classifier_job(spark: SparkSession, root: str) -> DataFrame:

@@ -78,10 +78,18 @@ def log_from_tables(tables: dict[str, DataFrame], template: DataFrame) -> DataFr
     return out
 
 
-def with_unit_labels(clean: DataFrame) -> DataFrame:
+def pass_flags(clean: DataFrame) -> DataFrame:
+    """One row per process: whether it ever records a pass number.
+
+    Repeated rows do not matter here, so the planner reads only these two columns.
+    """
+    return clean.groupBy("process_code").agg(F.max(F.col("log_num").isNotNull()).alias("__has_pass"))
+
+
+def with_unit_labels(clean: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """Add ``unit_label``: ``<unit>_<pass>`` ('nan' for a missing pass), or just
     the unit when the process never records a pass number."""
-    flags = clean.groupBy("process_code").agg((F.count("log_num") > 0).alias("__has_pass"))
+    flags = pass_flags(clean) if flags is None else flags
     return (clean.join(F.broadcast(flags), "process_code")       # one row per process
             .withColumn("unit_label", unit_label("unit_name", "log_num", F.col("__has_pass")))
             .drop("__has_pass"))
@@ -92,16 +100,13 @@ def first_pass_per_unit(clean: DataFrame) -> DataFrame:
     last, ties broken by the remaining values in order.
 
     Rows are grouped by the full ``<unit>_<pass>`` label, which forms the same
-    groups as the bare unit in a process without pass numbers; whether a
-    process records passes is then read from the first passes themselves, a
-    table far smaller than the log, so the log is scanned once.
+    groups as the bare unit in a process without pass numbers.
     """
     full = clean.withColumn("__full", unit_label("unit_name", "log_num"))
     order = ["st_time"] + [c for c in PASS_VALUES if c != "st_time"]
     fp = first_row_per_key(full, ["process_code", "material_id", "unit_name", "__full"], order,
                            [*PASS_VALUES, "log_num"])
-    flags = fp.groupBy("process_code").agg((F.count("log_num") > 0).alias("__has_pass"))
-    return (fp.join(F.broadcast(flags), "process_code")          # one row per process
+    return (fp.join(F.broadcast(pass_flags(clean)), "process_code")          # one row per process
             .withColumn("unit_label", F.when(F.col("__has_pass"), F.col("__full")).otherwise(F.col("unit_name")))
             .select("process_code", "material_id", "unit_label", *PASS_VALUES))
 
