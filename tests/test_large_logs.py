@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fabline.functions.columns import PROCESS_VALUES
-from fabline.plans import analytics
+from fabline.plans import analytics, equipment
 
 
 def _log(spark, rows=40):
@@ -36,3 +36,10 @@ def test_vectors_are_read_from_storage_not_from_the_values(spark):
     vectors, kept = analytics.standardized_vectors(cells, features, features, complete=True)
     assert kept == ["f", "g", "h"]
     assert {r.material_id: list(r.features) for r in vectors.collect()} == {"a": [-1.0, 1.0, -1.0], "b": [1.0, -1.0, 1.0]}
+
+
+def test_sessions_read_stored_passes_instead_of_the_log(spark):
+    sessions = equipment.equipment_sessions(_log(spark))
+    assert "temp_c" not in _plan(sessions)
+    assert [tuple(r) for r in sessions.groupBy("eqp_id").agg(F.count("*"), F.sum("passes")).orderBy("eqp_id").collect()] == [
+        ("E0", 20, 20), ("E1", 20, 20)]               # 35 idle minutes between the passes of a machine
