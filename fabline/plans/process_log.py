@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fabline.functions.columns import LEAD_COLUMNS, PROCESS_VALUES, nan_to_null, quote, strip_key, unit_label
 from fabline.functions.sqltext import nan_null_sql, strip_sql
-from fabline.operators.relational import first_row_per_key, non_null_counts, sort_by_key
+from fabline.operators.relational import distinct_rows, first_row_per_key, non_null_counts, sort_by_key
 from fabline.session import materialize, storage_dir
 from fabline.sources.published import new_delivery, publish
 from fabline.sources.tables import Tables
@@ -39,17 +39,21 @@ def label_lookup(process_codes: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("process_label", F.coalesce("__label", "process_code")).drop("__label"))
 
 
-def extract_process_logs(process_log: DataFrame, labels: DataFrame, panels: DataFrame) -> DataFrame:
+def extract_process_logs(process_log: DataFrame, labels: DataFrame, panels: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Cleaned log rows of the registered panels.
 
     Exact duplicate rows go first (all columns compared); bookkeeping columns
     are dropped and the key stripped afterwards, so rows that differed only in
     bookkeeping stay twice.  Keys are matched after stripping Unicode white
     space; case matters.
+
+    Set ``whole_rows`` where every column is delivered: rows are then compared as in
+    :func:`fabline.operators.relational.distinct_rows`.  Without it the planner can drop
+    columns and comparisons that a report does not need.
     """
     wanted = panels.select(F.col("material_id").alias("__k"))
-    kept = (process_log.withColumn("__k", strip_key("material_id"))
-            .join(wanted, "__k", "left_semi").drop("__k").distinct())
+    kept = process_log.withColumn("__k", strip_key("material_id")).join(wanted, "__k", "left_semi").drop("__k")
+    kept = distinct_rows(kept) if whole_rows else kept.distinct()
     clean = kept.select(
         strip_key("material_id").alias("material_id"), "process_code", "unit_name", "measured_dt",
         "st_time", "end_time", "eqp_id", "log_num",
@@ -339,13 +343,13 @@ def extract_step_tables(tables: dict[str, DataFrame], panels: DataFrame, out_roo
 # --- jobs over a data folder ------------------------------------------------------
 
 
-def clean_log(t: Tables) -> DataFrame:
-    return extract_process_logs(t.process_log, t.process_labels, t.panels)
+def clean_log(t: Tables, whole_rows: bool = False) -> DataFrame:
+    return extract_process_logs(t.process_log, t.process_labels, t.panels, whole_rows)
 
 
 def extract_process_logs_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean the log, write one dataset per process and return the rows read back."""
-    clean = clean_log(Tables(spark, root))
+    clean = clean_log(Tables(spark, root), whole_rows=True)
     manifest = write_per_process(clean, storage_dir(spark, "process_logs"))
     return read_per_process(spark, manifest, clean)
 
@@ -357,7 +361,7 @@ LOG_ORDER = ("material_id", "st_time", "process_code", "unit_name", "log_num", "
 
 def ordered_process_log_job(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned log as one numbered sequence, panel by panel in time order, written in that order and read back."""
-    return sort_by_key(clean_log(Tables(spark, root)), LOG_ORDER).select("position", *CLEAN_COLUMNS)
+    return sort_by_key(clean_log(Tables(spark, root), whole_rows=True), LOG_ORDER).select("position", *CLEAN_COLUMNS)
 
 
 #: Columns of the stacked step tables.
