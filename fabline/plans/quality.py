@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fabline.functions.columns import PROCESS_VALUES, day_of, from_micros, micros_of, row_digest, strip_key
 from fabline.functions.sqltext import strip_sql
 from fabline.operators.capability import DEFAULT_USL, capability_state, merged_capability
-from fabline.operators.relational import bucketed_prefix, first_row_per_key
+from fabline.operators.relational import bucketed_prefix, distinct_rows, first_row_per_key
 from fabline.plans.capability import distance_values, panel_capability_pooled
 from fabline.plans.operations import usable_entries
 from fabline.plans.process_log import CLEAN_SQL_CTE, clean_log
@@ -160,7 +160,7 @@ def panel_timeline(process_log: DataFrame, op_log: DataFrame, files: DataFrame,
     """Time-ordered events of registered panels from all four sources (long form;
     sort by ``material_id, event_time`` when reading one panel)."""
     reg = panels.select("material_id", "lot_id")
-    passes = (process_log.distinct()
+    passes = (distinct_rows(process_log)
               .select(strip_key("material_id").alias("material_id"), F.lit("pass").alias("source"),
                       F.col("st_time").alias("event_time"),
                       F.concat(F.col("process_code"), F.lit("/"), F.col("unit_name")).alias("code")))
