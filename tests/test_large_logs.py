@@ -43,3 +43,10 @@ def test_sessions_read_stored_passes_instead_of_the_log(spark):
     assert "temp_c" not in _plan(sessions)
     assert [tuple(r) for r in sessions.groupBy("eqp_id").agg(F.count("*"), F.sum("passes")).orderBy("eqp_id").collect()] == [
         ("E0", 20, 20), ("E1", 20, 20)]               # 35 idle minutes between the passes of a machine
+
+
+def test_rework_compares_starts_not_whole_rows(spark):
+    log = _log(spark).withColumn("process_label", F.lit("one"))
+    rework = equipment.rework_passes(log.distinct())
+    assert "remark" not in _plan(rework)
+    assert {(r.material_id, r.unit_label, r.passes) for r in rework.collect()} == {(f"P{i}", "U", 8) for i in range(5)}
