@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fabline.functions.columns import PROCESS_VALUES
+from fabline.operators.relational import distinct_rows
 from fabline.plans import analytics, equipment
 
 
@@ -50,3 +51,13 @@ def test_rework_compares_starts_not_whole_rows(spark):
     rework = equipment.rework_passes(log.distinct())
     assert "remark" not in _plan(rework)
     assert {(r.material_id, r.unit_label, r.passes) for r in rework.collect()} == {(f"P{i}", "U", 8) for i in range(5)}
+
+
+def test_rows_are_shuffled_before_they_are_compared(spark):
+    log = _log(spark)
+    for df in (distinct_rows(log), equipment.equipment_cycle_time(log), equipment.late_arrivals(log)):
+        below = _plan(df).rsplit("Exchange", 1)[1]
+        assert "Aggregate" not in below
+    assert distinct_rows(log).count() == 40
+    signed = spark.createDataFrame([(0.0, None), (-0.0, None), (float("nan"), "a"), (float("nan"), "a")], "x double, `a.b` string")
+    assert distinct_rows(signed).count() == 2
