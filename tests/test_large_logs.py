@@ -55,7 +55,7 @@ def test_rework_compares_starts_not_whole_rows(spark):
 
 def test_rows_are_shuffled_before_they_are_compared(spark):
     log = _log(spark)
-    for df in (distinct_rows(log), equipment.equipment_cycle_time(log), equipment.late_arrivals(log)):
+    for df in (distinct_rows(log), equipment.equipment_cycle_time(log), equipment.parameter_summary(log), equipment.late_arrivals(log)):
         below = _plan(df).rsplit("Exchange", 1)[1]
         assert "Aggregate" not in below
     assert distinct_rows(log).count() == 40
