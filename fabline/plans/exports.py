@@ -95,7 +95,7 @@ def process_workbook_export_job(spark: SparkSession, root: str) -> DataFrame:
     reading it does not write the files again."""
     t = Tables(spark, root)
     run = storage_dir(spark, "process_workbooks")
-    manifest = process_workbook_export(clean_log(t), t.panels, t.lots, f"{run}/books")
+    manifest = process_workbook_export(clean_log(t, whole_rows=True), t.panels, t.lots, f"{run}/books")
     manifest.write.mode("overwrite").parquet(f"{run}/manifest")
     return spark.read.parquet(f"{run}/manifest").select(
         "process_code", "product_code", F.col("rows").cast("bigint"), "path")
