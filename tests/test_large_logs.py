@@ -61,3 +61,7 @@ def test_rows_are_shuffled_before_they_are_compared(spark):
     assert distinct_rows(log).count() == 40
     signed = spark.createDataFrame([(0.0, None), (-0.0, None), (float("nan"), "a"), (float("nan"), "a")], "x double, `a.b` string")
     assert distinct_rows(signed).count() == 2
+
+
+def test_control_limits_compare_shuffled_rows(spark):
+    assert "REPARTITION_BY_COL" in _plan(equipment.parameter_control_violations(_log(spark)))
