@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from fabline.functions.columns import PROCESS_VALUES
 from fabline.operators.relational import distinct_rows
 from fabline.plans import analytics, equipment
+from fabline.plans.capability import lot_cpk_bootstrap_interval
+from fabline.sources.tables import Tables
+from tests.conftest import data_root
 
 
 def _log(spark, rows=40):
@@ -65,3 +70,8 @@ def test_rows_are_shuffled_before_they_are_compared(spark):
 
 def test_control_limits_compare_shuffled_rows(spark):
     assert "REPARTITION_BY_COL" in _plan(equipment.parameter_control_violations(_log(spark)))
+
+
+def test_lots_are_dealt_out_before_they_are_resampled(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    assert "REPARTITION_BY_NUM" in _plan(lot_cpk_bootstrap_interval(t.measurement_files, t.panels))
