@@ -331,7 +331,7 @@ def process_anomaly_scores(process_log: DataFrame) -> DataFrame:
         return F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
 
     columns = process_log.columns
-    d = (distinct_log(process_log).withColumn("pass_id", row_digest(columns))
+    d = (materialize(distinct_log(process_log), "distinct-log").withColumn("pass_id", row_digest(columns))
          .select("pass_id", "material_id", "process_code", "eqp_id", "unit_name", "st_time",
                  *[number(c).alias(c) for c in PROCESS_VALUES]))
     usual = d.groupBy("eqp_id", "unit_name").agg(
