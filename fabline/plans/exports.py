@@ -54,9 +54,9 @@ def widen_step_workbooks(spark: SparkSession, folder: str, spine: DataFrame, sch
     lot = F.regexp_extract("source", r"_(\d+)\.xlsx$", 1).try_cast("long")
     sources = list_measurement_tree(spark, folder, "*.xlsx").select(base_name("path").alias("source")).withColumn("lot_id", lot)
     panels = materialize(sources.join(spine.select("material_id", "lot_id").distinct(), "lot_id").select(*key), "step-panels")
-    rows = materialize(read_workbooks(spark, folder, schema, file_column="source").join(panels, key, "left_semi"), "step-rows")
-    passes = read_workbooks(spark, folder, "log_num int", file_column="source").groupBy("source").agg((F.count("log_num") > 0).alias("has_pass"))
-    labelled = rows.join(passes, "source").withColumn("unit_label", unit_label("unit_name", "log_num", F.col("has_pass")))
+    rows = materialize(read_workbooks(spark, folder, schema, file_column="source"), "step-rows")      # files are read once
+    passes = rows.groupBy("source").agg((F.count("log_num") > 0).alias("has_pass"))
+    labelled = rows.join(panels, key, "left_semi").join(passes, "source").withColumn("unit_label", unit_label("unit_name", "log_num", F.col("has_pass")))
     first = first_row_per_key(labelled, [*key, "unit_label"], ["st_time", *[n for n in names if n != "st_time"]], names)
 
     def cell(name: str, kind: str):

@@ -19,8 +19,10 @@ cannot hold are escaped as ``_xHHHH_``, as spreadsheet applications do.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import io
+import itertools
 import numbers
 import re
 import struct
@@ -45,6 +47,7 @@ from fabline.sources.files import file_system
 MAX_ROWS = 1_048_576  # rows of one sheet, header included
 MAX_COLS = 16_384
 FRAGMENT_ROWS = 5_000  # rows that are compressed together
+FRAME_ROWS = 10_000  # rows read before they are handed to Spark
 
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _EPOCH = dt.date(1899, 12, 30)
@@ -61,6 +64,8 @@ def _escape_text(s: str) -> str:
 
 
 def _unescape_text(s: str) -> str:
+    if "_x" not in s:
+        return s
     out, pos = [], 0
     for m in re.finditer(r"_x005F(_x[0-9A-Fa-f]{4}_)|_x([0-9A-Fa-f]{4})_", s):
         out.append(s[pos:m.start()])
@@ -106,10 +111,17 @@ def _deflated(text: str) -> tuple[int, int, bytes]:
     return zlib.crc32(data), len(data), packer.compress(data) + packer.flush(zlib.Z_FULL_FLUSH)
 
 
+_deflated_part = functools.lru_cache(maxsize=64)(_deflated)  # for parts that most workbooks share
+
+
+def _row(cells) -> str:
+    return "<row>" + "".join(map(_cell, cells)) + "</row>"
+
+
 def sheet_fragment(rows) -> tuple[int, int, int, bytes]:
     """Some neighbouring rows of a sheet in their final form: number of rows, then as :func:`_deflated`."""
-    cells = ["<row>" + "".join(map(_cell, row)) + "</row>" for row in rows]
-    return len(cells), *_deflated("".join(cells))
+    texts = [_row(row) for row in rows]
+    return len(texts), *_deflated("".join(texts))
 
 
 def _crc_product(a: int, b: int) -> int:
@@ -151,7 +163,7 @@ class FragmentZip:
         self.data = self.at
 
     def add(self, crc: int, length: int, deflated: bytes) -> None:
-        self.crc, self.size = joined_crc(self.crc, crc, length), self.size + length
+        self.crc, self.size = joined_crc(self.crc, crc, length) if self.size else crc, self.size + length
         self._write(deflated)
 
     def end(self) -> None:
@@ -198,13 +210,13 @@ class WorkbookWriter:
         self._end_sheet()
         self.sheets += 1
         self.zip.begin(f"xl/worksheets/sheet{self.sheets}.xml")
-        self.zip.add(*_deflated(f'{_XML}<worksheet xmlns="{_NS}"><sheetData>'))
+        self.zip.add(*_deflated_part(f'{_XML}<worksheet xmlns="{_NS}"><sheetData>'))
         self.zip.add(*self.header[1:])
         self.rows = 1
 
     def _end_sheet(self) -> None:
         if self.sheets:
-            self.zip.add(*_deflated("</sheetData></worksheet>"))
+            self.zip.add(*_deflated_part("</sheetData></worksheet>"))
             self.zip.end()
 
     def add(self, rows: int, crc: int, length: int, deflated: bytes) -> None:
@@ -240,7 +252,7 @@ class WorkbookWriter:
         }
         for name, text in {**{name: _XML + text for name, text in parts.items()}, "xl/styles.xml": _STYLES}.items():
             self.zip.begin(name)
-            self.zip.add(*_deflated(text))
+            self.zip.add(*_deflated_part(text))
             self.zip.end()
         self.zip.close()
 
@@ -371,7 +383,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType | str, she
 
     Columns are matched to the header by name; ``file_column`` keeps each
     row's workbook base name.  ``sheet`` is a name or position; None reads all
-    sheets.  Files are parsed in parallel, each sheet into a frame of its own.
+    sheets.  Files are parsed in parallel; the rows of small ones are handed on together.
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
@@ -380,29 +392,27 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType | str, she
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob).load(path).select("path", "content"))
 
-    def frame(base: str, content: bytes, name: str | int) -> pd.DataFrame:
-        header, rows = parse_workbook(content, name)
-        pos = {h: i for i, h in enumerate(header)}
-        recs = []
-        for r in rows:
-            rec = {}
-            for column, t in types.items():
-                i = pos.get(column)
-                rec[column] = _convert(r[i] if i is not None and i < len(r) else None, t)
-            rec[file_column] = base
-            recs.append(rec)
-        out = pd.DataFrame(recs, columns=[*types, file_column])
-        for f in schema.fields:
-            if isinstance(f.dataType, DateType):
-                out[f.name] = out[f.name].astype("object")
-        return out
+    def frame(found: dict[str, list]) -> pd.DataFrame:
+        times = {name for name, t in types.items() if t.startswith("timestamp")}
+        return pd.DataFrame({name: pd.Series(v, dtype=None if name in times else "object") for name, v in found.items()})
 
     def parse(batches):
+        found: dict[str, list] = {name: [] for name in (*types, file_column)}
         for pdf in batches:
             for p, content in zip(pdf["path"], pdf["content"]):
                 content = bytes(content)
                 for name in sheet_names(content) if sheet is None else [sheet]:
-                    yield frame(p.rsplit("/", 1)[-1], content, name)
+                    header, rows = parse_workbook(content, name)
+                    pos = {h: i for i, h in enumerate(header)}
+                    for column, t in types.items():
+                        i = pos.get(column)
+                        found[column] += [None] * len(rows) if i is None else [_convert(r[i], t) for r in rows]
+                    found[file_column] += [p.rsplit("/", 1)[-1]] * len(rows)
+                    if len(found[file_column]) >= FRAME_ROWS:
+                        yield frame(found)
+                        found = {name: [] for name in found}
+        if found[file_column]:
+            yield frame(found)
 
     return files.mapInPandas(parse, out_schema)
 
@@ -433,7 +443,11 @@ def export_workbooks(df: DataFrame, by: Sequence[str], out_root: str, order_by:
             raise ValueError(f"groups larger than one sheet: {[tuple(r)[:-1] for r in too_big]}")
     if len(cols) > MAX_COLS:
         raise ValueError("too many columns for one sheet")
-    return _write_books(df, by, order_by, out_root, _book_name, lambda row: row, cols, sheet_name, max_rows)
+
+    def rows_of(batch: pa.RecordBatch) -> list[str]:
+        return [_row(row) for row in zip(*[c.to_pylist() for c in batch.columns])]
+
+    return _write_books(df, by, order_by, out_root, _book_name, rows_of, cols, sheet_name, max_rows)
 
 
 def export_sparse_workbooks(rows: DataFrame, out_root: str, sheet_name: str = "Sheet1", max_rows: int = MAX_ROWS) -> DataFrame:
@@ -443,24 +457,32 @@ def export_sparse_workbooks(rows: DataFrame, out_root: str, sheet_name: str = "S
     column from 0 on) and ``whole``, ``number`` or ``text``, ordered by ``at``.  Place 0 is
     the header, further ones are rows; so no table is ever as wide as the widest workbook.
     """
-    def dense(row: tuple) -> list:
-        out: list = []
-        for cell in row[2]:
-            out += [None] * (cell["at"] - len(out))
-            out.append(next((cell[k] for k in ("whole", "number", "text") if cell[k] is not None), None))
-        if len(out) > MAX_COLS:
-            raise ValueError(f"too many columns for one sheet: {row[0]}")
+    def rows_of(batch: pa.RecordBatch) -> list[str]:
+        lists = batch.column(2)
+        flat = lists.flatten()
+        held = {field.name: values.to_pylist() for field, values in zip(flat.type, flat.flatten())}
+        if max(held["at"], default=0) >= MAX_COLS:
+            raise ValueError(f"too many columns for one sheet: one of {batch.column(0).unique().to_pylist()[:5]}")
+        cells = zip(held["at"], (_cell(text if number is None else number) if whole is None else f"<c><v>{whole}</v></c>"
+                                 for whole, number, text in zip(held["whole"], held["number"], held["text"])))
+        out = []
+        for n in lists.value_lengths().to_pylist():
+            texts, width = ["<row>"], 0
+            for at, text in itertools.islice(cells, n or 0):
+                texts.append("<c/>" * (at - width) + text)
+                width = at + 1
+            out.append("".join(texts) + "</row>")
         return out
 
-    made = _write_books(rows.select("book", "place", "cells"), ["book"], ["place"], out_root, lambda key: key[0], dense, None, sheet_name, max_rows)
+    made = _write_books(rows.select("book", "place", "cells"), ["book"], ["place"], out_root, lambda key: key[0], rows_of, None, sheet_name, max_rows)
     return made.select("book", "rows", "path")
 
 
 def _write_books(df: DataFrame, by: list[str], order_by: Sequence[str], out_root: str, name_of: Callable[[Sequence], str],
-                 cells_of: Callable[[tuple], Sequence], header: Sequence[str] | None, sheet_name: str, max_rows: int) -> DataFrame:
+                 rows_of: Callable[[pa.RecordBatch], list[str]], header: Sequence[str] | None, sheet_name: str, max_rows: int) -> DataFrame:
     """Formats the sorted rows of all groups as fragments and joins those of each group into a workbook.
 
-    Without a ``header`` the first row of a group is its own, and its second column is 0.
+    ``rows_of`` gives every row of a batch in its final form.  Without a ``header`` the first row of a group is its own, and its second column is 0.
     """
     cols = df.columns
     root = out_root.rstrip("/")
@@ -472,22 +494,27 @@ def _write_books(df: DataFrame, by: list[str], order_by: Sequence[str], out_root
 
     def fragments(batches):
         part, order = TaskContext.get().partitionId(), 0
-        rows: list[tuple] = []
+        texts: list[str] = []
+        key, own, alone = (), "", False
 
         def finished() -> pa.RecordBatch:
-            fields = [pa.array([rows[0][i]], batch.schema.field(i).type) for i in places]
-            made = part, order, *sheet_fragment(map(cells_of, rows))
+            fields = [pa.array([k], batch.schema.field(i).type) for k, i in zip(key, places)]
+            made = part, order, len(texts), *_deflated("".join(texts))
             fields += [pa.array([v], t) for v, t in zip(made, (pa.int64(),) * 5 + (pa.binary(),))]
             return pa.RecordBatch.from_arrays(fields, [*names, "__part", "__order", "__rows", "__crc", "__length", "__data"])
 
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                alone = header is None and rows and rows[-1][1] == 0
-                if rows and (alone or len(rows) == most or any(repr(row[i]) != repr(rows[0][i]) for i in places)):
+            found = zip(*[batch.column(i).to_pylist() for i in places])
+            heads = itertools.repeat(False) if header is not None else [p == 0 for p in batch.column(1).to_pylist()]
+            for text, values, head in zip(rows_of(batch), found, heads):
+                if texts and (alone or len(texts) == most or repr(values) != own):
                     yield finished()
-                    rows, order = [], order + 1
-                rows.append(row)
-        if rows:
+                    texts, order = [], order + 1
+                if not texts:
+                    key, own = values, repr(values)
+                texts.append(text)
+                alone = head
+        if texts:
             yield finished()
 
     def write(batches):

@@ -177,3 +177,17 @@ def test_step_workbooks_are_widened_under_derived_names(spark, tmp_path):
     header, rows = parse_workbook((tmp_path / "out" / "S1_7_processed.xlsx").read_bytes())
     assert header == ["material_id", "st_time_U_1", "st_time_U_nan", "v_U_1"]
     assert rows == [["A", "2024-01-08 01:00:00.000000", "2024-01-08 01:00:00.000000", ("num", "1.5")], ["B", None, None, None]]
+
+
+def test_step_workbooks_are_read_once(spark, tmp_path, monkeypatch):
+    from fabline.plans import exports
+    schema = spark.createDataFrame([], "material_id string, unit_name string, st_time timestamp_ntz, log_num int, v double").schema
+    (tmp_path / "in").mkdir()
+    for lot in (7, 8):
+        (tmp_path / "in" / f"S1_{lot}.xlsx").write_bytes(workbook_bytes(schema.names, [[f"A{lot}", "U", dt.datetime(2024, 1, 8), None, lot / 2]]))
+    reads = []
+    monkeypatch.setattr(exports, "read_workbooks", lambda *a, **k: reads.append(a) or read_workbooks(*a, **k))
+    spine = spark.createDataFrame([("A7", 7), ("A8", 8)], "material_id string, lot_id long")
+    found = exports.widen_step_workbooks(spark, str(tmp_path / "in"), spine, schema, str(tmp_path / "out")).collect()
+    assert [r.columns for r in found] == [["material_id", "st_time_U", "v_U"]] * 2
+    assert len(reads) == 1
