@@ -75,3 +75,30 @@ def test_control_limits_compare_shuffled_rows(spark):
 def test_lots_are_dealt_out_before_they_are_resampled(spark):
     t = Tables(spark, os.path.join(data_root(), "sf0.01"))
     assert "REPARTITION_BY_NUM" in _plan(lot_cpk_bootstrap_interval(t.measurement_files, t.panels))
+
+
+def test_first_rows_carry_no_column_twice(spark):
+    from fabline.operators.relational import first_row_per_key
+    df = spark.createDataFrame([("a", 2, 1.0, "x"), ("a", 1, None, "y"), ("a", 1, 3.0, "z"), ("b", None, None, "w")], "k string, t int, v double, w string")
+    first = first_row_per_key(df, ["k"], ["t", "v"], ["t", "v", "w"])
+    assert sorted(map(tuple, first.collect())) == [("a", 1, 3.0, "z"), ("b", None, None, "w")]
+    plan = first._jdf.queryExecution().analyzed().toString()
+    assert "_p0" in plan and "_p1" not in plan            # only w is no part of the order
+
+
+def test_only_rows_outside_the_limits_are_compared(spark, monkeypatch):
+    """Made-up log: a steady baseline, then usual values and one far off that comes twice."""
+    import datetime as dt
+
+    from fabline.functions.columns import PROCESS_VALUES
+    from fabline.plans import equipment
+    names = ["material_id", "process_code", "eqp_id", "unit_name", "st_time", *PROCESS_VALUES]
+    row = lambda i, day, v: (f"P{i}", "C1", "E1", "U", dt.datetime(2024, 1, day, i % 24), v, *[None] * (len(PROCESS_VALUES) - 1))
+    rows = [row(i, 2, 10.0 + i % 3) for i in range(40)] + [row(i, 20, 11.0) for i in range(50)] + [row(99, 21, 50.0)] * 2 + [row(98, 21, float("nan"))]
+    log = spark.createDataFrame(rows, "material_id string, process_code string, eqp_id string, unit_name string, st_time timestamp_ntz, "
+                                + ", ".join(f"{c} double" for c in names[5:]))
+    compared, distinct = [], equipment.distinct_rows
+    monkeypatch.setattr(equipment, "distinct_rows", lambda df: compared.append(df) or distinct(df))
+    found = equipment.parameter_control_violations(log).collect()
+    assert [(r.material_id, r.parameter, r.value) for r in found] == [("P99", PROCESS_VALUES[0], 50.0)]
+    assert compared[-1].count() == 2
