@@ -153,3 +153,26 @@ def test_files_are_parsed_some_at_a_time():
     found = list(measurement._parser(["status", "distances"])(iter([batch])))
     assert [len(b) for b in found] == [measurement.FILES_AT_ONCE] * 2 + [1]
     assert found[2].to_dict("records") == [{"path": str(n - 1), "status": "accepted", "distances": [0.5]}]
+
+
+def test_line_text_is_dropped_file_by_file_unless_asked_for(monkeypatch):
+    import weakref
+
+    import pandas as pd
+
+    from fabline.sources import measurement
+    texts, held = [], []
+
+    class Text(list):
+        pass
+
+    def parse(raw):
+        held.append(sum(t() is not None for t in texts))
+        text = Text()
+        texts.append(weakref.ref(text))
+        return "accepted", "\t", text, 0, []
+
+    monkeypatch.setattr(measurement, "parse_file", parse)
+    batch = pd.DataFrame({"path": [str(i) for i in range(50)], "content": [b""] * 50})
+    assert sum(len(b) for b in measurement._parser(["status", "distances"])(iter([batch]))) == 50
+    assert max(held) <= 1
