@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -24,7 +26,7 @@ from fabline.functions.columns import PROCESS_VALUES, row_digest
 from fabline.plans.capability import panel_capability_pooled, panel_file_stats, panel_spine
 from fabline.plans.equipment import distinct_log, parameter_daily_drift
 from fabline.plans.features import ATTRIBUTES, panel_attributes
-from fabline.plans.process_log import all_process_values_long, clean_log, first_pass_per_unit
+from fabline.plans.process_log import all_process_values_long, clean_log, first_pass_per_unit, panel_passes, present_values
 from fabline.plans.quality import first_machine, latest_verdict
 from fabline.session import materialize
 from fabline.sources.tables import Tables
@@ -104,6 +106,26 @@ def panel_cells(long: DataFrame) -> tuple[DataFrame, list[str]]:
     return materialize(cells, "panel-cells"), features
 
 
+def pass_cells(passes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """What :func:`panel_cells` gives for the long values of ``passes``, which hold one column per
+    process value.  Passes are several times fewer than values, so less is sorted and shuffled."""
+    def name(*parts: str | None) -> str:
+        return "|".join(p for p in parts if p is not None)
+
+    held = present_values(passes, values=PROCESS_VALUES)
+    features = sorted({name(*label, c) for label, columns in held.items() for c in columns})
+    place = {f: i for i, f in enumerate(features)}
+    places = passes.sparkSession.createDataFrame(
+        [(*label, [place.get(name(*label, c)) for c in PROCESS_VALUES]) for label in held],
+        "p string, u string, at array<int>")
+    labelled = passes.join(F.broadcast(places), passes["process_code"].eqNullSafe(F.col("p")) & passes["unit_label"].eqNullSafe(F.col("u")))
+    values = F.array(*[F.struct(F.col("at")[i].alias("idx"), F.col(c).alias("value")) for i, c in enumerate(PROCESS_VALUES)])
+    cells = (labelled.where(F.coalesce(*PROCESS_VALUES).isNotNull())
+             .select("material_id", F.filter(values, lambda v: v["value"].isNotNull()).alias("values"))
+             .groupBy("material_id").agg(F.flatten(F.collect_list("values")).alias("cells")))
+    return materialize(cells, "panel-cells"), features
+
+
 def standardized_vectors(cells: DataFrame, features: list[str], chosen: list[str], complete: bool
                          ) -> tuple[DataFrame, list[str]]:
     """``material_id, features`` (a dense vector in the order of ``chosen``) from
@@ -114,27 +136,30 @@ def standardized_vectors(cells: DataFrame, features: list[str], chosen: list[str
     ``complete`` only panels holding every feature are kept, else gaps become
     0 (the feature mean).  The vectors are stored, since models read them many times.
     """
-    wanted = {features.index(f) for f in chosen}
-    asked = F.array(*[F.lit(i in wanted) for i in range(len(features))])
-    used = cells.withColumn("cells", F.filter("cells", lambda c: asked[c["idx"]]))
+    chosen_at = [features.index(f) for f in chosen]
+    asked = F.array(*[F.lit(i in set(chosen_at)) for i in range(len(features))])
+    used = cells if len(chosen) == len(features) else cells.withColumn("cells", F.filter("cells", lambda c: asked[c["idx"]]))
     if complete:
         used = used.where(F.size("cells") == len(chosen))
     found = {r.idx: r for r in used.select(F.inline("cells")).groupBy("idx")
              .agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd")).where("sd > 0").collect()}
-    kept = [i for i in map(features.index, chosen) if i in found]
-    place = {i: p for p, i in enumerate(kept)}
-
-    def known(value, kind: str) -> Column:
-        return F.array(*[F.lit(value(i) if i in found else None).cast(kind) for i in range(len(features))])
-
-    at, mu, sd = known(place.get, "int"), known(lambda i: found[i].mu, "double"), known(lambda i: found[i].sd, "double")
-    z = F.transform(F.filter("cells", lambda c: at[c["idx"]].isNotNull()), lambda c: F.struct(
-        at[c["idx"]].alias("at"), ((c["value"] - mu[c["idx"]]) / sd[c["idx"]]).alias("z")))
-    every = F.array(*[F.lit(p) for p in range(len(kept))]).cast("array<int>")
-    gaps = F.transform(F.array_except(every, F.col("z.at")), lambda p: F.struct(p.alias("at"), F.lit(0.0).alias("z")))
-    dense = F.sort_array(F.concat("z", gaps))["z"]
-    out = (used.select("material_id", z.alias("z")).where(F.size("z") > 0)
-           .select("material_id", array_to_vector(dense).alias("features")))
+    kept = [i for i in chosen_at if i in found]
+    place, mu, sd = np.full(len(features), -1), np.zeros(len(features)), np.ones(len(features))
+    for p, i in enumerate(kept):
+        place[i], mu[i], sd[i] = p, found[i].mu, found[i].sd
+
+    @F.arrow_udf("array<double>")
+    def dense(idx: pa.Array, value: pa.Array) -> pa.Array:
+        row, i = pc.list_parent_indices(idx).to_numpy(), idx.flatten().to_numpy()
+        z = (value.flatten().to_numpy(zero_copy_only=False) - mu[i]) / sd[i]
+        known = place[i] >= 0
+        out = np.zeros((len(idx), len(kept)))
+        out[row[known], place[i[known]]] = z[known]
+        return pa.ListArray.from_arrays(np.arange(len(idx) + 1, dtype=np.int32) * len(kept), out.ravel())
+
+    varies = F.array(*[F.lit(i in found) for i in range(len(features))])
+    out = (used.where(F.exists("cells", lambda c: varies[c["idx"]]))
+           .select("material_id", array_to_vector(dense("cells.idx", "cells.value")).alias("features")))
     return materialize(out, "panel-vectors"), [features[i] for i in kept]
 
 
@@ -168,10 +193,10 @@ def distance_mean_regression(values_long: DataFrame, pooled: DataFrame, coverage
     return spark.createDataFrame(rows, schema)
 
 
-def _panel_matrix(values_long: DataFrame) -> tuple[DataFrame, list[str]]:
+def _panel_matrix(values: DataFrame) -> tuple[DataFrame, list[str]]:
     """Standardized first-pass vectors of all panels over every feature; gaps
-    sit at the feature mean."""
-    cells, features = panel_cells(feature_long(values_long))
+    sit at the feature mean.  ``values`` are long, or passes with a column per process value."""
+    cells, features = panel_cells(feature_long(values)) if "column_name" in values.columns else pass_cells(values)
     return standardized_vectors(cells, features, features, complete=False)
 
 
@@ -365,7 +390,7 @@ def process_anomaly_scores(process_log: DataFrame) -> DataFrame:
 
 def _all_panel_values(t: Tables) -> DataFrame:
     """First-pass values of every registered panel, measured or not."""
-    return materialize(all_process_values_long(first_pass_per_unit(clean_log(t)), t.panels), "all-panel-values")
+    return panel_passes(t.process_log, t.panels)
 
 
 def parameter_cpk_correlation_job(spark: SparkSession, root: str) -> DataFrame:

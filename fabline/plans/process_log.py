@@ -39,6 +39,14 @@ def label_lookup(process_codes: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("process_label", F.coalesce("__label", "process_code")).drop("__label"))
 
 
+def tidy_rows(process_log: DataFrame) -> DataFrame:
+    """Log rows without bookkeeping columns, keys stripped of white space and NaN turned into NULL."""
+    return process_log.select(
+        strip_key("material_id").alias("material_id"), "process_code", "unit_name", "measured_dt",
+        "st_time", "end_time", "eqp_id", "log_num",
+        *[nan_to_null(c).alias(c) for c in PROCESS_VALUES], "remark")
+
+
 def extract_process_logs(process_log: DataFrame, labels: DataFrame, panels: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Cleaned log rows of the registered panels.
 
@@ -54,11 +62,7 @@ def extract_process_logs(process_log: DataFrame, labels: DataFrame, panels: Data
     wanted = panels.select(F.col("material_id").alias("__k"))
     kept = process_log.withColumn("__k", strip_key("material_id")).join(wanted, "__k", "left_semi").drop("__k")
     kept = distinct_rows(kept) if whole_rows else kept.distinct()
-    clean = kept.select(
-        strip_key("material_id").alias("material_id"), "process_code", "unit_name", "measured_dt",
-        "st_time", "end_time", "eqp_id", "log_num",
-        *[nan_to_null(c).alias(c) for c in PROCESS_VALUES], "remark")
-    return label_lookup(clean, labels).select(*CLEAN_COLUMNS)
+    return label_lookup(tidy_rows(kept), labels).select(*CLEAN_COLUMNS)
 
 
 def log_from_tables(tables: dict[str, DataFrame], template: DataFrame) -> DataFrame:
@@ -99,6 +103,25 @@ def with_unit_labels(clean: DataFrame, flags: DataFrame | None = None) -> DataFr
             .drop("__has_pass"))
 
 
+def first_pass_per_full_label(clean: DataFrame) -> DataFrame:
+    """Earliest cleaned row per (process, panel, ``<unit>_<pass>`` label), with that label in ``__full``;
+    NULL start times last, ties broken by the remaining values in order.
+
+    The panel leads the key: it tells most rows apart, so sorting them compares little else.
+    """
+    full = clean.withColumn("__full", unit_label("unit_name", "log_num"))
+    order = ["st_time"] + [c for c in PASS_VALUES if c != "st_time"]
+    return first_row_per_key(full, ["material_id", "process_code", "unit_name", "__full"], order,
+                             [*PASS_VALUES, "log_num"])
+
+
+def with_short_labels(first: DataFrame, flags: DataFrame) -> DataFrame:
+    """First passes with their ``unit_label``, which is just the unit in a process without pass numbers."""
+    return (first.join(F.broadcast(flags), "process_code")          # one row per process
+            .withColumn("unit_label", F.when(F.col("__has_pass"), F.col("__full")).otherwise(F.col("unit_name")))
+            .drop("__has_pass", "__full", "unit_name", "log_num"))
+
+
 def first_pass_per_unit(clean: DataFrame) -> DataFrame:
     """Earliest cleaned row per (process, panel, unit label); NULL start times
     last, ties broken by the remaining values in order.
@@ -106,15 +129,24 @@ def first_pass_per_unit(clean: DataFrame) -> DataFrame:
     Rows are grouped by the full ``<unit>_<pass>`` label, which forms the same
     groups as the bare unit in a process without pass numbers.
     """
-    full = clean.withColumn("__full", unit_label("unit_name", "log_num"))
-    order = ["st_time"] + [c for c in PASS_VALUES if c != "st_time"]
-    fp = first_row_per_key(full, ["process_code", "material_id", "unit_name", "__full"], order,
-                           [*PASS_VALUES, "log_num"])
-    return (fp.join(F.broadcast(pass_flags(clean)), "process_code")          # one row per process
-            .withColumn("unit_label", F.when(F.col("__has_pass"), F.col("__full")).otherwise(F.col("unit_name")))
+    return (with_short_labels(first_pass_per_full_label(clean), pass_flags(clean))
             .select("process_code", "material_id", "unit_label", *PASS_VALUES))
 
 
+def panel_passes(process_log: DataFrame, panels: DataFrame) -> DataFrame:
+    """``process_code, material_id, unit_label`` and the process values of every first pass of a
+    registered panel, stored for readers that need them more than once.
+
+    The log is reduced to first passes before these are matched with the panels.  However many
+    panels there are, whole log rows are shuffled once, and the rows of a panel that holds a
+    large share of the log never meet in one task.
+    """
+    first = first_pass_per_full_label(tidy_rows(process_log)).select(
+        "process_code", "material_id", "unit_name", "__full", "log_num", *PROCESS_VALUES)
+    first = materialize(first.join(panels.select("material_id"), "material_id", "left_semi"), "first-passes")
+    return with_short_labels(first, pass_flags(first))
+
+
 def unit_labels_per_process(clean: DataFrame) -> DataFrame:
     """Each process's unit labels with their volumes."""
     return with_unit_labels(clean).groupBy("process_code", "unit_label").agg(

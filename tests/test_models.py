@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fabline.plans import analytics as AN
 from fabline.plans import quality as Q
 from fabline.plans.capability import panel_capability_pooled, panel_spine
-from fabline.plans.process_log import all_process_values_long, clean_log, first_pass_per_unit
+from fabline.plans import process_log as P
+from fabline.plans.process_log import all_process_values_long, clean_log, first_pass_per_unit, panel_passes
 from fabline.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -232,3 +233,34 @@ def test_machine_effects_equal_penalised_least_squares(spark):
            for r in AN.adjusted_machine_effects(machines, pooled, panels, lots).collect()}
     assert got.keys() == want.keys()
     assert all(np.allclose(got[k], want[k], atol=1e-6) for k in want)
+
+
+def test_values_of_passes_equal_their_long_form(spark, sf0001):
+    """Every panel's values are the same whether gathered from passes or from one row per value."""
+    t = Tables(spark, sf0001)
+    long = all_process_values_long(first_pass_per_unit(clean_log(t)), t.panels)
+    gathered = [AN.panel_cells(AN.feature_long(long)), AN.pass_cells(panel_passes(t.process_log, t.panels))]
+    a, b = ({(r.material_id, features[c.idx], c.value) for r in cells.collect() for c in r.cells} for cells, features in gathered)
+    assert a == b and gathered[0][1] == gathered[1][1]
+
+
+def test_log_rows_are_reduced_before_they_are_matched_with_panels(spark, sf0001, monkeypatch):
+    """With more panels than can be broadcast, the match must not shuffle whole log rows."""
+    t = Tables(spark, sf0001)
+    plans = []
+    monkeypatch.setattr(P, "materialize", lambda df, name: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or df)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        P.panel_passes(t.process_log, t.panels)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plans[0].index("Join") < plans[0].index("Aggregate")       # printed from the last step to the first
+
+
+def test_vectors_are_standardized_with_gaps_at_the_mean(spark):
+    rows = [("a", [(0, 1.0), (2, 5.0)]), ("b", [(2, 5.0), (0, 3.0), (1, 4.0)]), ("c", [(1, 8.0)]), ("d", [(2, 5.0)])]
+    cells = spark.createDataFrame(rows, "material_id string, cells array<struct<idx: int, value: double>>")
+    vectors, kept = AN.standardized_vectors(cells, ["x", "y", "flat"], ["x", "y", "flat"], complete=False)
+    assert kept == ["x", "y"]
+    assert {r.material_id: r.features.toArray().tolist() for r in vectors.collect()} == {"a": [-1, 0], "b": [1, -1], "c": [0, 1]}
